@@ -120,3 +120,258 @@ SELECT pays, mois, total_ca, CAST(nombre_achats AS BIGINT) AS nombre_achats,
          AS croissance_ca_pct
 FROM w
 """
+
+
+def _msum(x: str) -> str:
+    return f"CAST(sum(CAST({x} AS {_MONEY})) AS DOUBLE)"
+
+
+def _with_fact(body: str) -> str:
+    return f"WITH {STRICT_FACT_CTES} {body}"
+
+
+def _with_star(body: str) -> str:
+    return f"WITH {STRICT_FACT_CTES}, {STRICT_DIM_CTES} {body}"
+
+
+def _growth(cur: str, prev: str) -> str:
+    return (
+        f"CASE WHEN {prev} IS NULL THEN NULL WHEN {prev} = 0 AND {cur} > 0 THEN CAST('inf' AS DOUBLE) "
+        f"WHEN {prev} = 0 AND {cur} < 0 THEN CAST('-inf' AS DOUBLE) WHEN {prev} = 0 THEN NULL "
+        f"ELSE ({cur} / {prev} - 1) * 100 END"
+    )
+
+
+DAILY_VOLUME_REVENUE_SQL = _with_fact(
+    f"SELECT month, week, day, count(id_achat) AS total_purchases, {_msum('montant')} AS total_revenue "
+    "FROM fact GROUP BY month, week, day"
+)
+
+WEEKLY_REVENUE_SQL = _with_fact(
+    f"SELECT week, count(id_achat) AS total_purchases, {_msum('montant')} AS total_revenue FROM fact GROUP BY week"
+)
+
+MONTHLY_REVENUE_GROWTH_SQL = _with_fact(
+    f"""SELECT month, total_revenue, {_growth('total_revenue', 'prev')} AS growth_rate FROM (
+          SELECT month, total_revenue, lag(total_revenue) OVER (ORDER BY month) AS prev FROM (
+            SELECT month, {_msum('montant')} AS total_revenue FROM fact GROUP BY month))"""
+)
+
+MONTHLY_VOLUME_SQL = _with_fact(
+    f"SELECT month, count(id_achat) AS total_purchases, {_msum('montant')} AS total_revenue FROM fact GROUP BY month"
+)
+
+REVENUE_BY_COUNTRY_SQL = _with_star(
+    f"SELECT d.pays, {_msum('f.montant')} AS total_revenue FROM fact f JOIN dim d USING (id_client) "
+    "WHERE d.pays IS NOT NULL GROUP BY d.pays"
+)
+
+COUNTRY_REVENUE_SHARE_SQL = _with_star(
+    f"""SELECT pays, total_revenue,
+               CASE WHEN sum(total_revenue) OVER () = 0 THEN NULL
+                    ELSE total_revenue / sum(total_revenue) OVER () * 100 END AS share_pct
+        FROM (SELECT d.pays, {_msum('f.montant')} AS total_revenue FROM fact f JOIN dim d USING (id_client)
+              WHERE d.pays IS NOT NULL GROUP BY d.pays)"""
+)
+
+PRODUCT_PERFORMANCE_SQL = _with_fact(
+    f"SELECT produit, {_msum('montant')} AS total_revenue, count(id_achat) AS total_purchases FROM fact GROUP BY produit"
+)
+
+PRODUCT_PURCHASE_SHARE_SQL = _with_fact(
+    f"""SELECT produit, total_revenue, total_purchases,
+               CASE WHEN sum(total_purchases) OVER () = 0 THEN NULL
+                    ELSE total_purchases / sum(total_purchases) OVER () * 100 END AS share_pct
+        FROM (SELECT produit, {_msum('montant')} AS total_revenue, count(id_achat) AS total_purchases
+              FROM fact GROUP BY produit)"""
+)
+
+SALES_TOTALS_SQL = _with_fact(
+    f"""SELECT total_purchases, total_revenue, printf('%.2f €', total_revenue) AS total_revenue_text
+        FROM (SELECT count(*) AS total_purchases, coalesce({_msum('montant')}, 0.0) AS total_revenue FROM fact)"""
+)
+
+PRODUCT_MONTH_REVENUE_SQL = _with_fact(
+    f"SELECT month, produit, count(id_achat) AS purchases, {_msum('montant')} AS revenue FROM fact GROUP BY month, produit"
+)
+
+COUNTRY_PRODUCT_REVENUE_SQL = _with_star(
+    f"SELECT d.pays, f.produit, count(f.id_achat) AS purchases, {_msum('f.montant')} AS revenue "
+    "FROM fact f JOIN dim d USING (id_client) WHERE d.pays IS NOT NULL GROUP BY d.pays, f.produit"
+)
+
+REFUND_SUMMARY_SQL = _with_fact(
+    f"""SELECT month, count(*) FILTER (WHERE montant < 0) AS refunds,
+               coalesce(CAST(sum(CAST(-montant AS {_MONEY})) FILTER (WHERE montant < 0) AS DOUBLE), 0.0) AS refund_total,
+               count(*) FILTER (WHERE montant = 0) AS zero_amounts,
+               coalesce(CAST(sum(CAST(montant AS {_MONEY})) FILTER (WHERE montant > 0) AS DOUBLE), 0.0) AS gross_revenue
+        FROM fact GROUP BY month"""
+)
+
+AMOUNT_HISTOGRAM_SQL = _with_fact(
+    f"""SELECT CAST(bin AS INTEGER) AS bin,
+               CAST((lo * 20 + (bin - 1) * (hi - lo)) * 0.05 AS DOUBLE) AS bin_lo,
+               CAST((lo * 20 + bin * (hi - lo)) * 0.05 AS DOUBLE) AS bin_hi,
+               count(*) AS n
+        FROM (
+          SELECT CASE WHEN hi = lo THEN 1
+                      ELSE least(20, 1 + CAST((x - lo) * 20 * 100000000 AS HUGEINT)
+                                         // CAST((hi - lo) * 100000000 AS HUGEINT)) END AS bin, lo, hi
+          FROM (SELECT CAST(montant AS {_MONEY}) AS x FROM fact) v,
+               (SELECT min(CAST(montant AS {_MONEY})) AS lo, max(CAST(montant AS {_MONEY})) AS hi FROM fact) b)
+        GROUP BY bin, lo, hi"""
+)
+
+AMOUNT_SUMMARY_STATS_SQL = _with_fact(
+    f"""SELECT CAST(sum(CAST(montant AS {_MONEY})) AS DOUBLE) / count(montant) AS avg_purchase_value,
+               median(montant) AS median_purchase_value,
+               stddev_samp(montant) AS std_purchase_value
+        FROM fact"""
+)
+
+MONTHLY_DISTINCT_BUYERS_SQL = _with_fact(
+    f"SELECT month, count(DISTINCT id_client) AS buyers, count(*) AS purchases, "
+    f"{_msum('montant')} / count(DISTINCT id_client) AS revenue_per_buyer FROM fact GROUP BY month"
+)
+
+NEW_VS_RETURNING_BUYERS_SQL = _with_fact(
+    """SELECT month, count(*) FILTER (WHERE month = first_month) AS new_buyers,
+              count(*) FILTER (WHERE month <> first_month) AS returning_buyers
+       FROM (SELECT DISTINCT id_client, month, min(month) OVER (PARTITION BY id_client) AS first_month FROM fact)
+       GROUP BY month"""
+)
+
+CLIENT_PURCHASE_FREQUENCY_SQL = _with_fact(
+    "SELECT k AS purchases_per_client, count(*) AS clients FROM (SELECT id_client, count(*) AS k FROM fact GROUP BY id_client) GROUP BY k"
+)
+
+CLIENT_REVENUE_SUMMARY_SQL = _with_star(
+    f"""SELECT f.id_client, d.pays, f.purchases, f.revenue, f.first_purchase, f.last_purchase
+        FROM (SELECT id_client, count(*) AS purchases, {_msum('montant')} AS revenue,
+                     min(day) AS first_purchase, max(day) AS last_purchase FROM fact GROUP BY id_client) f
+        LEFT JOIN dim d USING (id_client)"""
+)
+
+TOP_CLIENTS_BY_REVENUE_SQL = _with_star(
+    f"""SELECT CAST(row_number() OVER (ORDER BY revenue DESC, id_client) AS INTEGER) AS rank,
+               id_client, pays, purchases, revenue
+        FROM (SELECT f.id_client, d.pays, f.purchases, f.revenue
+              FROM (SELECT id_client, count(*) AS purchases, {_msum('montant')} AS revenue FROM fact GROUP BY id_client) f
+              LEFT JOIN dim d USING (id_client))
+        ORDER BY revenue DESC, id_client LIMIT 100"""
+)
+
+LATE_MONTH_RESTATEMENT_SQL = _with_fact(
+    f"""SELECT month, closed_revenue, final_revenue, final_revenue - closed_revenue AS restatement FROM (
+          SELECT month,
+                 coalesce(CAST(sum(CAST(montant AS {_MONEY})) FILTER (
+                   WHERE CAST(regexp_extract(source_file, '/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1) AS DATE)
+                         <= CAST(date_trunc('month', day) + INTERVAL 1 MONTH + INTERVAL 2 DAY AS DATE)) AS DOUBLE), 0.0)
+                   AS closed_revenue,
+                 {_msum('montant')} AS final_revenue
+          FROM fact GROUP BY month)"""
+)
+
+SIGNUP_COHORT_REVENUE_SQL = f"""
+WITH {LENIENT_CTES}
+SELECT strftime(c.date_inscription, '%Y-%m') AS cohort, strftime(p.date_achat, '%Y-%m') AS month,
+       count(DISTINCT p.id_client) AS buyers, count(*) AS purchases, {_msum('p.montant')} AS revenue
+FROM lenient_purchases p JOIN lenient_clients c ON p.id_client = c.id_client
+WHERE p.date_achat IS NOT NULL AND c.date_inscription IS NOT NULL
+GROUP BY 1, 2
+"""
+
+PURCHASES_BEFORE_SIGNUP_SQL = f"""
+WITH {LENIENT_CTES}
+SELECT p.id_achat, p.id_client, CAST(p.date_achat AS DATE) AS purchase_date, c.date_inscription,
+       CAST(c.date_inscription - CAST(p.date_achat AS DATE) AS INTEGER) AS days_before
+FROM lenient_purchases p JOIN lenient_clients c ON p.id_client = c.id_client
+WHERE CAST(p.date_achat AS DATE) < c.date_inscription
+"""
+
+_LAGGED = f"""
+lagged AS (
+  SELECT DISTINCT source_file, line_no, id_achat, id_client,
+         CASE WHEN regexp_full_match(substr(date_achat, 1, 10), '{_DATE}')
+              THEN TRY_CAST(substr(date_achat, 1, 10) AS DATE) END AS purchase_date,
+         CAST(regexp_extract(source_file, '/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1) AS DATE) AS delivery_date
+  FROM purchase_feed)
+"""
+
+LATE_PURCHASE_REPORT_SQL = f"""
+WITH {_LAGGED}
+SELECT source_file, line_no, id_achat, id_client, purchase_date, delivery_date,
+       CAST(delivery_date - purchase_date AS INTEGER) AS lag_days
+FROM lagged WHERE delivery_date - purchase_date > 7
+"""
+
+DELIVERY_LAG_PROFILE_SQL = f"""
+WITH {_LAGGED}
+SELECT lag_days, count(*) AS lines, count(*) * 100.0 / sum(count(*)) OVER () AS share_pct
+FROM (SELECT CAST(delivery_date - purchase_date AS INTEGER) AS lag_days FROM lagged WHERE purchase_date IS NOT NULL)
+GROUP BY lag_days
+"""
+
+ORPHAN_PURCHASES_SQL = """
+SELECT DISTINCT source_file, line_no, id_achat, id_client, date_achat, montant
+FROM purchase_feed p
+WHERE id_client IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM client_feed c WHERE c.id_client = p.id_client)
+"""
+
+DUPLICATE_PURCHASE_AUDIT_SQL = """
+SELECT id_achat, count(*) AS loaded_rows, count(DISTINCT (source_file, line_no)) AS lines,
+       min(source_file) AS first_file, max(source_file) AS last_file,
+       count(DISTINCT (id_client, date_achat, montant, produit)) > 1 AS conflicting
+FROM purchase_feed WHERE id_achat IS NOT NULL
+GROUP BY id_achat HAVING count(*) > 1
+"""
+
+FILE_QUALITY_REPORT_SQL = f"""
+WITH known AS (SELECT DISTINCT id_client FROM client_feed WHERE id_client IS NOT NULL),
+r AS (
+  SELECT p.*,
+         CAST(regexp_extract(source_file, '/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1) AS DATE) AS delivery_date,
+         CASE WHEN regexp_full_match(substr(date_achat, 1, 10), '{_DATE}')
+              THEN TRY_CAST(substr(date_achat, 1, 10) AS DATE) END AS purchase_date,
+         CASE WHEN regexp_full_match(montant, '{_DECIMAL}') THEN TRY_CAST(trim(montant) AS DOUBLE) END AS amount,
+         p.id_client IS NOT NULL AND k.id_client IS NULL AS orphan
+  FROM purchase_feed p LEFT JOIN known k ON p.id_client = k.id_client)
+SELECT source_file, any_value(delivery_date) AS delivery_date, count(*) AS rows, count(DISTINCT line_no) AS lines,
+       count(*) FILTER (WHERE montant IS NULL OR montant IN ({_WORDS})) AS missing_amounts,
+       count(*) FILTER (WHERE amount < 0) AS negative_amounts,
+       count(*) FILTER (WHERE delivery_date - purchase_date > 7) AS late_rows,
+       count(*) FILTER (WHERE orphan) AS orphan_rows
+FROM r GROUP BY source_file
+"""
+
+EMAIL_CONFLICTS_SQL = f"""
+SELECT email, count(DISTINCT id_client) AS clients, min(id_client) AS first_id
+FROM (SELECT trim(lower(email), ' ') AS email, id_client FROM client_feed
+      WHERE id_client IS NOT NULL AND email IS NOT NULL AND email NOT IN ({_WORDS}))
+GROUP BY email HAVING count(DISTINCT id_client) >= 2
+"""
+
+CLIENT_VERSION_CHANGES_SQL = """
+SELECT id_client, count(DISTINCT (nom, email, date_inscription, pays)) AS versions,
+       min(source_file) AS first_file, max(source_file) AS last_file,
+       list_filter([
+         CASE WHEN count(DISTINCT (nom,)) > 1 THEN 'nom' END,
+         CASE WHEN count(DISTINCT (email,)) > 1 THEN 'email' END,
+         CASE WHEN count(DISTINCT (date_inscription,)) > 1 THEN 'date_inscription' END,
+         CASE WHEN count(DISTINCT (pays,)) > 1 THEN 'pays' END], lambda x: x IS NOT NULL) AS changed_columns
+FROM client_feed WHERE id_client IS NOT NULL
+GROUP BY id_client HAVING count(DISTINCT (nom, email, date_inscription, pays)) >= 2
+"""
+
+PURCHASE_QUARANTINE_SQL = f"""
+SELECT DISTINCT source_file, line_no, id_achat, montant,
+       CASE WHEN a IS NULL OR isnan(a) OR NOT isfinite(a) THEN 'amount_missing' ELSE 'amount_negative' END AS reason
+FROM (SELECT *, CASE WHEN regexp_full_match(montant, '{_DECIMAL}') THEN TRY_CAST(trim(montant) AS DOUBLE) END AS a
+      FROM purchase_feed)
+WHERE a IS NULL OR isnan(a) OR NOT isfinite(a) OR a < 0
+"""
+
+TABLE_PREVIEW_SQL = """
+SELECT * FROM purchase_feed ORDER BY source_file, line_no LIMIT 5
+"""
