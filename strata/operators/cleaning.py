@@ -156,3 +156,20 @@ def lenient_drop_reason(raw_amount: Column) -> Column:
         F.when(a.isNull() | F.isnan(a) | (F.abs(a) == F.lit(float("inf"))), F.lit("amount_missing"))
         .when(a < 0, F.lit("amount_negative"))
     )
+
+
+def normalize_client_rows(clients: DataFrame) -> DataFrame:
+    """Every client row normalised the lenient way (no deduplication)."""
+    df = clients.withColumn("id_client", _typed_id(clients, "id_client", strict=False))
+    return df.withColumns(
+        {
+            "email": normalize_email(F.col("email")),
+            "nom": F.coalesce(F.col("nom"), F.lit(DEFAULT_NAME)),
+            "date_inscription": lenient_date(F.col("date_inscription")),
+        }
+    ).select(*CLIENT_COLUMNS, *ORDER)
+
+
+def upsertable_purchases(purchases: DataFrame) -> DataFrame:
+    """Lenient-typed purchases that may take part in a merge by id_achat."""
+    return clean_purchases_lenient(purchases).where(F.col("id_achat").isNotNull())

@@ -360,3 +360,55 @@ def parquet_layer_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     wh.write_parquet(purchases, SILVER, "purchases_clean")
     wh.write_parquet(purchases, SILVER, "purchases_clean")
     return wh.read_parquet(spark, SILVER, "purchases_clean")
+
+
+# -- incremental loads ---------------------------------------------------------
+
+def client_dimension_upsert(spark: SparkSession, base: str, granularity: str = "month") -> DataFrame:
+    """Client files merged in delivery order into a dimension; the latest line wins."""
+    from strata.plans import incremental
+
+    wh = _fresh_warehouse(spark, "client-upsert")
+    rows = feeds.client_feed(spark, base).where(F.col("id_client").isNotNull())
+    dim = incremental.merge_latest(
+        spark, wh.path(GOLD, "dim_client_current"), rows, ["id_client"], granularity, prepare=cleaning.normalize_client_rows
+    )
+    return dim.select(*cleaning.CLIENT_SILVER_COLUMNS, "source_file")
+
+
+def purchase_upsert(spark: SparkSession, base: str, granularity: str = "month") -> DataFrame:
+    """Purchase files merged in delivery order, keyed by id_achat; corrections replace."""
+    from strata.plans import incremental
+
+    wh = _fresh_warehouse(spark, "purchase-upsert")
+    rows = feeds.purchase_feed(spark, base)
+    merged = incremental.merge_latest(
+        spark, wh.path(SILVER, "purchases_current"), rows, ["id_achat"], granularity, prepare=cleaning.upsertable_purchases
+    )
+    return merged.select(*cleaning.PURCHASE_SILVER_COLUMNS, "source_file")
+
+
+def incremental_strict_silver(spark: SparkSession, base: str, granularity: str = "month") -> DataFrame:
+    """Strict silver purchases built batch by batch, first copy kept across batches."""
+    from strata.plans import incremental
+
+    wh = _fresh_warehouse(spark, "incremental-strict")
+    out = incremental.append_first_seen(
+        spark,
+        wh.path(SILVER, "purchases_clean"),
+        feeds.purchase_feed(spark, base),
+        ["id_achat", "id_client", "date_achat", "montant"],
+        cleaning.clean_purchases_strict,
+        granularity,
+    )
+    return out.select(*cleaning.PURCHASE_SILVER_COLUMNS)
+
+
+def layered_refresh_job(spark: SparkSession, base: str) -> DataFrame:
+    """Feeds plus newly landed files through bronze, lenient silver and the KPI."""
+    from strata.plans import incremental
+
+    wh = _fresh_warehouse(spark, "layered-refresh")
+    return incremental.layered_refresh(
+        spark, feeds.client_feed(spark, base), feeds.purchase_feed(spark, base), feeds.landing_lines(spark, base), wh.root
+    )
