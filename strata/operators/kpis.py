@@ -183,16 +183,13 @@ def refund_summary(fact: DataFrame) -> DataFrame:
     )
 
 
-def country_month_kpi(purchases: DataFrame, clients: DataFrame) -> DataFrame:
-    """Flagship: revenue, purchases, average basket and growth per country and month.
+def client_month_totals(purchases: DataFrame) -> DataFrame:
+    """Per (id_client, mois): exact revenue, non-NULL purchase ids and amounts.
 
-    ``purchases`` and ``clients`` are lenient silver rows (clients one per id).
-    Purchases are first combined per (client, month), so the inner join to the
-    clients sees one row per active client-month; then rows are grouped by
-    (pays, mois) and a per-country ``lag`` over the few months of each country
-    gives the growth. NULL pays and NULL mois are groups of their own.
+    The mergeable partial state of the country-month KPI: totals of two
+    batches add up, so a stream can keep them instead of raw purchases.
     """
-    pre = (
+    return (
         purchases.where(F.col("id_client").isNotNull())
         .groupBy("id_client", month_label(F.col("date_achat")).alias("mois"))
         .agg(
@@ -201,7 +198,18 @@ def country_month_kpi(purchases: DataFrame, clients: DataFrame) -> DataFrame:
             F.count("montant").alias("n_amounts"),
         )
     )
-    joined = pre.join(clients.where(F.col("id_client").isNotNull()).select("id_client", "pays"), "id_client")
+
+
+def merge_client_month_totals(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Sum two sets of client-month totals."""
+    return a.unionByName(b).groupBy("id_client", "mois").agg(
+        F.sum("ca_dec").alias("ca_dec"), F.sum("n_ids").alias("n_ids"), F.sum("n_amounts").alias("n_amounts")
+    )
+
+
+def country_month_from_totals(totals: DataFrame, clients: DataFrame) -> DataFrame:
+    """Finish the country-month KPI from client-month totals and clients (one per id)."""
+    joined = totals.join(clients.where(F.col("id_client").isNotNull()).select("id_client", "pays"), "id_client")
     g = joined.groupBy("pays", "mois").agg(
         to_double(F.sum("ca_dec")).alias("total_ca"),
         F.sum("n_ids").cast("bigint").alias("nombre_achats"),
@@ -216,3 +224,15 @@ def country_month_kpi(purchases: DataFrame, clients: DataFrame) -> DataFrame:
         F.try_divide(F.col("total_ca"), F.col("_n_amounts").cast("double")).alias("panier_moyen"),
         percent_change(F.col("total_ca"), prev).alias("croissance_ca_pct"),
     )
+
+
+def country_month_kpi(purchases: DataFrame, clients: DataFrame) -> DataFrame:
+    """Flagship: revenue, purchases, average basket and growth per country and month.
+
+    ``purchases`` and ``clients`` are lenient silver rows (clients one per id).
+    Purchases are first combined per (client, month), so the inner join to the
+    clients sees one row per active client-month; then rows are grouped by
+    (pays, mois) and a per-country ``lag`` over the few months of each country
+    gives the growth. NULL pays and NULL mois are groups of their own.
+    """
+    return country_month_from_totals(client_month_totals(purchases), clients)
