@@ -98,8 +98,12 @@ def clean_purchases_strict(feed: DataFrame) -> DataFrame:
             "montant": amount.cast("double"),
         }
     )
-    df = df.where(F.abs(F.col("montant")) < F.lit(float("inf")))
     df = keep_first(df, ["id_achat", "id_client", "date_achat", "montant"])
+    # Infinite amounts count as missing. Their keys hold only infinite rows, so
+    # dropping them after the deduplication keeps the same rows, and the check
+    # then runs once per surviving row instead of being inlined into the scan
+    # filter next to the parse.
+    df = df.where(F.abs(F.col("montant")) < F.lit(float("inf")))
     return df.select(*PURCHASE_COLUMNS, *ORDER)
 
 

@@ -375,3 +375,29 @@ WHERE a IS NULL OR isnan(a) OR NOT isfinite(a) OR a < 0
 TABLE_PREVIEW_SQL = """
 SELECT * FROM purchase_feed ORDER BY source_file, line_no LIMIT 5
 """
+
+# Round trips and incremental builds end with the same rows as a one-shot clean.
+CSV_SINK_ROUNDTRIP_SQL = CLEAN_CLIENTS_STRICT_SQL
+
+PARQUET_LAYER_ROUNDTRIP_SQL = CLEAN_PURCHASES_LENIENT_SQL
+
+INCREMENTAL_STRICT_SILVER_SQL = CLEAN_PURCHASES_STRICT_SQL
+
+# Upserts: the last line in file order per key wins.
+PURCHASE_UPSERT_SQL = f"""
+WITH {LENIENT_CTES}
+SELECT id_achat, id_client, CAST(date_achat AS TIMESTAMP) AS date_achat, montant, produit, source_file
+FROM lenient_purchases
+WHERE id_achat IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id_achat ORDER BY source_file DESC, line_no DESC) = 1
+"""
+
+CLIENT_DIMENSION_UPSERT_SQL = f"""
+SELECT id_client, coalesce(nom, 'Inconnu') AS nom, trim(lower(email), ' ') AS email,
+       CASE WHEN regexp_full_match(date_inscription, '{_DATE}') THEN TRY_CAST(date_inscription AS DATE) END
+         AS date_inscription,
+       pays, source_file
+FROM client_feed
+WHERE id_client IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id_client ORDER BY source_file DESC, line_no DESC) = 1
+"""

@@ -96,7 +96,7 @@ def daily_revenue_watermarked(spark: SparkSession, silver_dir: str, root: str, c
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumns(
             {"day": F.to_date("date_achat"), "delivery": delivery_date(F.col("source_file"))}
-        ).withColumn("late", F.date_diff("delivery", "day") > LATE_AFTER_DAYS)
+        ).withColumn("late", F.coalesce(F.date_diff("delivery", "day") > LATE_AFTER_DAYS, F.lit(False)))
         rows.where("late").write.mode("overwrite").parquet(f"{late_dir}/batch={batch_id}")
         m = money(F.col("montant"))
         part = rows.groupBy("day").agg(
