@@ -1,0 +1,83 @@
+"""Generated clients and purchases: invariants, and the same rows at any partitioning."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from strata.sources import synthetic
+
+AS_OF = dt.date(2025, 6, 30)
+
+
+@pytest.fixture(scope="module")
+def generated(spark):
+    clients = synthetic.generate_clients(spark, 3000, seed=7, as_of=AS_OF, partitions=5)
+    purchases = synthetic.generate_purchases(clients, 5, seed=7, as_of=AS_OF)
+    return clients.cache(), purchases.cache()
+
+
+def test_client_ids_run_one_to_n_once(generated):
+    clients, _ = generated
+    r = clients.agg(F.count("*").alias("n"), F.countDistinct("id_client").alias("d"),
+                    F.min("id_client").alias("lo"), F.max("id_client").alias("hi")).first()
+    assert (r.n, r.d, r.lo, r.hi) == (3000, 3000, 1, 3000)
+
+
+def test_client_values_are_in_their_domains(generated):
+    clients, _ = generated
+    assert {r.pays for r in clients.select("pays").distinct().collect()} <= set(synthetic.COUNTRIES)
+    dates = clients.select(F.to_date("date_inscription").alias("d")).agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first()
+    assert AS_OF - dt.timedelta(days=3 * 365) <= dates.lo and dates.hi <= AS_OF - dt.timedelta(days=30)
+    assert clients.where(F.col("email").rlike(r"^[a-z.]+[0-9]+@example\.(com|org|net)$")).count() == 3000
+    assert clients.where(F.col("nom").isNull() | F.col("email").isNull()).count() == 0
+
+
+def test_purchase_ids_have_no_gaps_and_every_client_buys(generated):
+    clients, purchases = generated
+    r = purchases.agg(F.count("*").alias("n"), F.countDistinct("id_achat").alias("d"),
+                      F.min("id_achat").alias("lo"), F.max("id_achat").alias("hi")).first()
+    assert r.d == r.n and r.lo == 1 and r.hi == r.n
+    assert purchases.select("id_client").distinct().count() == 3000
+    assert purchases.join(clients, "id_client", "left_anti").count() == 0
+
+
+def test_ids_follow_client_order(generated):
+    _, purchases = generated
+    by_client = purchases.groupBy("id_client").agg(F.min("id_achat").alias("lo"), F.max("id_achat").alias("hi"))
+    rows = by_client.orderBy("id_client").collect()
+    for a, b in zip(rows, rows[1:]):
+        assert a.hi + 1 == b.lo
+
+
+def test_purchase_values_are_in_their_domains(generated):
+    _, purchases = generated
+    r = purchases.agg(F.min("montant").alias("lo"), F.max("montant").alias("hi"),
+                      F.min(F.to_date("date_achat")).alias("d0"), F.max(F.to_date("date_achat")).alias("d1")).first()
+    assert 10 <= r.lo and r.hi <= 1000
+    assert AS_OF - dt.timedelta(days=365) <= r.d0 and r.d1 <= AS_OF
+    assert purchases.where(F.round("montant", 2) != F.col("montant")).count() == 0
+    assert {x.produit for x in purchases.select("produit").distinct().collect()} <= set(synthetic.PRODUCTS)
+
+
+def test_mean_purchase_count_matches_the_clamped_normal(generated):
+    _, purchases = generated
+    # E[max(1, trunc(N(5, 2.5)))] is about 4.59.
+    mean = purchases.count() / 3000
+    assert 4.4 < mean < 4.8
+
+
+def test_same_rows_at_any_partition_count(spark):
+    def rows(parts, block):
+        clients = synthetic.generate_clients(spark, 700, seed=3, as_of=AS_OF, partitions=parts)
+        counts = synthetic.purchase_counts(clients, 4, seed=3)
+        firsts = synthetic.first_purchase_ids(counts, block=block)
+        purchases = synthetic.generate_purchases(clients.repartition(parts), 4, seed=3, as_of=AS_OF)
+        return sorted(clients.collect()), sorted(purchases.collect()), sorted(firsts.collect())
+
+    a, b = rows(1, 1 << 16), rows(7, 1 << 16)
+    assert a == b
+    # Smaller id ranges give the same numbering.
+    assert rows(3, 50)[2] == a[2]
