@@ -45,7 +45,8 @@ def _is_text(df: DataFrame, name: str) -> bool:
 def _raise_unless(parsed: Column, raw: Column, what: str) -> Column:
     """``parsed``, raising when a non-NULL ``raw`` did not parse."""
     msg = F.concat(F.lit(f"strict cleaning cannot type {what}: '"), raw.cast("string"), F.lit("'"))
-    return F.when(raw.isNotNull() & parsed.isNull(), F.raise_error(msg)).otherwise(parsed)
+    # coalesce evaluates the parse once per row; the error branch runs only when it gave NULL.
+    return F.coalesce(parsed, F.when(raw.isNotNull(), F.raise_error(msg)))
 
 
 def _strict_text_columns(df: DataFrame, names) -> DataFrame:
@@ -98,12 +99,13 @@ def clean_purchases_strict(feed: DataFrame) -> DataFrame:
             "montant": amount.cast("double"),
         }
     )
-    df = keep_first(df, ["id_achat", "id_client", "date_achat", "montant"])
     # Infinite amounts count as missing. Their keys hold only infinite rows, so
-    # dropping them after the deduplication keeps the same rows, and the check
-    # then runs once per surviving row instead of being inlined into the scan
-    # filter next to the parse.
-    df = df.where(F.abs(F.col("montant")) < F.lit(float("inf")))
+    # dropping them after the deduplication keeps the same rows. The test is a
+    # column of its own: a filter on montant itself would be pushed below the
+    # window into the scan and repeat the whole parse there.
+    df = df.withColumn("_finite", F.abs(F.col("montant")) < F.lit(float("inf")))
+    df = keep_first(df, ["id_achat", "id_client", "date_achat", "montant"])
+    df = df.where(F.col("_finite"))
     return df.select(*PURCHASE_COLUMNS, *ORDER)
 
 

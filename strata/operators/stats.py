@@ -1,11 +1,14 @@
 """Distribution statistics of purchase amounts.
 
-The exact median is an order statistic, so it is computed the distributed way:
-the amounts are range-partitioned and sorted by Spark, each row learns its
-position inside its partition, and a tiny table of partition sizes turns that
-into a global rank. No step holds more than one partition of values, and the
-driver only ever sees one row. The sorted, indexed values are checkpointed so
-the two passes that read them see the same partitioning.
+The exact median is an order statistic, so it is computed the distributed way.
+Amounts are first counted per distinct value (combined map-side, so money in
+cents shrinks to at most one row per cent value however many purchases there
+are), the distinct values are range-partitioned and sorted by Spark, each value
+learns the ranks it occupies from a running count inside its partition plus a
+tiny table of partition totals, and the one or two middle ranks are picked.
+No step holds more than one range of distinct values, and the driver only sees
+the result row. The sorted values are checkpointed so the two passes that read
+them see the same partitioning.
 """
 
 from __future__ import annotations
@@ -18,41 +21,50 @@ from strata.functions.money import money, to_double
 _POSITION_BITS = 33  # monotonically_increasing_id(): partition id << 33 | position
 
 
-def ranked_values(values: DataFrame, col: str) -> DataFrame:
-    """(v, rank) for the non-NULL values of ``col``, ranks 1..n in ascending order.
-
-    Ties get consecutive ranks, so every rank names exactly one value.
-    """
-    v = values.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
+def value_rank_ranges(values: DataFrame, col: str) -> DataFrame:
+    """(v, c, lo, hi) per distinct non-NULL value of ``col``: its count and the
+    ranks lo..hi its copies occupy in ascending order (ranks run 1..n)."""
+    counts = values.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("c"))
     indexed = (
-        v.orderBy("v")
-        .select("v", F.monotonically_increasing_id().alias("_mid"))
+        counts.orderBy("v")
+        .select("v", "c", F.monotonically_increasing_id().alias("_mid"))
         .select(
             "v",
+            "c",
             F.shiftright(F.col("_mid"), _POSITION_BITS).alias("_part"),
             F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"),
         )
         .checkpoint(eager=True)
     )
-    sizes = indexed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    running = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = indexed.withColumn("_upto", F.sum("c").over(running))
+    sizes = indexed.groupBy("_part").agg(F.sum("c").alias("_size"))
     # One row per partition: bounded by the partition count, not by the data.
     offsets = sizes.select(
         "_part",
-        (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, ["_offset"])
-    return indexed.join(F.broadcast(offsets), "_part").select("v", (F.col("_offset") + F.col("_pos") + 1).alias("rank"))
+        F.coalesce(
+            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    hi = F.col("_offset") + F.col("_upto")
+    return within.join(F.broadcast(offsets), "_part").select("v", "c", (hi - F.col("c") + 1).alias("lo"), hi.alias("hi"))
+
+
+def _holds(rank) -> F.Column:
+    """True for the distinct value whose ranks include ``rank``."""
+    return (F.col("lo") <= rank) & (rank <= F.col("hi"))
 
 
 def exact_median(values: DataFrame, col: str) -> DataFrame:
     """One row ``median``: the middle value, or the mean of the middle pair; NULL when empty."""
-    ranked = ranked_values(values, col)
-    n = values.agg(F.count(col).alias("n"))
+    ranges = value_rank_ranges(values, col)
+    n = ranges.agg(F.sum("c").alias("n"))
     lo = F.floor((F.col("n") + 1) / 2)
     hi = F.ceil((F.col("n") + 1) / 2)
-    picked = ranked.crossJoin(F.broadcast(n)).where((F.col("rank") == lo) | (F.col("rank") == hi))
+    picked = ranges.crossJoin(F.broadcast(n)).where(_holds(lo) | _holds(hi))
     pair = picked.agg(
-        F.sum(F.when(F.col("rank") == lo, money(F.col("v")))).alias("_lo"),
-        F.sum(F.when(F.col("rank") == hi, money(F.col("v")))).alias("_hi"),
+        F.sum(F.when(_holds(lo), money(F.col("v")))).alias("_lo"),
+        F.sum(F.when(_holds(hi), money(F.col("v")))).alias("_hi"),
     )
     return pair.select(to_double((F.col("_lo") + F.col("_hi")) / 2).alias("median"))
 

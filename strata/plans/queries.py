@@ -54,6 +54,18 @@ def strict_dim(spark: SparkSession, base: str) -> DataFrame:
     return modeling.dim_client(cleaning.clean_clients_strict(feeds.client_feed(spark, base)))
 
 
+def stored_strict_fact(spark: SparkSession, base: str, label: str) -> DataFrame:
+    """The strict fact written once to a fresh gold layer and read back.
+
+    For queries that pass over the fact more than once (reports gathering
+    several KPIs, statistics that need the amounts twice): every pass then
+    scans stored columns instead of recleaning and rededuplicating the feed.
+    """
+    wh = _fresh_warehouse(spark, label)
+    wh.write_parquet(strict_fact(spark, base), GOLD, "fact_purchases")
+    return wh.read_parquet(spark, GOLD, "fact_purchases")
+
+
 def dim_client(spark: SparkSession, base: str) -> DataFrame:
     return strict_dim(spark, base).select(*modeling.DIM_CLIENT_COLUMNS)
 
@@ -111,14 +123,11 @@ def refund_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def amount_histogram(spark: SparkSession, base: str) -> DataFrame:
-    return stats.amount_histogram(strict_fact(spark, base))
+    return stats.amount_histogram(stored_strict_fact(spark, base, "histogram"))
 
 
 def amount_summary_stats(spark: SparkSession, base: str) -> DataFrame:
-    """The statistics row, stored in the gold layer and read back."""
-    wh = _fresh_warehouse(spark, "stats")
-    wh.write_parquet(stats.amount_summary_stats(strict_fact(spark, base)), GOLD, "kpi_stats")
-    return wh.read_parquet(spark, GOLD, "kpi_stats")
+    return stats.amount_summary_stats(stored_strict_fact(spark, base, "stats"))
 
 
 def approx_amount_median(spark: SparkSession, base: str) -> DataFrame:
@@ -158,15 +167,15 @@ def late_month_restatement(spark: SparkSession, base: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, base: str) -> DataFrame:
-    return reports.revenue_reconciliation(strict_fact(spark, base), strict_dim(spark, base))
+    return reports.revenue_reconciliation(stored_strict_fact(spark, base, "reconciliation"), strict_dim(spark, base))
 
 
 def kpi_bundle(spark: SparkSession, base: str) -> DataFrame:
-    return reports.kpi_bundle(strict_fact(spark, base), strict_dim(spark, base))
+    return reports.kpi_bundle(stored_strict_fact(spark, base, "kpi-bundle"), strict_dim(spark, base))
 
 
 def report_pages_job(spark: SparkSession, base: str) -> DataFrame:
-    return reports.report_pages(strict_fact(spark, base), strict_dim(spark, base))
+    return reports.report_pages(stored_strict_fact(spark, base, "report-pages"), strict_dim(spark, base))
 
 
 # -- lenient silver ----------------------------------------------------------
