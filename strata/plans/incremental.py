@@ -73,16 +73,19 @@ def merge_latest(
 ) -> DataFrame:
     """Upsert ``rows`` batch by batch into a keyed table; the last row in file order wins.
 
-    Each batch produces a new snapshot ``v=<n>`` = keep-last over the previous
-    snapshot and the batch's rows, then commits. Merging a batch twice gives
-    the same snapshot, because copies of a line collapse under keep-last.
-    ``prepare`` filters or types a batch before it merges. ``stop_after`` ends
-    the run after that many batches, as a stop would. Returns the latest
-    snapshot.
+    Each batch writes its prepared rows, already reduced to the last row per
+    key within the batch, to its own folder ``batch=<label>`` (replaced if a
+    stopped attempt left files there) and then commits. A batch therefore
+    costs work in proportion to its own size, never to the table's. The
+    current table is keep-last over all committed batch folders, written once
+    to ``current``; because file order is global, that equals merging the
+    batches one after another. ``prepare`` must act row by row (filter, type).
+    Merging a batch twice changes nothing, as copies of a line collapse under
+    keep-last. ``stop_after`` ends the run after that many batches, as a stop
+    would. Returns the current table, or None when no batch is committed.
     """
     ledger = Ledger(spark, f"{table_dir}/_ledger")
     done = ledger.committed()
-    version = ledger.last_version()
     labelled = rows.withColumn("_batch", batch_label(F.col("source_file"), granularity))
     processed = 0
     for b in batch_schedule(rows, granularity):
@@ -93,14 +96,15 @@ def merge_latest(
         batch = labelled.where(F.col("_batch") == b).drop("_batch")
         if prepare is not None:
             batch = prepare(batch)
-        if version >= 0:
-            batch = spark.read.parquet(f"{table_dir}/v={version}").unionByName(batch)
-        merged = keep_first(batch, key, order=ORDER, last=True)
-        version += 1
-        merged.write.mode("overwrite").parquet(f"{table_dir}/v={version}")
-        ledger.commit(b, version)
+        keep_first(batch, key, order=ORDER, last=True).write.mode("overwrite").parquet(_batch_dir(table_dir, b))
+        ledger.commit(b, len(done))
+        done.add(b)
         processed += 1
-    return spark.read.parquet(f"{table_dir}/v={version}") if version >= 0 else None
+    if not done:
+        return None
+    current = keep_first(_read_batches(spark, table_dir, done), key, order=ORDER, last=True)
+    current.write.mode("overwrite").parquet(f"{table_dir}/current")
+    return spark.read.parquet(f"{table_dir}/current")
 
 
 def append_first_seen(
