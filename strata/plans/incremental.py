@@ -1,14 +1,15 @@
 """Incremental loads that survive a stop at any point.
 
-Files are taken in delivery order, a batch at a time (one delivery day or
-month). Every batch writes its output to a location derived from the batch
-alone (a versioned snapshot or a partition of its own), replacing anything a
-stopped attempt left there, and only then records the batch in a commit
-ledger. A restart reads the ledger, skips committed batches and redoes the
-first uncommitted one, so no file is lost or applied twice.
-
-The only values that reach the driver are the batch schedule (one label per
-delivery day or month) and the latest committed version number.
+Files are grouped into batches (one delivery day or month). A run takes the
+batches the commit ledger does not hold yet, processes them together in one
+Spark job, writes the result to a chunk folder numbered after the last
+committed chunk (replacing anything a stopped attempt left there), and only
+then records those batches, all in one ledger append. A restart finds the same
+uncommitted batches and the same chunk number, so no file is lost or applied
+twice, and a run costs work in proportion to the newly delivered rows.
+
+The only values that reach the driver are the batch schedule (the delivered
+file names, grouped by delivery day or month) and the committed batch labels.
 """
 
 from __future__ import annotations
@@ -33,10 +34,21 @@ def batch_label(source_file: F.Column, granularity: str = "day") -> F.Column:
     return F.coalesce(F.date_format(d, fmt), F.lit("undated"))
 
 
-def batch_schedule(df: DataFrame, granularity: str = "day") -> list[str]:
-    """Batch labels present in ``df``, in delivery order (one value per day or month)."""
-    rows = df.select(batch_label(F.col("source_file"), granularity).alias("b")).distinct().orderBy("b").collect()
-    return [r.b for r in rows]
+def batch_files(df: DataFrame, granularity: str = "day") -> dict[str, list[str]]:
+    """The source files of each batch, batches in delivery order.
+
+    One entry per delivered file, the same listing a file scan keeps on the
+    driver, so it grows with the number of files, not rows. Selecting a batch
+    by ``source_file IN (...)`` lets the Parquet scan skip row groups, where a
+    label computed from the path would read the whole feed for every batch.
+    """
+    files = df.select("source_file").distinct()
+    labelled = files.select("source_file", batch_label(F.col("source_file"), granularity).alias("b"))
+    rows = labelled.orderBy("b", "source_file").collect()
+    out: dict[str, list[str]] = {}
+    for r in rows:
+        out.setdefault(r.b, []).append(r.source_file)
+    return out
 
 
 class Ledger:
@@ -58,8 +70,23 @@ class Ledger:
         v = self.read().agg(F.max("version").alias("v")).first().v
         return -1 if v is None else int(v)
 
-    def commit(self, batch: str, version: int) -> None:
-        self.spark.createDataFrame([(batch, version)], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+    def chunks(self) -> list[int]:
+        """Committed chunk numbers, ascending."""
+        return [r.version for r in self.read().select("version").distinct().orderBy("version").collect()]
+
+    def commit(self, batches: str | Sequence[str], version: int) -> None:
+        """Record batches as done in one append, so they commit together or not at all."""
+        labels = [batches] if isinstance(batches, str) else list(batches)
+        rows = [(b, version) for b in labels]
+        self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+
+
+def pending_batches(
+    rows: DataFrame, done: set[str], granularity: str, stop_after: int | None
+) -> list[tuple[str, list[str]]]:
+    """Uncommitted batches in delivery order, the first ``stop_after`` of them if given."""
+    pending = [(b, files) for b, files in batch_files(rows, granularity).items() if b not in done]
+    return pending if stop_after is None else pending[:stop_after]
 
 
 def merge_latest(
@@ -71,38 +98,31 @@ def merge_latest(
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Upsert ``rows`` batch by batch into a keyed table; the last row in file order wins.
-
-    Each batch writes its prepared rows, already reduced to the last row per
-    key within the batch, to its own folder ``batch=<label>`` (replaced if a
-    stopped attempt left files there) and then commits. A batch therefore
-    costs work in proportion to its own size, never to the table's. The
-    current table is keep-last over all committed batch folders, written once
-    to ``current``; because file order is global, that equals merging the
-    batches one after another. ``prepare`` must act row by row (filter, type).
-    Merging a batch twice changes nothing, as copies of a line collapse under
-    keep-last. ``stop_after`` ends the run after that many batches, as a stop
-    would. Returns the current table, or None when no batch is committed.
+    """Upsert ``rows`` into a keyed table; the last row in file order wins.
+
+    The run's new batches are prepared, reduced to the last row per key and
+    written as one chunk; the current table is keep-last over all committed
+    chunks, written once to ``current``. Because file order is global, that
+    equals merging the batches one after another. ``prepare`` must act row by
+    row (filter, type). Merging a file twice changes nothing, as copies of a
+    line collapse under keep-last. ``stop_after`` takes at most that many
+    batches, as a stop after them would. Returns the current table, or None
+    when no batch is committed.
     """
     ledger = Ledger(spark, f"{table_dir}/_ledger")
     done = ledger.committed()
-    labelled = rows.withColumn("_batch", batch_label(F.col("source_file"), granularity))
-    processed = 0
-    for b in batch_schedule(rows, granularity):
-        if b in done:
-            continue
-        if stop_after is not None and processed >= stop_after:
-            break
-        batch = labelled.where(F.col("_batch") == b).drop("_batch")
+    pending = pending_batches(rows, done, granularity, stop_after)
+    if pending:
+        batch = rows.where(F.col("source_file").isin([f for _, files in pending for f in files]))
         if prepare is not None:
             batch = prepare(batch)
-        keep_first(batch, key, order=ORDER, last=True).write.mode("overwrite").parquet(_batch_dir(table_dir, b))
-        ledger.commit(b, len(done))
-        done.add(b)
-        processed += 1
-    if not done:
+        chunk = ledger.last_version() + 1
+        keep_first(batch, key, order=ORDER, last=True).write.mode("overwrite").parquet(_chunk_dir(table_dir, chunk))
+        ledger.commit([b for b, _ in pending], chunk)
+    chunks = ledger.chunks()
+    if not chunks:
         return None
-    current = keep_first(_read_batches(spark, table_dir, done), key, order=ORDER, last=True)
+    current = keep_first(_read_chunks(spark, table_dir, chunks), key, order=ORDER, last=True)
     current.write.mode("overwrite").parquet(f"{table_dir}/current")
     return spark.read.parquet(f"{table_dir}/current")
 
@@ -116,41 +136,36 @@ def append_first_seen(
     granularity: str = "day",
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Append each batch's cleaned rows whose key no earlier batch holds.
+    """Append the cleaned rows of the run's new batches whose key no committed chunk holds.
 
-    Batch ``b`` is written to its own folder ``batch=b`` (replaced if a
-    stopped attempt left files there); the anti-join looks only at committed
-    earlier batches. Returns the rows of all committed batches.
+    ``clean`` keeps the first row per key in file order within the new
+    batches; the anti-join drops keys that earlier chunks already hold.
+    Returns the rows of all committed chunks.
     """
     ledger = Ledger(spark, f"{table_dir}/_ledger")
     done = ledger.committed()
-    labelled = rows.withColumn("_batch", batch_label(F.col("source_file"), granularity))
-    processed = 0
-    for b in batch_schedule(rows, granularity):
-        if b in done:
-            continue
-        if stop_after is not None and processed >= stop_after:
-            break
-        cleaned = clean(labelled.where(F.col("_batch") == b).drop("_batch"))
-        if done:
-            earlier = _read_batches(spark, table_dir, done)
-            cleaned = cleaned.join(earlier.select(*key), list(key), "left_anti")
-        cleaned.write.mode("overwrite").parquet(_batch_dir(table_dir, b))
-        ledger.commit(b, len(done))
-        done.add(b)
-        processed += 1
-    if not done:
+    pending = pending_batches(rows, done, granularity, stop_after)
+    if pending:
+        cleaned = clean(rows.where(F.col("source_file").isin([f for _, files in pending for f in files])))
+        earlier = ledger.chunks()
+        if earlier:
+            cleaned = cleaned.join(_read_chunks(spark, table_dir, earlier).select(*key), list(key), "left_anti")
+        chunk = ledger.last_version() + 1
+        cleaned.write.mode("overwrite").parquet(_chunk_dir(table_dir, chunk))
+        ledger.commit([b for b, _ in pending], chunk)
+    chunks = ledger.chunks()
+    if not chunks:
         return None
-    return _read_batches(spark, table_dir, done)
+    return _read_chunks(spark, table_dir, chunks)
 
 
-def _batch_dir(table_dir: str, batch: str) -> str:
-    return f"{table_dir}/batch={batch}"
+def _chunk_dir(table_dir: str, chunk: int) -> str:
+    return f"{table_dir}/chunk={chunk}"
 
 
-def _read_batches(spark: SparkSession, table_dir: str, batches) -> DataFrame:
-    """The rows of the given batch folders, read without partition discovery."""
-    return spark.read.parquet(*[_batch_dir(table_dir, b) for b in sorted(batches)])
+def _read_chunks(spark: SparkSession, table_dir: str, chunks: Sequence[int]) -> DataFrame:
+    """The rows of the given chunk folders, read without partition discovery."""
+    return spark.read.parquet(*[_chunk_dir(table_dir, c) for c in chunks])
 
 
 def _text_ids(df: DataFrame, names: Sequence[str]) -> DataFrame:
