@@ -8,7 +8,7 @@ shrinks the data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.labels import delivery_date
@@ -218,3 +218,35 @@ def purchases_before_signup(purchases: DataFrame, clients: DataFrame) -> DataFra
 def table_preview(df: DataFrame, n: int = 5, order=ORDER) -> DataFrame:
     """The first n rows in file order (a per-partition top-n, then one small merge)."""
     return df.orderBy(*order).limit(n)
+
+
+def client_country_changes(clients: DataFrame) -> DataFrame:
+    """Clients whose country differs between successive deliveries.
+
+    Each delivery (source file) states one version of a client: its last line
+    in that file. Versions whose country is missing (NULL or a missing-value
+    word) say nothing about where the client lives and are skipped; every
+    remaining version whose country differs from the client's previous known
+    country is one change, with the files and countries on both sides.
+
+    ``max_by`` is combined map-side, so a client repeated on many lines of a
+    file shrinks to one row per file before the shuffle; the window then runs
+    over one row per file the client appears in.
+    """
+    known = clients.where(F.col("id_client").isNotNull()).select(
+        "id_client", "source_file", "line_no", F.when(~is_missing_word(F.col("pays")), F.col("pays")).alias("pays")
+    )
+    per_file = (
+        known.groupBy("id_client", "source_file")
+        .agg(F.max_by("pays", "line_no").alias("pays"))
+        .where(F.col("pays").isNotNull())
+    )
+    w = Window.partitionBy("id_client").orderBy("source_file")
+    prev = per_file.select(
+        "id_client",
+        F.lag("source_file").over(w).alias("previous_file"),
+        F.lag("pays").over(w).alias("previous_pays"),
+        F.col("source_file").alias("file"),
+        "pays",
+    )
+    return prev.where(F.col("previous_pays").isNotNull() & (F.col("previous_pays") != F.col("pays")))

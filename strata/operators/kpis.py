@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.labels import format_money, month_label, percent_change, week_label
 from strata.functions.money import money, to_double
+from strata.sources.feeds import ORDER
 
 
 def _dbl(name: str) -> F.Column:
@@ -236,3 +237,112 @@ def country_month_kpi(purchases: DataFrame, clients: DataFrame) -> DataFrame:
     gives the growth. NULL pays and NULL mois are groups of their own.
     """
     return country_month_from_totals(client_month_totals(purchases), clients)
+
+
+def product_weekday_revenue(fact: DataFrame) -> DataFrame:
+    """Purchases and exact revenue per product and ISO day of week (1 = Monday).
+
+    Grouped by (product, weekday number): at most seven groups per product, so
+    the partial aggregate before the shuffle is tiny even when one product
+    carries most purchases. The day name is derived after aggregation.
+    """
+    g = fact.groupBy("produit", (F.weekday("day") + 1).alias("weekday")).agg(
+        F.count("id_achat").alias("purchases"),
+        _dbl_sum("montant").alias("revenue"),
+    )
+    # 2024-01-01 was a Monday: shifting it by weekday - 1 days names the day.
+    name = F.date_format(F.date_add(F.lit("2024-01-01").cast("date"), F.col("weekday") - 1), "EEEE")
+    return g.select("produit", "weekday", name.alias("weekday_name"), "purchases", "revenue")
+
+
+def country_month_growth(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Strict revenue per client country and month with its percent change from
+    the country's previous month with sales (unrounded, as ``growth_rate``).
+
+    The fact is first combined per (client, month), so the join to the
+    dimension sees one row per active client-month; the per-country window then
+    runs over one row per month of that country.
+    """
+    per_client = fact.groupBy("id_client", "month").agg(F.sum(money(F.col("montant"))).alias("revenue_dec"))
+    joined = per_client.join(dim.select("id_client", "pays"), "id_client").where(F.col("pays").isNotNull())
+    g = joined.groupBy("pays", "month").agg(to_double(F.sum("revenue_dec")).alias("total_revenue"))
+    prev = F.lag("total_revenue").over(Window.partitionBy("pays").orderBy("month"))
+    return g.select("pays", "month", "total_revenue", growth_rate(F.col("total_revenue"), prev).alias("growth_rate"))
+
+
+def lenient_strict_gap(lenient: DataFrame, strict: DataFrame) -> DataFrame:
+    """Per purchase month: what each cleaning profile keeps, and what only one keeps.
+
+    ``lenient`` and ``strict`` are the silver purchases of both profiles with
+    their ``source_file``/``line_no`` lineage. A source line is the unit of
+    comparison: the lenient profile keeps every copy of a line, the strict
+    profile at most one, so a line kept by both leaves its extra lenient copies
+    on the lenient-only side. Lines only the strict profile keeps are the
+    refunds (negative amounts) the lenient rules drop.
+
+    Both sides are reduced to one row per line (copies counted map-side), joined
+    on the line, and the result is grouped by month; each profile's rows count
+    in the month of its own parsed date.
+    """
+    key = list(ORDER)
+    lines_l = lenient.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n_l"),
+        F.sum(money(F.col("montant"))).alias("rev_l"),
+        F.first(month_label(F.col("date_achat"))).alias("month_l"),
+    )
+    lines_s = strict.select(
+        *key,
+        F.lit(1).alias("n_s"),
+        money(F.col("montant")).alias("rev_s"),
+        month_label(F.col("date_achat")).alias("month_s"),
+    )
+    both = lines_l.join(lines_s, key, "full")
+    n_s = F.coalesce(F.col("n_s"), F.lit(0))
+    rev_s = F.coalesce(F.col("rev_s"), F.lit(0).cast("decimal(38,8)"))
+    no_money = F.lit(None).cast("decimal(38,8)")
+    none = F.lit(0).cast("bigint")
+    # One joined line gives a lenient contribution (in its lenient month) and a
+    # strict one (in its strict month); exploding both keeps a single join.
+    lenient_part = F.when(
+        F.col("n_l").isNotNull(),
+        F.struct(
+            F.col("month_l").alias("month"),
+            F.col("n_l").alias("lenient_purchases"),
+            F.col("rev_l").alias("lenient_rev"),
+            none.alias("strict_purchases"),
+            no_money.alias("strict_rev"),
+            (F.col("n_l") - n_s).alias("lenient_only_purchases"),
+            (F.col("rev_l") - rev_s).alias("lenient_only_rev"),
+            none.alias("strict_only_purchases"),
+            no_money.alias("strict_only_rev"),
+        ),
+    )
+    strict_part = F.when(
+        F.col("n_s").isNotNull(),
+        F.struct(
+            F.col("month_s").alias("month"),
+            none.alias("lenient_purchases"),
+            no_money.alias("lenient_rev"),
+            F.lit(1).cast("bigint").alias("strict_purchases"),
+            F.col("rev_s").alias("strict_rev"),
+            none.alias("lenient_only_purchases"),
+            no_money.alias("lenient_only_rev"),
+            F.when(F.col("n_l").isNull(), 1).otherwise(0).cast("bigint").alias("strict_only_purchases"),
+            F.when(F.col("n_l").isNull(), F.col("rev_s")).alias("strict_only_rev"),
+        ),
+    )
+    parts = both.select(F.explode(F.array_compact(F.array(lenient_part, strict_part))).alias("p")).select("p.*")
+    zero = F.lit(0.0)
+    return (
+        parts.groupBy("month")
+        .agg(
+            F.sum("lenient_purchases").cast("bigint").alias("lenient_purchases"),
+            F.coalesce(to_double(F.sum("lenient_rev")), zero).alias("lenient_revenue"),
+            F.sum("strict_purchases").cast("bigint").alias("strict_purchases"),
+            F.coalesce(to_double(F.sum("strict_rev")), zero).alias("strict_revenue"),
+            F.sum("lenient_only_purchases").cast("bigint").alias("lenient_only_purchases"),
+            F.coalesce(to_double(F.sum("lenient_only_rev")), zero).alias("lenient_only_revenue"),
+            F.sum("strict_only_purchases").cast("bigint").alias("strict_only_purchases"),
+            F.coalesce(to_double(F.sum("strict_only_rev")), zero).alias("strict_only_revenue"),
+        )
+    )

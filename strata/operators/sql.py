@@ -401,3 +401,58 @@ FROM client_feed
 WHERE id_client IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id_client ORDER BY source_file DESC, line_no DESC) = 1
 """
+
+PRODUCT_WEEKDAY_REVENUE_SQL = _with_fact(
+    f"SELECT produit, isodow(day) AS weekday, dayname(day) AS weekday_name, count(id_achat) AS purchases, "
+    f"{_msum('montant')} AS revenue FROM fact GROUP BY produit, isodow(day), dayname(day)"
+)
+
+COUNTRY_MONTH_GROWTH_SQL = _with_star(
+    f"""SELECT pays, month, total_revenue, {_growth('total_revenue', 'prev')} AS growth_rate FROM (
+          SELECT *, lag(total_revenue) OVER (PARTITION BY pays ORDER BY month) AS prev FROM (
+            SELECT d.pays, f.month, {_msum('f.montant')} AS total_revenue
+            FROM fact f JOIN dim d ON f.id_client = d.id_client
+            WHERE d.pays IS NOT NULL GROUP BY d.pays, f.month))"""
+)
+
+LENIENT_STRICT_GAP_SQL = f"""
+WITH {LENIENT_CTES}, {STRICT_FACT_CTES},
+l AS (
+  SELECT source_file, line_no, count(*) AS n_l, sum(CAST(montant AS {_MONEY})) AS rev_l,
+         any_value(strftime(date_achat, '%Y-%m')) AS month_l
+  FROM lenient_purchases GROUP BY source_file, line_no),
+s AS (
+  SELECT source_file, line_no, CAST(montant AS {_MONEY}) AS rev_s, strftime(date_achat, '%Y-%m') AS month_s
+  FROM strict_purchases),
+parts AS (
+  SELECT l.month_l AS month, l.n_l AS lp, l.rev_l AS lr, 0 AS sp, NULL AS sr,
+         l.n_l - CASE WHEN s.line_no IS NULL THEN 0 ELSE 1 END AS lop,
+         l.rev_l - coalesce(s.rev_s, 0) AS lor, 0 AS sop, NULL AS sor
+  FROM l LEFT JOIN s ON l.source_file = s.source_file AND l.line_no = s.line_no
+  UNION ALL
+  SELECT s.month_s, 0, NULL, 1, s.rev_s, 0, NULL,
+         CASE WHEN l.line_no IS NULL THEN 1 ELSE 0 END, CASE WHEN l.line_no IS NULL THEN s.rev_s END
+  FROM s LEFT JOIN l ON l.source_file = s.source_file AND l.line_no = s.line_no)
+SELECT month,
+       CAST(sum(lp) AS BIGINT) AS lenient_purchases, coalesce(CAST(sum(lr) AS DOUBLE), 0) AS lenient_revenue,
+       CAST(sum(sp) AS BIGINT) AS strict_purchases, coalesce(CAST(sum(sr) AS DOUBLE), 0) AS strict_revenue,
+       CAST(sum(lop) AS BIGINT) AS lenient_only_purchases,
+       coalesce(CAST(sum(lor) AS DOUBLE), 0) AS lenient_only_revenue,
+       CAST(sum(sop) AS BIGINT) AS strict_only_purchases,
+       coalesce(CAST(sum(sor) AS DOUBLE), 0) AS strict_only_revenue
+FROM parts GROUP BY month
+"""
+
+CLIENT_COUNTRY_CHANGES_SQL = f"""
+WITH last_line AS (
+  SELECT id_client, source_file, CASE WHEN pays IN ({_WORDS}) THEN NULL ELSE pays END AS pays
+  FROM client_feed WHERE id_client IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id_client, source_file ORDER BY line_no DESC) = 1),
+known AS (
+  SELECT id_client, source_file, pays,
+         lag(source_file) OVER (PARTITION BY id_client ORDER BY source_file) AS previous_file,
+         lag(pays) OVER (PARTITION BY id_client ORDER BY source_file) AS previous_pays
+  FROM last_line WHERE pays IS NOT NULL)
+SELECT id_client, previous_file, previous_pays, source_file AS file, pays
+FROM known WHERE previous_pays IS NOT NULL AND previous_pays <> pays
+"""

@@ -118,6 +118,21 @@ def country_product_revenue(spark: SparkSession, base: str) -> DataFrame:
     return kpis.country_product_revenue(strict_fact(spark, base), strict_dim(spark, base))
 
 
+def product_weekday_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.product_weekday_revenue(strict_fact(spark, base))
+
+
+def country_month_growth(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.country_month_growth(strict_fact(spark, base), strict_dim(spark, base))
+
+
+def lenient_strict_gap(spark: SparkSession, base: str) -> DataFrame:
+    purchases = feeds.purchase_feed(spark, base)
+    return kpis.lenient_strict_gap(
+        cleaning.clean_purchases_lenient(purchases), cleaning.clean_purchases_strict(purchases)
+    )
+
+
 def refund_summary(spark: SparkSession, base: str) -> DataFrame:
     return kpis.refund_summary(strict_fact(spark, base))
 
@@ -238,6 +253,10 @@ def client_version_changes(spark: SparkSession, base: str) -> DataFrame:
     return audits.client_version_changes(feeds.client_feed(spark, base))
 
 
+def client_country_changes(spark: SparkSession, base: str) -> DataFrame:
+    return audits.client_country_changes(feeds.client_feed(spark, base))
+
+
 def missing_value_report(spark: SparkSession, base: str) -> DataFrame:
     return audits.missing_value_report(feeds.client_feed(spark, base), feeds.purchase_feed(spark, base))
 
