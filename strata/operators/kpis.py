@@ -346,3 +346,23 @@ def lenient_strict_gap(lenient: DataFrame, strict: DataFrame) -> DataFrame:
             F.coalesce(to_double(F.sum("strict_only_rev")), zero).alias("strict_only_revenue"),
         )
     )
+
+
+def product_client_reach(fact: DataFrame) -> DataFrame:
+    """Per product and month: distinct buyers, purchases, revenue and purchases per buyer.
+
+    Tells products bought by many clients from products bought repeatedly by
+    few. Distinct buyers are counted exactly in two aggregations: first per
+    (product, month, client), then per (product, month); both combine
+    map-side, so a product-month holding most purchases never reaches the
+    shuffle as raw rows.
+    """
+    per_client = fact.groupBy("produit", "month", "id_client").agg(
+        F.count("id_achat").alias("n"), F.sum(money(F.col("montant"))).alias("rev")
+    )
+    g = per_client.groupBy("produit", "month").agg(
+        F.count("id_client").alias("buyers"),
+        F.sum("n").cast("bigint").alias("purchases"),
+        to_double(F.sum("rev")).alias("revenue"),
+    )
+    return g.withColumn("purchases_per_buyer", F.try_divide(F.col("purchases").cast("double"), F.col("buyers")))

@@ -407,6 +407,12 @@ PRODUCT_WEEKDAY_REVENUE_SQL = _with_fact(
     f"{_msum('montant')} AS revenue FROM fact GROUP BY produit, isodow(day), dayname(day)"
 )
 
+PRODUCT_CLIENT_REACH_SQL = _with_fact(
+    f"SELECT produit, month, count(DISTINCT id_client) AS buyers, count(id_achat) AS purchases, "
+    f"{_msum('montant')} AS revenue, count(id_achat) / count(DISTINCT id_client) AS purchases_per_buyer "
+    "FROM fact GROUP BY produit, month"
+)
+
 COUNTRY_MONTH_GROWTH_SQL = _with_star(
     f"""SELECT pays, month, total_revenue, {_growth('total_revenue', 'prev')} AS growth_rate FROM (
           SELECT *, lag(total_revenue) OVER (PARTITION BY pays ORDER BY month) AS prev FROM (

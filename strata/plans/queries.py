@@ -122,6 +122,10 @@ def product_weekday_revenue(spark: SparkSession, base: str) -> DataFrame:
     return kpis.product_weekday_revenue(strict_fact(spark, base))
 
 
+def product_client_reach(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.product_client_reach(strict_fact(spark, base))
+
+
 def country_month_growth(spark: SparkSession, base: str) -> DataFrame:
     return kpis.country_month_growth(strict_fact(spark, base), strict_dim(spark, base))
 

@@ -86,3 +86,14 @@ def test_country_changes_follow_the_last_line_of_each_file(spark):
     # Client 1 ends February in Belgium; client 2's 'NA' is a missing value, not a move.
     assert got == [(1, "France", "Belgium", "2025-02-01")]
 
+
+
+def test_reach_counts_each_buyer_once_per_product_and_month(spark):
+    rows = [
+        (1, 1, "2025-01-02", "10.00", "Mouse"),
+        (2, 1, "2025-01-09", "10.00", "Mouse"),
+        (3, 2, "2025-01-10", "5.00", "Mouse"),
+        (4, 1, "2025-02-01", "10.00", "Mouse"),
+    ]
+    got = {(r.produit, r.month): (r.buyers, r.purchases, r.revenue, r.purchases_per_buyer) for r in kpis.product_client_reach(_strict_fact(spark, rows)).collect()}
+    assert got == {("Mouse", "2025-01"): (2, 3, 25.0, 1.5), ("Mouse", "2025-02"): (1, 1, 10.0, 1.0)}
