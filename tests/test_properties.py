@@ -101,3 +101,20 @@ def test_approximate_buyers_are_close_to_exact(spark, base):
     assert set(exact) == set(approx)
     for m, n in exact.items():
         assert abs(approx[m] - n) <= max(2, 0.05 * n)
+
+
+def test_profile_gap_balances_on_lines_both_profiles_keep(spark, base):
+    gap = q.lenient_strict_gap(spark, base)
+    t = gap.agg(*[F.sum(c).alias(c) for c in gap.columns if c != "month"]).first()
+    # Both sides reduce to the lines both profiles keep, one copy each.
+    assert t.lenient_purchases - t.lenient_only_purchases == t.strict_purchases - t.strict_only_purchases
+    assert t.lenient_revenue - t.lenient_only_revenue == pytest.approx(t.strict_revenue - t.strict_only_revenue)
+    lenient = cleaning.clean_purchases_lenient(feeds.purchase_feed(spark, base))
+    strict = cleaning.clean_purchases_strict(feeds.purchase_feed(spark, base))
+    assert (t.lenient_purchases, t.strict_purchases) == (lenient.count(), strict.count())
+
+
+def test_product_weekdays_add_up_to_product_months(spark, base):
+    by_day = q.product_weekday_revenue(spark, base).groupBy("produit").agg(F.sum("purchases").alias("n"))
+    by_month = q.product_client_reach(spark, base).groupBy("produit").agg(F.sum("purchases").alias("n"))
+    assert normalized(by_day.collect()) == normalized(by_month.collect())
