@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators import buyers, cleaning, kpis, modeling, stats
+from strata.operators import audits, buyers, cleaning, kpis, modeling, stats
 from strata.plans import queries as q
 from strata.sources import feeds
 from tests.conftest import normalized
@@ -75,6 +75,24 @@ def modeling_kpi(feed):
     return normalized(kpis.daily_volume_revenue(fact).collect()) + normalized(stats.amount_summary_stats(fact).collect())
 
 
+def test_profile_gap_does_not_depend_on_partitioning(spark, base):
+    feed = feeds.purchase_feed(spark, base)
+
+    def gap(f):
+        return normalized(
+            kpis.lenient_strict_gap(cleaning.clean_purchases_lenient(f), cleaning.clean_purchases_strict(f)).collect()
+        )
+
+    assert gap(feed.repartition(1)) == gap(feed.repartition(13, "line_no"))
+
+
+def test_country_changes_do_not_depend_on_partitioning(spark, base):
+    clients = feeds.client_feed(spark, base)
+    a = audits.client_country_changes(clients.repartition(1))
+    b = audits.client_country_changes(clients.repartition(11, "pays"))
+    assert normalized(a.collect()) == normalized(b.collect())
+
+
 def test_approximate_median_and_deciles_are_within_the_rank_bound(spark, base):
     fact = q.strict_fact(spark, base)
     amounts = sorted(r.montant for r in fact.select("montant").where("montant IS NOT NULL").collect())
