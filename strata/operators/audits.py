@@ -224,17 +224,20 @@ def client_country_changes(clients: DataFrame) -> DataFrame:
     """Clients whose country differs between successive deliveries.
 
     Each delivery (source file) states one version of a client: its last line
-    in that file. Versions whose country is missing (NULL or a missing-value
-    word) say nothing about where the client lives and are skipped; every
-    remaining version whose country differs from the client's previous known
-    country is one change, with the files and countries on both sides.
+    in that file. Versions whose country is missing (NULL, blank or a
+    missing-value word) say nothing about where the client lives and are
+    skipped. Countries are compared ignoring case and surrounding spaces, so
+    'Portugal' and 'portugal ' are the same country; every remaining version
+    whose country differs from the client's previous known one is a change,
+    reported with the files and the countries as delivered.
 
     ``max_by`` is combined map-side, so a client repeated on many lines of a
     file shrinks to one row per file before the shuffle; the window then runs
     over one row per file the client appears in.
     """
+    pays = F.col("pays")
     known = clients.where(F.col("id_client").isNotNull()).select(
-        "id_client", "source_file", "line_no", F.when(~is_missing_word(F.col("pays")), F.col("pays")).alias("pays")
+        "id_client", "source_file", "line_no", F.when(~is_missing_word(pays) & (F.trim(pays) != ""), pays).alias("pays")
     )
     per_file = (
         known.groupBy("id_client", "source_file")
@@ -249,4 +252,5 @@ def client_country_changes(clients: DataFrame) -> DataFrame:
         F.col("source_file").alias("file"),
         "pays",
     )
-    return prev.where(F.col("previous_pays").isNotNull() & (F.col("previous_pays") != F.col("pays")))
+    same = F.lower(F.trim(F.col("previous_pays"))) == F.lower(F.trim(F.col("pays")))
+    return prev.where(F.col("previous_pays").isNotNull() & ~same)

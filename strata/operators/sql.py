@@ -451,7 +451,8 @@ FROM parts GROUP BY month
 
 CLIENT_COUNTRY_CHANGES_SQL = f"""
 WITH last_line AS (
-  SELECT id_client, source_file, CASE WHEN pays IN ({_WORDS}) THEN NULL ELSE pays END AS pays
+  SELECT id_client, source_file,
+         CASE WHEN pays IN ({_WORDS}) OR trim(pays) = '' THEN NULL ELSE pays END AS pays
   FROM client_feed WHERE id_client IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY id_client, source_file ORDER BY line_no DESC) = 1),
 known AS (
@@ -460,5 +461,5 @@ known AS (
          lag(pays) OVER (PARTITION BY id_client ORDER BY source_file) AS previous_pays
   FROM last_line WHERE pays IS NOT NULL)
 SELECT id_client, previous_file, previous_pays, source_file AS file, pays
-FROM known WHERE previous_pays IS NOT NULL AND previous_pays <> pays
+FROM known WHERE previous_pays IS NOT NULL AND lower(trim(previous_pays)) <> lower(trim(pays))
 """

@@ -82,9 +82,11 @@ def test_country_changes_follow_the_last_line_of_each_file(spark):
         .unionByName(one_file([(1, *a, "Germany"), (1, *a, "Belgium"), (2, *a, "NA")], "2025-02-01"))
         .unionByName(one_file([(1, *a, "Belgium"), (2, *a, "Spain"), (3, *a, "Peru")], "2025-03-01"))
     )
-    got = [(r.id_client, r.previous_pays, r.pays, r.file[16:26]) for r in audits.client_country_changes(feed).collect()]
-    # Client 1 ends February in Belgium; client 2's 'NA' is a missing value, not a move.
-    assert got == [(1, "France", "Belgium", "2025-02-01")]
+    feed = feed.unionByName(one_file([(1, *a, "belgium "), (2, *a, "  "), (3, *a, "Chile")], "2025-04-01"))
+    got = sorted((r.id_client, r.previous_pays, r.pays, r.file[16:26]) for r in audits.client_country_changes(feed).collect())
+    # Client 1 ends February in Belgium; client 2's 'NA' and blank are missing
+    # values, not moves; 'belgium ' is Belgium spelt differently.
+    assert got == [(1, "France", "Belgium", "2025-02-01"), (3, "Peru", "Chile", "2025-04-01")]
 
 
 
