@@ -32,7 +32,7 @@ from strata.llm.storage import stored
 
 #: How byte-level BPE splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-GROUPS = 256
+GROUPS = 2048
 _RANK_BITS = 50
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import packing, simhash
+from strata.llm import packing, simhash, suffix_dedup
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -24,3 +24,10 @@ def token_ranks() -> str:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into training sequences of 1024 tokens."""
     return packing.pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), token_ranks())
+
+
+def repeated_strings_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier one holds."""
+    cut = suffix_dedup.remove_repeated_strings(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    removed = F.col("n_bytes") - F.length("kept")
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
