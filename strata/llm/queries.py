@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import packing, simhash, suffix_dedup
+from strata.llm import packing, quality_rules, rule_ensemble, simhash, suffix_dedup
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -31,3 +31,28 @@ def repeated_strings_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     cut = suffix_dedup.remove_repeated_strings(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     removed = F.col("n_bytes") - F.length("kept")
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document is kept from every fit: one in four, by the checksum of its id."""
+    return F.crc32(doc_id.cast("string")) % 4 == 2
+
+
+def line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rule measures of every document and whether it is kept."""
+    return quality_rules.apply_quality_rules(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("clean_text")
+
+
+def quality_model(spark: SparkSession, sf_dir: str, max_rows: int = 20_000) -> rule_ensemble.RuleEnsemble:
+    """Fit the quality classifier on at most ``max_rows`` labelled documents that are not held out."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).select("doc_id", F.col("quality").alias("label"))
+    texts = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    return rule_ensemble.fit(texts.join(F.broadcast(chosen), "doc_id"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of every document."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    scored = rule_ensemble.score_quality(docs, quality_model(spark, sf_dir))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
