@@ -25,14 +25,17 @@ BOILERPLATE = (
 
 def keeps_line(line: Column, loose_words: int = 4) -> Column:
     """Whether a line reads like text."""
-    count = F.size(T.words(line))
-    navigation = T.matches(line, r"[|»›→]") * 4 >= count
-    noise = T.matches(line, SYMBOLS + r"{2}") * 4 >= count
-    shouting = (T.matches(line, r"\p{Lu}\p{Lu}") * 2 >= count) & (T.matches(line, r"\p{Ll}") == 0)
-    stammer = T.stutters(T.words(line)) * 3 >= count
-    boilerplate = F.lower(line).rlike("|".join(BOILERPLATE)) & (count < 12)
-    sentence = line.rlike(r"[.!?…:;。！？][\"'”’»)\]]*\s*$") | (count > loose_words)
-    return sentence & ~(navigation | noise | shouting | stammer | boilerplate)
+
+    def judged(words: Column) -> Column:
+        count = F.size(words)
+        navigation = T.matches(line, r"[|»›→]") * 4 >= count
+        noise = T.matches(line, SYMBOLS + r"{2}") * 4 >= count
+        shouting = ~line.rlike(r"\p{Ll}") & (T.matches(line, r"\p{Lu}\p{Lu}") * 2 >= count)
+        boilerplate = (count < 12) & F.lower(line).rlike("|".join(BOILERPLATE))
+        sentence = (count > loose_words) | line.rlike(r"[.!?…:;。！？][\"'”’»)\]]*\s*$")
+        return sentence & ~(navigation | noise | shouting | boilerplate | (T.stutters(words) * 3 >= count))
+
+    return T.let(T.words(line), judged)
 
 
 def apply_quality_rules(

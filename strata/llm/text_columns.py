@@ -49,8 +49,8 @@ def repeated_window_words(tokens: Column, width: int) -> Column:
     """
 
     def hashes(w: Column) -> Column:
-        places = F.sequence(F.lit(1), F.size(w) - width + 1)
-        return F.transform(places, lambda i: F.xxhash64(*(F.element_at(w, i + k) for k in range(width))))
+        runs = F.transform(w, lambda x, i: F.xxhash64(x, *(F.get(w, i + k) for k in range(1, width))))
+        return F.slice(runs, 1, F.size(w) - width + 1)
 
     def covered(h: Column) -> Column:
         ranked = F.array_sort(F.transform(h, lambda x, i: F.struct(x.alias("x"), i.alias("i"))))
