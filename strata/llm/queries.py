@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language, packing, quality_rules, rule_ensemble, simhash, suffix_dedup
+from strata.llm import language, licenses, packing, page_text, quality_rules, rule_ensemble, simhash, suffix_dedup
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,3 +63,14 @@ def document_language(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
     found = language.identify_language(docs, docs.where(~held_out(F.col("doc_id"))))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    return licenses.scan_licenses(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    found = page_text.extract_main_text(spark.read.parquet(f"{sf_dir}/pages.parquet"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
