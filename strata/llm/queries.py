@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language, licenses, packing, page_text, quality_rules, rule_ensemble, simhash, suffix_dedup
+from strata.llm import (
+    decontamination,
+    language,
+    licenses,
+    packing,
+    page_text,
+    quality_rules,
+    rule_ensemble,
+    simhash,
+    suffix_dedup,
+)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,3 +84,9 @@ def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main text of every web page."""
     found = page_text.extract_main_text(spark.read.parquet(f"{sf_dir}/pages.parquet"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Benchmark items that documents hold."""
+    docs, items = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "benchmark"))
+    return decontamination.find_leaks(docs, items)
