@@ -117,33 +117,36 @@ class Chunk:
         return out
 
 
-def chunked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def chunked(docs: DataFrame, id_col: str, text_col: str, carry_col: str | None) -> DataFrame:
     """Documents gathered into rows of about CHUNK_BYTES (one longer document is a row of its own)."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, number, ids, texts, total = TaskContext.get().partitionId(), 0, [], [], 0
+        task, number, ids, texts, carried, total = TaskContext.get().partitionId(), 0, [], [], [], 0
 
         def chunk() -> pa.RecordBatch:
             packed = zstandard.ZstdCompressor(level=1).compress(b"".join(texts))
-            row = {"chunk": (task << 32) + number, "ids": ids, "sizes": [*map(len, texts)], "bytes": total, "texts": packed}
+            row = {"chunk": (task << 32) + number, "ids": ids, "sizes": [*map(len, texts)], "bytes": total, "texts": packed, "carried": carried}
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         for batch in batches:
-            for key, text in zip(batch.column(0), batch.column(1)):
+            for key, text, other in zip(*batch.columns):
                 data = (text.as_py() or "").encode()
                 if texts and total + len(data) > CHUNK_BYTES:
                     yield chunk()
-                    number, ids, texts, total = number + 1, [], [], 0
+                    number, ids, texts, carried, total = number + 1, [], [], [], 0
                 ids.append(key.as_py())
                 texts.append(data)
+                carried.append(other.as_py())
                 total += len(data)
         if texts:
             yield chunk()
 
     kinds = {"chunk": pa.int64(), "ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int64()), "bytes": pa.int64(), "texts": pa.binary()}
+    kinds["carried"] = pa.list_(pa.string())
     schema = pa.schema(kinds)
-    own = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return own.mapInArrow(gather, "chunk long, ids array<long>, sizes array<long>, bytes long, texts binary")
+    carried = F.col(carry_col) if carry_col else F.lit(None).cast("string")
+    own = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), carried.alias("carried"))
+    return own.mapInArrow(gather, "chunk long, ids array<long>, sizes array<long>, bytes long, texts binary, carried array<string>")
 
 
 class SuffixLevels:
@@ -190,6 +193,7 @@ def remove_repeated_strings(
     text_col: str = "text",
     length: int = 50,
     whole_characters: bool = False,
+    carry_col: str | None = None,
 ) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts in a document with a smaller id.
 
@@ -198,9 +202,10 @@ def remove_repeated_strings(
     removed runs) and kept (binary, the remaining bytes). With
     ``whole_characters`` the rest of a character that lost a byte goes too, so
     that kept is valid text. Ids are whole numbers; a NULL id counts as the
-    largest, and rows with the same id do not shorten each other.
+    largest, and rows with the same id do not shorten each other. ``carry_col`` names a
+    string column that is returned unchanged, for what else is known of a document.
     """
-    chunks = stored(chunked(docs, id_col, text_col), "chunks")
+    chunks = stored(chunked(docs, id_col, text_col, carry_col), "chunks")
     total = chunks.agg(F.sum("bytes")).first()[0] or 0
     buckets = 1 + total // BUCKET_BYTES
 
@@ -281,17 +286,18 @@ def remove_repeated_strings(
                             edges[hit + length] -= 1
             gone = np.cumsum(edges[:-1]) > 0
             data, out, start = np.frombuffer(raw, np.uint8), [], 0
-            for key, size in zip(row["ids"], sizes):
+            for key, size, other in zip(row["ids"], sizes, row["carried"]):
                 lost = gone[start : start + size]
                 kept = data[start : start + size][~lost].tobytes()
                 if whole_characters:
                     kept = kept.decode(errors="ignore").encode()
-                out.append((key, size, int(np.count_nonzero(lost[1:] > lost[:-1]) + lost[:1].sum()), kept))
+                out.append((key, size, int(np.count_nonzero(lost[1:] > lost[:-1]) + lost[:1].sum()), kept, other))
                 start += size
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                ["id", "n_bytes", "n_spans", "kept"],
+                [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string()))],
+                ["id", "n_bytes", "n_spans", "kept", "carried"],
             )
 
-    result = marked.join(answers, "chunk", "left").mapInArrow(cut, "id long, n_bytes long, n_spans long, kept binary")
+    result = marked.join(answers, "chunk", "left").mapInArrow(cut, "id long, n_bytes long, n_spans long, kept binary, carried string")
+    result = result.withColumnRenamed("carried", carry_col) if carry_col else result.drop("carried")
     return result.withColumnRenamed("id", id_col)
