@@ -1,24 +1,26 @@
 """Removal of long byte strings that an earlier document already holds.
 
-A string of ``length`` bytes is a window. Every window has an anchor, the
-smallest hash of the short grams in it, so equal windows have equal anchors
-wherever they stand. That splits the work without splitting a match:
+A string of ``length`` bytes is a window. Every window has an anchor, the short gram
+in it with the smallest hash, so equal windows have equal anchors wherever they
+stand. That splits the work without splitting a match:
 
 1. documents are gathered into chunks of a few megabytes;
-2. anchors that occur in one document only are found by counting, and their
+2. a window also holds the bytes on the longer side of its anchor. Anchors whose
+   bytes on that side occur in one document only are found by counting, and their
    windows are done with;
 3. the remaining windows meet in buckets by anchor. A bucket keeps a family of
-   suffix arrays: each chunk's suffixes are sorted, equal-sized arrays merge, and
+   suffix arrays: each chunk's new suffixes are sorted, equal-sized arrays merge, and
    every suffix is looked up in all levels for the first document that has it;
 4. the answers, one bit a window, go back to the chunks, which cut the text.
 
 A chunk sends a repeated string once, so a passage that a third of all documents
-share costs one entry per chunk.
+share costs one entry per chunk, and a bucket sorts it once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,37 +35,47 @@ CHUNK_BYTES = 4 << 20
 BUCKET_BYTES = 8 << 20
 _NONE = np.uint64(2**64 - 1)
 _LAST = np.iinfo(np.int64).max
+_BASE = 0x9E3779B97F4A7C15
+_LOW = np.uint64(2**32 - 1)
+_HALF = np.uint64(32)
 
 
-def gram_hashes(data: np.ndarray, k: int) -> np.ndarray:
-    """Hash of every ``k`` successive bytes, put together from grams of 1, 2, 4, ... bytes."""
-    part, size, base = data.astype(np.uint64) + np.uint64(1), 1, 0x9E3779B97F4A7C15
-    whole, done = None, 0
-    while True:
-        if k & size:
-            if whole is None:
-                whole = part
-            else:
-                whole = whole[: len(part) - done] * np.uint64(pow(base, size, 2**64)) + part[done:]
-            done += size
-        if done == k:
-            break
-        part = part[:-size] * np.uint64(pow(base, size, 2**64)) + part[size:]
-        size *= 2
-    whole ^= whole >> np.uint64(32)
-    whole *= np.uint64(0xD6E8FEB86659FD93)
-    return whole
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges that begin at ``starts``, one range after the other."""
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
+
+
+class Hashes:
+    """Hashes of any stretch of some bytes, from running sums."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        falling = np.cumprod(np.full(len(data), pow(_BASE, -1, 2**64), np.uint64))
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data + np.uint64(1)) * falling, out=self.sums[1:])
+        self.powers = np.cumprod(np.full(len(data) + 1, _BASE, np.uint64))
+
+    def _mixed(self, found: np.ndarray) -> np.ndarray:
+        found ^= found >> _HALF
+        found *= np.uint64(0xD6E8FEB86659FD93)
+        return found
+
+    def all(self, size: int) -> np.ndarray:
+        """Of every ``size`` successive bytes."""
+        return self._mixed((self.sums[size:] - self.sums[:-size]) * self.powers[: len(self.sums) - size])
 
+    def at(self, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        """Of the stretches that begin at ``starts``."""
+        return self._mixed((self.sums[starts + sizes] - self.sums[starts]) * self.powers[starts])
 
-def anchors(data: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
-    """Anchor of each window of ``length`` bytes in texts laid end to end; windows across two texts have none."""
-    spread = 1 << (length * 2 // 3).bit_length() - 1
-    if len(data) < length:
-        return np.empty(0, np.uint64)
-    least, size = gram_hashes(data, length - spread + 1), 1
+
+def anchors(hashes: np.ndarray, sizes: np.ndarray, length: int, spread: int) -> np.ndarray:
+    """Place of each window's anchor in texts laid end to end, the first of equals; windows across two texts have _NONE."""
+    least, size = hashes >> _HALF << _HALF | np.arange(len(hashes), dtype=np.uint64), 1
     while size < spread:
         least = np.minimum(least[:-size], least[size:])
         size *= 2
+    least &= _LOW
     ends = np.cumsum(sizes)[:-1]
     for back in range(1, length):
         at = ends - back
@@ -72,49 +84,63 @@ def anchors(data: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
 
 
 class Chunk:
-    """Some whole documents, their text laid end to end."""
-
-    def __init__(self, row: dict, length: int) -> None:
-        self.ids = np.array([_LAST if i is None else i for i in row["ids"]], np.int64)
-        self.sizes = np.array(row["sizes"], np.int64)
-        self.raw = zstandard.decompress(row["texts"], max_output_size=int(self.sizes.sum()) or 1)
-        self.length = length
-        self.anchors = anchors(np.frombuffer(self.raw, np.uint8), self.sizes, length)
-        steps = np.flatnonzero(self.anchors[1:] != self.anchors[:-1]) + 1
-        self.starts = np.concatenate([[0], steps])[: len(self.anchors)]
-        self.ends = np.append(steps, len(self.anchors))[: len(self.anchors)]
-        self.run_anchors = self.anchors[self.starts]
-        self.run_docs = np.searchsorted(np.cumsum(self.sizes), self.starts, side="right")
+    """Some whole documents, their text laid end to end, and its runs of windows with one anchor and longer side."""
+
+    def __init__(self, row: dict, length: int, buckets: int) -> None:
+        ids = np.array([_LAST if i is None else i for i in row["ids"]], np.int64)
+        self.sizes, self.length = np.array(row["sizes"], np.int64), length
+        self.raw = zstandard.decompress(row["texts"], max_output_size=row["bytes"] or 1)
+        self.data = np.frombuffer(self.raw, np.uint8)
+        self.windows = max(0, len(self.data) - length + 1)
+        if not self.windows:
+            self.starts = self.ends = self.places = self.docs = np.empty(0, np.int64)
+            self.buckets = self.keys = np.empty(0, np.uint64)
+            return
+        spread = 1 << (length * 2 // 3).bit_length() - 1
+        gram, half = length - spread + 1, spread // 2
+        self.hashes = Hashes(self.data)
+        grams = self.hashes.all(gram)
+        places = anchors(grams, self.sizes, length, spread)
+        left = places >= np.arange(half, half + len(places), dtype=np.uint64)
+        steps = np.flatnonzero((places[1:] != places[:-1]) | (left[1:] != left[:-1])) + 1
+        starts, ends = np.append(0, steps), np.append(steps, len(places))
+        real = places[starts] != _NONE
+        self.starts, self.ends = starts[real], ends[real]
+        self.places = places[self.starts].astype(np.int64)
+        self.docs = ids[np.searchsorted(np.cumsum(self.sizes), self.starts, side="right")]
+        sides = self.hashes.at(self.places - np.where(left[self.starts], half, 0), gram + half)
+        self.buckets = (grams[self.places] >> _HALF) % np.uint64(buckets)
+        self.keys = self.buckets << _HALF | sides >> _HALF
 
     def counted(self) -> np.ndarray:
-        """Distinct anchors; the lowest bit tells whether two documents of this chunk have it."""
-        real = self.run_anchors != _NONE
-        values, ids = self.run_anchors[real] & ~np.uint64(1), self.ids[self.run_docs[real]]
-        order = np.argsort(values)
-        values, ids = values[order], ids[order]
-        cuts = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.empty(0, np.int64)
-        if not len(cuts):
-            return values
-        several = np.minimum.reduceat(ids, cuts) != np.maximum.reduceat(ids, cuts)
-        return values[cuts] | several.astype(np.uint64)
-
-    def fragments(self, shared: np.ndarray, buckets: int) -> dict[int, tuple[dict[bytes, int], list, list]]:
-        """Runs of windows with a shared anchor, by bucket: distinct strings, first document of each, and occurrences."""
-        out: dict[int, tuple[dict[bytes, int], list, list]] = {}
-        values = self.run_anchors & ~np.uint64(1)
-        at = np.flatnonzero(np.isin(values, shared) & (self.run_anchors != _NONE))
-        where = (values[at] >> np.uint64(1)) % np.uint64(buckets)
-        for bucket, start, end, key in zip(
-            where.tolist(), self.starts[at].tolist(), self.ends[at].tolist(), self.ids[self.run_docs[at]].tolist()
-        ):
-            known, first, found = out.setdefault(bucket, ({}, [], []))
-            n = known.setdefault(self.raw[start : end + self.length - 1], len(known))
-            if n == len(first):
-                first.append(key)
-            elif key < first[n]:
-                first[n] = key
-            found.append((n, start, end, key))
-        return out
+        """Distinct keys in order: bucket and 32 bits of the hash of the anchor with its side. Those of several documents come twice."""
+        order = np.argsort(self.keys)
+        keys, docs = self.keys[order], self.docs[order]
+        if not len(keys):
+            return keys
+        cuts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        several = np.minimum.reduceat(docs, cuts) != np.maximum.reduceat(docs, cuts)
+        return np.repeat(keys[cuts], 1 + several)
+
+    def fragments(self, shared: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Runs of windows with a shared key, ordered by bucket and string.
+
+        Returns first window, end, document and string number of each run; then
+        bucket, first window, end and first document of each distinct string.
+        """
+        at = np.flatnonzero(np.isin(self.keys, shared))
+        first = np.append(True, self.places[at][1:] != self.places[at][:-1])[: len(at)]
+        starts, docs, buckets = self.starts[at[first]], self.docs[at[first]], self.buckets[at[first]]
+        ends = self.ends[at[np.roll(first, -1)]]
+        if not len(at):
+            return starts, ends, docs, starts, buckets, starts, ends, docs
+        sizes = ends - starts + self.length - 1
+        texts = self.hashes.at(starts, sizes) + sizes.astype(np.uint64)
+        order = np.lexsort((texts, buckets))
+        starts, ends, docs, buckets, texts = (x[order] for x in (starts, ends, docs, buckets, texts))
+        new = np.append(True, (texts[1:] != texts[:-1]) | (buckets[1:] != buckets[:-1]))
+        cuts = np.flatnonzero(new)
+        return starts, ends, docs, np.cumsum(new) - 1, buckets[cuts], starts[cuts], ends[cuts], np.minimum.reduceat(docs, cuts)
 
 
 def chunked(docs: DataFrame, id_col: str, text_col: str, carry_col: str | None) -> DataFrame:
@@ -124,7 +150,7 @@ def chunked(docs: DataFrame, id_col: str, text_col: str, carry_col: str | None)
         task, number, ids, texts, carried, total = TaskContext.get().partitionId(), 0, [], [], [], 0
 
         def chunk() -> pa.RecordBatch:
-            packed = zstandard.ZstdCompressor(level=1).compress(b"".join(texts))
+            packed = zstandard.ZstdCompressor(level=3).compress(b"".join(texts))
             row = {"chunk": (task << 32) + number, "ids": ids, "sizes": [*map(len, texts)], "bytes": total, "texts": packed, "carried": carried}
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
@@ -177,14 +203,31 @@ class SuffixLevels:
         return back
 
 
-def _suffixes(row: dict, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows of a chunk's strings in one bucket, and the document of each."""
-    sizes, docs = np.frombuffer(row["sizes"], np.int64), np.frombuffer(row["docs"], np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(row["strings"], np.uint8), length)
-    inside = np.ones(len(windows), bool)
-    ends = np.cumsum(sizes)[:-1]
-    inside[(ends[:, None] - np.arange(1, length)).ravel()] = False
-    return np.ascontiguousarray(windows[inside]).view(f"S{length}").ravel(), np.repeat(docs, sizes - length + 1)
+def first_documents(batches: list[tuple[bytes, np.ndarray, np.ndarray]], length: int) -> list[np.ndarray]:
+    """For each batch of strings (laid end to end, sizes, documents): per window the first document of all batches that has it."""
+    number: dict[bytes, int] = {}
+    known, docs, new = [], [], [0]
+    for text, sizes, owners in batches:
+        ends = np.cumsum(sizes).tolist()
+        known.append(np.array([number.setdefault(text[a:b], len(number)) for a, b in zip([0, *ends], ends)], np.int64))
+        docs.append(owners)
+        new.append(len(number))
+    strings = [*number]
+    least = np.full(len(strings), _LAST)
+    np.minimum.at(least, np.concatenate(known), np.concatenate(docs))
+    family, parts = SuffixLevels(), []
+    for a, b in pairwise(new):
+        if a < b:
+            sizes = np.fromiter(map(len, strings[a:b]), np.int64, b - a) - length + 1
+            data = np.frombuffer(b"".join(strings[a:b]), np.uint8)
+            starts = spans(np.cumsum(sizes + length - 1) - sizes - length + 1, sizes)
+            suffixes = np.lib.stride_tricks.sliding_window_view(data, length)[starts].view(f"S{length}").ravel()
+            parts.append(suffixes)
+            family.add(suffixes, np.repeat(least[a:b], sizes))
+    found = np.concatenate([family.first(p) for p in parts])
+    sizes = np.fromiter(map(len, strings), np.int64, len(strings)) - length + 1
+    begins = np.cumsum(sizes) - sizes
+    return [found[spans(begins[k], sizes[k])] for k in known]
 
 
 def remove_repeated_strings(
@@ -216,77 +259,77 @@ def remove_repeated_strings(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows(batches):
-            values = Chunk(row, length).counted()
-            where = (values >> np.uint64(1)) % np.uint64(buckets)
-            order = np.argsort(where, kind="stable")
-            names, cuts = np.unique(where[order], return_index=True)
-            parts = np.split(values[order], cuts[1:]) if len(names) else []
+            keys = Chunk(row, length, buckets).counted()
+            names, cuts = np.unique(keys >> _HALF, return_index=True)
+            parts = np.split(keys.astype(np.uint32), cuts[1:]) if len(names) else []
             yield pa.RecordBatch.from_pydict(
                 {"bucket": names.astype(np.int64), "chunk": np.full(len(names), row["chunk"]), "found": [p.tobytes() for p in parts]},
                 schema=pa.schema({"bucket": pa.int64(), "chunk": pa.int64(), "found": pa.binary()}),
             )
 
     def share(group: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x.as_py(), np.uint64) for x in group["found"]]
-        values = np.sort(np.concatenate(parts))
-        bare = values & ~np.uint64(1)
-        again = bare[1:] == bare[:-1]
-        shared = np.unique(np.concatenate([bare[1:][again], bare[(values & np.uint64(1)) == 1]]))
-        own = [p[np.isin(p & ~np.uint64(1), shared)] & ~np.uint64(1) for p in parts]
-        table = pa.table({"chunk": group["chunk"], "shared": pa.array([p.tobytes() for p in own], pa.binary())})
+        parts = [np.frombuffer(x.as_py(), np.uint32) for x in group["found"]]
+        values = np.concatenate(parts)
+        order = np.argsort(values)
+        again = values[order][1:] == values[order][:-1]
+        shared = np.empty(len(values), bool)
+        shared[order] = np.append(again, False) | np.append(False, again)
+        own = [np.unique(p[m]) for p, m in zip(parts, np.split(shared, np.cumsum([len(p) for p in parts])[:-1]))]
+        table = pa.table({"bucket": group["bucket"], "chunk": group["chunk"], "shared": pa.array([p.tobytes() for p in own], pa.binary())})
         return table.filter(pa.array([len(p) > 0 for p in own]))
 
     found = chunks.mapInArrow(count, "bucket long, chunk long, found binary")
-    shared = found.groupBy("bucket").applyInArrow(share, "chunk long, shared binary")
-    shared = shared.groupBy("chunk").agg(F.collect_list("shared").alias("shared"))
+    shared = found.groupBy("bucket").applyInArrow(share, "bucket long, chunk long, shared binary")
+    shared = shared.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "shared")).alias("shared"))
     marked = stored(chunks.join(shared, "chunk", "left"), "chunks")
 
-    def known(row: dict) -> np.ndarray:
-        return np.frombuffer(b"".join(row["shared"] or []), np.uint64)
+    def fragments(row: dict) -> tuple[Chunk, tuple[np.ndarray, ...]]:
+        known = [np.frombuffer(x["shared"], np.uint32) | np.uint64(x["bucket"] << 32) for x in row["shared"]]
+        chunk = Chunk(row, length, buckets)
+        return chunk, chunk.fragments(np.concatenate(known))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows(batches):
-            if not row["shared"]:
-                continue
-            for bucket, (strings, first, _) in Chunk(row, length).fragments(known(row), buckets).items():
-                out = {"bucket": bucket, "chunk": row["chunk"], "docs": np.array(first, np.int64).tobytes()}
-                out |= {"sizes": np.fromiter(map(len, strings), np.int64).tobytes(), "strings": b"".join(strings)}
+            chunk, (*_, where, starts, ends, docs) = fragments(row)
+            sizes = ends - starts + length - 1
+            names, cuts = np.unique(where, return_index=True)
+            for bucket, a, b in zip(names.tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(where)]):
+                out = {"bucket": bucket, "chunk": row["chunk"], "docs": docs[a:b].tobytes(), "sizes": sizes[a:b].astype(np.int32).tobytes()}
+                out["strings"] = zstandard.compress(chunk.data[spans(starts[a:b], sizes[a:b])].tobytes(), 1)
                 yield pa.RecordBatch.from_pylist([out])
 
     def search(group: pa.Table) -> pa.Table:
-        family, batches = SuffixLevels(), group.to_pylist()
-        for row in batches:
-            family.add(*_suffixes(row, length))
-        earlier = []
-        for row in batches:
-            suffixes, docs = _suffixes(row, length)
-            earlier.append(np.packbits(family.first(suffixes) < docs).tobytes())
+        batches = []
+        for row in group.to_pylist():
+            sizes = np.frombuffer(row["sizes"], np.int32).astype(np.int64)
+            batches.append((zstandard.decompress(row["strings"]), sizes, np.frombuffer(row["docs"], np.int64)))
+        first = first_documents(batches, length)
+        earlier = [np.packbits(f < np.repeat(docs, sizes - length + 1)).tobytes() for f, (_, sizes, docs) in zip(first, batches)]
         return pa.table({"bucket": group["bucket"], "chunk": group["chunk"], "earlier": pa.array(earlier, pa.binary())})
 
     strings = marked.where("shared is not null").mapInArrow(send, "bucket long, chunk long, docs binary, sizes binary, strings binary")
     answers = strings.groupBy("bucket").applyInArrow(search, "bucket long, chunk long, earlier binary")
     answers = answers.groupBy("chunk").agg(F.map_from_entries(F.collect_list(F.struct("bucket", "earlier"))).alias("earlier"))
 
+    def removed(row: dict) -> np.ndarray:
+        """Which bytes of a chunk go."""
+        chunk, (starts, ends, docs, number, where, first, last, least) = fragments(row)
+        answer, sizes = dict(row["earlier"]), last - first
+        names, cuts = np.unique(where, return_index=True)
+        windows = np.add.reduceat(sizes, cuts).tolist()
+        bits = [np.unpackbits(np.frombuffer(answer[k], np.uint8), count=n) for k, n in zip(names.tolist(), windows)]
+        at = spans((np.cumsum(sizes) - sizes)[number], ends - starts)
+        hit = np.zeros(chunk.windows + 2 * length - 1, np.int32)  # window w is at w + length
+        hit[spans(starts, ends - starts) + length] = np.concatenate(bits)[at] | np.repeat(docs > least[number], ends - starts)
+        hit = np.cumsum(hit)
+        return hit[length:] > hit[:-length]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows(batches):
-            sizes, raw = row["sizes"], zstandard.decompress(row["texts"], max_output_size=row["bytes"] or 1)
-            edges = np.zeros(len(raw) + 1, np.int64)
-            if row["earlier"]:
-                answer = dict(row["earlier"])
-                for bucket, (texts, first, seen) in Chunk(row, length).fragments(known(row), buckets).items():
-                    bits = np.unpackbits(np.frombuffer(answer[bucket], np.uint8)).astype(bool)
-                    begins = np.cumsum([0, *(len(t) - length + 1 for t in texts)]).tolist()
-                    for n, start, end, key in seen:
-                        if key > first[n]:
-                            edges[start] += 1
-                            edges[end + length - 1] -= 1
-                        else:
-                            hit = start + np.flatnonzero(bits[begins[n] : begins[n + 1]])
-                            edges[hit] += 1
-                            edges[hit + length] -= 1
-            gone = np.cumsum(edges[:-1]) > 0
-            data, out, start = np.frombuffer(raw, np.uint8), [], 0
-            for key, size, other in zip(row["ids"], sizes, row["carried"]):
+            data = np.frombuffer(zstandard.decompress(row["texts"], max_output_size=row["bytes"] or 1), np.uint8)
+            gone = removed(row) if row["earlier"] else np.zeros(len(data), bool)
+            out, start = [], 0
+            for key, size, other in zip(row["ids"], row["sizes"], row["carried"]):
                 lost = gone[start : start + size]
                 kept = data[start : start + size][~lost].tobytes()
                 if whole_characters:
