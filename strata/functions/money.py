@@ -16,8 +16,8 @@ MONEY_TYPE = DecimalType(38, 8)
 
 
 def money(c: Column) -> Column:
-    """An amount as an exact decimal (NULL for NULL, NaN or infinity)."""
-    return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c.try_cast(MONEY_TYPE))
+    """An amount as an exact decimal (NULL for NULL, NaN or infinity); amounts of 10^30 or more raise."""
+    return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c.cast(MONEY_TYPE))
 
 
 def money_sum(c: Column) -> Column:

@@ -17,11 +17,10 @@ from strata.functions.missing import null_missing_word
 from strata.functions.parse import (
     DATE_RE,
     PLAIN_INTEGER_RE,
-    TRUNCATING_ID_RE,
-    is_integer_text,
     lenient_amount,
     lenient_id,
     lenient_timestamp,
+    strict_id,
     strict_timestamp_ok,
 )
 from strata.sources.feeds import CLIENT_COLUMNS, PURCHASE_COLUMNS
@@ -43,8 +42,8 @@ def validate_landed_purchases(bronze: DataFrame) -> DataFrame:
     v = {c: null_missing_word(F.col(c)) for c in PURCHASE_COLUMNS}
     reason = (
         F.when(F.col("n_fields") != F.col("n_header"), F.lit("field_count"))
-        .when(v["id_achat"].isNull() | ~is_integer_text(v["id_achat"]), F.lit("id_achat"))
-        .when(v["id_client"].isNull() | ~is_integer_text(v["id_client"]), F.lit("id_client"))
+        .when(lenient_id(v["id_achat"]).isNull(), F.lit("id_achat"))
+        .when(lenient_id(v["id_client"]).isNull(), F.lit("id_client"))
         .when(v["date_achat"].isNull() | ~strict_timestamp_ok(v["date_achat"]), F.lit("date_achat"))
         .when(v["montant"].isNull() | ~_finite_amount(v["montant"]), F.lit("montant"))
         .when(v["produit"].isNull(), F.lit("produit"))
@@ -81,7 +80,7 @@ def _strict_failures(bronze: DataFrame, entity: str, columns, checks: dict) -> D
 
 
 def _strict_id_ok(c: Column) -> Column:
-    return c.rlike(TRUNCATING_ID_RE)
+    return strict_id(c).isNotNull()
 
 
 def strict_parse_failures(bronze_clients: DataFrame, bronze_purchases: DataFrame) -> DataFrame:
@@ -117,10 +116,10 @@ def infer_column_types(bronze: DataFrame, kind: str, columns) -> DataFrame:
         x = F.col(c)
         aggs += [
             F.count(x).alias(f"n_{c}"),
-            F.count_if(~(x.rlike(PLAIN_INTEGER_RE) & x.try_cast("bigint").isNotNull())).alias(f"nb_{c}"),
-            F.count_if(~x.rlike(_BARE_DECIMAL_RE)).alias(f"nd_{c}"),
-            F.count_if(~(x.rlike(DATE_RE) & F.try_to_date(x, "yyyy-MM-dd").isNotNull())).alias(f"nda_{c}"),
-            F.count_if(~strict_timestamp_ok(x)).alias(f"nts_{c}"),
+            F.count_if(x.isNotNull() & ~(x.rlike(PLAIN_INTEGER_RE) & x.try_cast("bigint").isNotNull())).alias(f"nb_{c}"),
+            F.count_if(x.isNotNull() & ~x.rlike(_BARE_DECIMAL_RE)).alias(f"nd_{c}"),
+            F.count_if(x.isNotNull() & ~(x.rlike(DATE_RE) & F.try_to_date(x, "yyyy-MM-dd").isNotNull())).alias(f"nda_{c}"),
+            F.count_if(x.isNotNull() & ~strict_timestamp_ok(x)).alias(f"nts_{c}"),
         ]
     wide = bronze.agg(*aggs)
 

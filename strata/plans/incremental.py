@@ -1,22 +1,19 @@
 """Incremental loads that survive a stop at any point.
 
-Files are grouped into batches (one delivery day or month). A run takes the
-batches the commit ledger does not hold yet, processes them together in one
-Spark job, writes the result to a chunk folder numbered after the last
-committed chunk (replacing anything a stopped attempt left there), and only
-then records those batches, all in one ledger append. A restart finds the same
-uncommitted batches and the same chunk number, so no file is lost or applied
-twice, and a run costs work in proportion to the newly delivered rows.
-
-The only values that reach the driver are the batch schedule (the delivered
-file names, grouped by delivery day or month) and the committed batch labels.
+A commit ledger names every source file that is done. A run takes the files the
+ledger does not hold yet, however old their delivery date, processes them together
+in one Spark job, writes the result to a chunk folder numbered after the last
+committed chunk (replacing anything a stopped attempt left there), and only then
+records those files, all in one ledger append. A restart finds the same new files
+and the same chunk number, so no file is lost or applied twice. New files are
+found with an anti-join; file names never reach the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -34,23 +31,6 @@ def batch_label(source_file: F.Column, granularity: str = "day") -> F.Column:
     return F.coalesce(F.date_format(d, fmt), F.lit("undated"))
 
 
-def batch_files(df: DataFrame, granularity: str = "day") -> dict[str, list[str]]:
-    """The source files of each batch, batches in delivery order.
-
-    One entry per delivered file, the same listing a file scan keeps on the
-    driver, so it grows with the number of files, not rows. Selecting a batch
-    by ``source_file IN (...)`` lets the Parquet scan skip row groups, where a
-    label computed from the path would read the whole feed for every batch.
-    """
-    files = df.select("source_file").distinct()
-    labelled = files.select("source_file", batch_label(F.col("source_file"), granularity).alias("b"))
-    rows = labelled.orderBy("b", "source_file").collect()
-    out: dict[str, list[str]] = {}
-    for r in rows:
-        out.setdefault(r.b, []).append(r.source_file)
-    return out
-
-
 class Ledger:
     """Append-only record of committed batches of one table."""
 
@@ -60,12 +40,11 @@ class Ledger:
     def read(self) -> DataFrame:
         try:
             return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as problem:
+            if problem.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
-    def committed(self) -> set[str]:
-        return {r.batch for r in self.read().select("batch").distinct().collect()}
-
     def last_version(self) -> int:
         v = self.read().agg(F.max("version").alias("v")).first().v
         return -1 if v is None else int(v)
@@ -74,19 +53,30 @@ class Ledger:
         """Committed chunk numbers, ascending."""
         return [r.version for r in self.read().select("version").distinct().orderBy("version").collect()]
 
-    def commit(self, batches: str | Sequence[str], version: int) -> None:
-        """Record batches as done in one append, so they commit together or not at all."""
-        labels = [batches] if isinstance(batches, str) else list(batches)
-        rows = [(b, version) for b in labels]
-        self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+    def commit(self, batches: str | DataFrame, version: int) -> None:
+        """Record a batch, or all in column ``batch``, as done in one append, so they commit together or not at all."""
+        if isinstance(batches, str):
+            batches = self.spark.createDataFrame([(batches,)], "batch string")
+        rows = batches.select("batch", F.lit(version).cast("bigint").alias("version"))
+        rows.coalesce(1).write.mode("append").parquet(self.path)
 
 
-def pending_batches(
-    rows: DataFrame, done: set[str], granularity: str, stop_after: int | None
-) -> list[tuple[str, list[str]]]:
-    """Uncommitted batches in delivery order, the first ``stop_after`` of them if given."""
-    pending = [(b, files) for b, files in batch_files(rows, granularity).items() if b not in done]
-    return pending if stop_after is None else pending[:stop_after]
+def new_files(rows: DataFrame, ledger: Ledger, label: Callable[[Column], Column], stop_after: int | None, file_col: str = "source_file") -> DataFrame:
+    """Source files (column ``batch``) of ``rows`` that the ledger lacks, written down beside it.
+
+    ``stop_after`` takes the files of that many labels only, in the order of the labels.
+    """
+    files = rows.select(F.col(file_col).alias("batch")).distinct().join(ledger.read(), "batch", "left_anti")
+    if stop_after is not None:
+        files = files.withColumn("label", label(F.col("batch")))
+        files = files.join(files.select("label").distinct().orderBy("label").limit(stop_after), "label", "left_semi")
+    files.select("batch").write.mode("overwrite").parquet(f"{ledger.path}_new")
+    return ledger.spark.read.schema("batch string").parquet(f"{ledger.path}_new")
+
+
+def rows_of(rows: DataFrame, files: DataFrame, file_col: str = "source_file") -> DataFrame:
+    """The rows that came from ``files``."""
+    return rows.join(files.withColumnRenamed("batch", file_col), file_col, "left_semi").select(rows.columns)
 
 
 def merge_latest(
@@ -100,7 +90,7 @@ def merge_latest(
 ) -> DataFrame:
     """Upsert ``rows`` into a keyed table; the last row in file order wins.
 
-    The run's new batches are prepared, reduced to the last row per key and
+    The run's new files are prepared, reduced to the last row per key and
     written as one chunk; the current table is keep-last over all committed
     chunks, written once to ``current``. Because file order is global, that
     equals merging the batches one after another. ``prepare`` must act row by
@@ -110,15 +100,14 @@ def merge_latest(
     when no batch is committed.
     """
     ledger = Ledger(spark, f"{table_dir}/_ledger")
-    done = ledger.committed()
-    pending = pending_batches(rows, done, granularity, stop_after)
-    if pending:
-        batch = rows.where(F.col("source_file").isin([f for _, files in pending for f in files]))
+    pending = new_files(rows, ledger, lambda f: batch_label(f, granularity), stop_after)
+    if not pending.isEmpty():
+        batch = rows_of(rows, pending)
         if prepare is not None:
             batch = prepare(batch)
         chunk = ledger.last_version() + 1
         keep_first(batch, key, order=ORDER, last=True).write.mode("overwrite").parquet(_chunk_dir(table_dir, chunk))
-        ledger.commit([b for b, _ in pending], chunk)
+        ledger.commit(pending, chunk)
     chunks = ledger.chunks()
     if not chunks:
         return None
@@ -136,23 +125,22 @@ def append_first_seen(
     granularity: str = "day",
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Append the cleaned rows of the run's new batches whose key no committed chunk holds.
+    """Append the cleaned rows of the run's new files whose key no committed chunk holds.
 
     ``clean`` keeps the first row per key in file order within the new
-    batches; the anti-join drops keys that earlier chunks already hold.
+    files; the anti-join drops keys that earlier chunks already hold.
     Returns the rows of all committed chunks.
     """
     ledger = Ledger(spark, f"{table_dir}/_ledger")
-    done = ledger.committed()
-    pending = pending_batches(rows, done, granularity, stop_after)
-    if pending:
-        cleaned = clean(rows.where(F.col("source_file").isin([f for _, files in pending for f in files])))
+    pending = new_files(rows, ledger, lambda f: batch_label(f, granularity), stop_after)
+    if not pending.isEmpty():
+        cleaned = clean(rows_of(rows, pending))
         earlier = ledger.chunks()
         if earlier:
             cleaned = cleaned.join(_read_chunks(spark, table_dir, earlier).select(*key), list(key), "left_anti")
         chunk = ledger.last_version() + 1
         cleaned.write.mode("overwrite").parquet(_chunk_dir(table_dir, chunk))
-        ledger.commit([b for b, _ in pending], chunk)
+        ledger.commit(pending, chunk)
     chunks = ledger.chunks()
     if not chunks:
         return None
@@ -182,8 +170,8 @@ def layered_refresh(
 ) -> DataFrame | None:
     """Land new files in bronze, then rebuild lenient silver and the country-month KPI.
 
-    Bronze is the feeds (loaded once, as text) plus each landed file, kept in a
-    folder per landing day that a rerun replaces. Silver and gold are rewritten
+    Bronze is the feeds (loaded once, as text) plus each landed file. All new files
+    are landed in one pass. Silver and gold are rewritten
     from all of bronze. ``stop_after`` stops after that many landing days, as
     an interrupted run would; running again finishes the work. Returns the
     stored gold table, or None when stopped.
@@ -194,35 +182,23 @@ def layered_refresh(
 
     wh = Warehouse(root)
     ledger = Ledger(spark, wh.path("bronze", "_ledger"))
-    done = ledger.committed()
     bronze = {k: wh.path("bronze", k) for k in ("clients", "purchases")}
-    if "feeds" not in done:
-        _text_ids(client_feed, ["id_client"]).write.mode("overwrite").parquet(f"{bronze['clients']}/batch=feeds")
-        _text_ids(purchase_feed, ["id_achat", "id_client"]).write.mode("overwrite").parquet(
-            f"{bronze['purchases']}/batch=feeds"
-        )
+    if ledger.last_version() < 0:
+        _text_ids(client_feed, ["id_client"]).write.mode("overwrite").parquet(_chunk_dir(bronze["clients"], 0))
+        _text_ids(purchase_feed, ["id_achat", "id_client"]).write.mode("overwrite").parquet(_chunk_dir(bronze["purchases"], 0))
         ledger.commit("feeds", 0)
-        done.add("feeds")
-    day = F.regexp_extract(F.col("file_path"), r"^landing/[^/]+/([^/]+)/", 1)
-    days = [r.d for r in lines.select(day.alias("d")).distinct().orderBy("d").collect()]
-    processed = 0
-    for d in days:
-        if d in done:
-            continue
-        if stop_after is not None and processed >= stop_after:
-            return None
-        todays = lines.where(day == d)
+    day = lambda path: F.regexp_extract(path, r"^landing/[^/]+/([^/]+)/", 1)
+    pending = new_files(lines, ledger, day, stop_after, "file_path")
+    if not pending.isEmpty():
+        chunk = ledger.last_version() + 1
+        landed = rows_of(lines, pending, "file_path")
         for kind, cols in (("clients", cleaning.CLIENT_SILVER_COLUMNS), ("purchases", cleaning.PURCHASE_SILVER_COLUMNS)):
-            rows = landing.bronze_table(todays, kind).select(
-                *cols, F.col("file_path").alias("source_file"), "line_no"
-            )
-            rows.write.mode("overwrite").parquet(f"{bronze[kind]}/batch={d}")
-        ledger.commit(d, 0)
-        done.add(d)
-        processed += 1
-    batches = sorted(done)
-    b_clients = spark.read.parquet(*[f"{bronze['clients']}/batch={b}" for b in batches])
-    b_purchases = spark.read.parquet(*[f"{bronze['purchases']}/batch={b}" for b in batches])
+            rows = landing.bronze_table(landed, kind).select(*cols, F.col("file_path").alias("source_file"), "line_no")
+            rows.write.mode("overwrite").parquet(_chunk_dir(bronze[kind], chunk))
+        ledger.commit(pending, chunk)
+    if stop_after is not None and not new_files(lines, ledger, day, None, "file_path").isEmpty():
+        return None
+    b_clients, b_purchases = (_read_chunks(spark, bronze[k], ledger.chunks()) for k in ("clients", "purchases"))
     wh.write_parquet(cleaning.clean_clients_lenient(b_clients), "silver", "clients_clean")
     wh.write_parquet(cleaning.clean_purchases_lenient(b_purchases), "silver", "purchases_clean")
     kpi = kpis.country_month_kpi(

@@ -24,6 +24,13 @@ def _fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
     return Warehouse(new_run_dir(spark, label))
 
 
+def _stored_in_gold(df: DataFrame, table: str) -> DataFrame:
+    """``df`` written to a fresh gold layer and read back."""
+    wh = _fresh_warehouse(df.sparkSession, table.replace("_", "-"))
+    wh.write_parquet(df, GOLD, table)
+    return wh.read_parquet(df.sparkSession, GOLD, table)
+
+
 # -- silver ------------------------------------------------------------------
 
 def clean_clients_strict(spark: SparkSession, base: str) -> DataFrame:
@@ -71,11 +78,11 @@ def dim_client(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fact_purchases(spark: SparkSession, base: str) -> DataFrame:
-    return strict_fact(spark, base).select(*modeling.FACT_COLUMNS)
+    return _stored_in_gold(strict_fact(spark, base).select(*modeling.FACT_COLUMNS), "fact_purchases")
 
 
 def daily_volume_revenue(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.daily_volume_revenue(strict_fact(spark, base))
+    return _stored_in_gold(kpis.daily_volume_revenue(strict_fact(spark, base)), "daily_volume_revenue")
 
 
 def weekly_revenue(spark: SparkSession, base: str) -> DataFrame:
@@ -83,7 +90,7 @@ def weekly_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_revenue_growth(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.monthly_revenue_growth(strict_fact(spark, base))
+    return _stored_in_gold(kpis.monthly_revenue_growth(strict_fact(spark, base)), "monthly_revenue_growth")
 
 
 def monthly_volume(spark: SparkSession, base: str) -> DataFrame:
@@ -91,7 +98,7 @@ def monthly_volume(spark: SparkSession, base: str) -> DataFrame:
 
 
 def revenue_by_country(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.revenue_by_country(strict_fact(spark, base), strict_dim(spark, base))
+    return _stored_in_gold(kpis.revenue_by_country(strict_fact(spark, base), strict_dim(spark, base)), "revenue_by_country")
 
 
 def country_revenue_share(spark: SparkSession, base: str) -> DataFrame:
@@ -142,11 +149,12 @@ def refund_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def amount_histogram(spark: SparkSession, base: str) -> DataFrame:
-    return stats.amount_histogram(stored_strict_fact(spark, base, "histogram"))
+    return stats.amount_histogram(_stored_in_gold(strict_fact(spark, base).select("montant"), "purchase_amounts"))
 
 
 def amount_summary_stats(spark: SparkSession, base: str) -> DataFrame:
-    return stats.amount_summary_stats(stored_strict_fact(spark, base, "stats"))
+    amounts = _stored_in_gold(strict_fact(spark, base).select("montant"), "purchase_amounts")
+    return _stored_in_gold(stats.amount_summary_stats(amounts), "amount_summary_stats")
 
 
 def approx_amount_median(spark: SparkSession, base: str) -> DataFrame:

@@ -5,10 +5,10 @@ Sources are folders where delivery files land (Parquet files holding feed
 rows with their ``source_file`` and ``line_no``). Each job keeps its progress
 in a checkpoint folder, so a restarted job resumes where it stopped.
 
-* Ingest deduplicates copies of a line within a one-day watermark on the
-  delivery date (copies of a line always share it, so the dedup state stays
-  bounded), applies the lenient cleaning and appends to a Parquet file sink,
-  whose commit log makes the output exactly-once.
+* Ingest drops copies of a line whenever they arrive, applies the lenient cleaning
+  and appends to a Parquet file sink, whose commit log makes the output
+  exactly-once. Files may come in any order, so there is no watermark; the state
+  keeps the file and number of every line, spread over the shuffle partitions.
 * Daily revenue reads that sink as a stream and keeps a complete-mode
   aggregate, one row per day.
 * The other jobs merge each micro-batch into a ``VersionedTable``.
@@ -53,9 +53,7 @@ def _run(writer, checkpoint: str) -> None:
 def ingest_purchases(spark: SparkSession, source_dir: str, silver_dir: str, checkpoint: str) -> DataFrame:
     """Stream purchase files through the lenient cleaning into silver, once per line."""
     s = file_stream(spark, source_dir, PURCHASE_FEED_SCHEMA)
-    s = s.withColumn("_delivered", F.coalesce(delivery_date(F.col("source_file")), F.lit("1970-01-01").cast("date")).cast("timestamp"))
-    s = s.withWatermark("_delivered", "1 day").dropDuplicatesWithinWatermark(list(ORDER))
-    cleaned = cleaning.clean_purchases_lenient(s).select(*ORDER, *cleaning.PURCHASE_SILVER_COLUMNS)
+    cleaned = cleaning.clean_purchases_lenient(s.dropDuplicates(list(ORDER))).select(*ORDER, *cleaning.PURCHASE_SILVER_COLUMNS)
     _run(cleaned.writeStream.format("parquet").option("path", silver_dir).outputMode("append"), checkpoint)
     return spark.read.schema(SILVER_STREAM_SCHEMA).parquet(silver_dir)
 

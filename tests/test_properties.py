@@ -118,7 +118,7 @@ def test_approximate_buyers_are_close_to_exact(spark, base):
     approx = {r.month: r.buyers_estimate for r in buyers.approx_monthly_distinct_buyers(fact).collect()}
     assert set(exact) == set(approx)
     for m, n in exact.items():
-        assert abs(approx[m] - n) <= max(2, 0.05 * n)
+        assert abs(approx[m] - n) <= (0.05 * n if n >= 100 else 0)
 
 
 def test_profile_gap_balances_on_lines_both_profiles_keep(spark, base):

@@ -112,6 +112,22 @@ def test_purchase_upsert_rerun_changes_nothing(spark, purchases, tmp_path):
     assert first == again == replayed == expected_purchase_upsert()
 
 
+@pytest.mark.parametrize("late", ["2025-03-01/purchases_001", "2025-01-05/purchases_000"])
+def test_purchase_upsert_takes_a_late_file_of_a_finished_month(spark, purchases, tmp_path, late):
+    path = str(tmp_path / "purchases_current")
+    _upsert_purchases(spark, path, purchases.where(f"source_file NOT LIKE '%{late}%'"), "month")
+    assert _purchase_rows(_upsert_purchases(spark, path, purchases, "month")) == expected_purchase_upsert()
+
+
+def test_layered_refresh_takes_a_second_file_of_a_landed_day(spark, tmp_path, sf0001):
+    client_feed, purchase_feed, lines = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("client_feed", "purchase_feed", "landing_lines"))
+    refresh = lambda some, root: incremental.layered_refresh(spark, client_feed, purchase_feed, some, str(tmp_path / root))
+    some = lines.where("crc32(file_path) % 2 = 0")
+    assert 0 < some.count() < lines.count()
+    refresh(some, "two")
+    assert sorted(refresh(lines, "two").collect(), key=repr) == sorted(refresh(lines, "one").collect(), key=repr)
+
+
 def test_client_upsert_latest_line_wins(spark, clients, tmp_path):
     rows = clients.where("id_client IS NOT NULL")
     path = str(tmp_path / "dim")
@@ -157,6 +173,15 @@ def test_stream_ingest_is_exactly_once_across_restarts(spark, tmp_path):
     assert sorted(got) == sorted(expected)
 
 
+def test_stream_ingest_keeps_files_that_arrive_in_any_order(spark, tmp_path):
+    source, silver, ckpt = (str(tmp_path / p) for p in ("arriving", "silver", "ckpt"))
+    files = sorted({r[5] for r in PURCHASES}, reverse=True)
+    for k, name in enumerate([*files, files[0]]):
+        _deliver(spark, PURCHASES, PURCHASE_FEED_SCHEMA, f"{source}/d={k}", [name])
+        out = streams.ingest_purchases(spark, source, silver, ckpt)
+    assert sorted((r.source_file, r.line_no) for r in out.collect()) == sorted({(r[5], r[6]) for r in PURCHASES if _amount(r[3]) is not None})
+
+
 def test_stream_client_upsert_matches_brute_force(spark, tmp_path):
     source, root, ckpt = (str(tmp_path / p) for p in ("arriving", "gold", "ckpt"))
     files = sorted({r[5] for r in CLIENTS})
