@@ -463,3 +463,49 @@ known AS (
 SELECT id_client, previous_file, previous_pays, source_file AS file, pays
 FROM known WHERE previous_pays IS NOT NULL AND lower(trim(previous_pays)) <> lower(trim(pays))
 """
+
+MONTHLY_REVENUE_PER_BUYER_SQL = _with_fact(
+    f"SELECT month, {_msum('montant')} AS total_revenue, count(DISTINCT id_client) AS buyers, "
+    f"{_msum('montant')} / count(DISTINCT id_client) AS revenue_per_buyer FROM fact GROUP BY month"
+)
+
+CLIENT_RFM_SCORES_SQL = _with_fact(
+    f"""SELECT *, {", ".join(f"CAST(1 + (5 * (rank() OVER (ORDER BY {c}) - 1)) // count(*) OVER () AS INTEGER) AS {s}" for c, s in (("last_purchase", "recency_score"), ("purchases", "frequency_score"), ("revenue", "revenue_score")))}
+        FROM (SELECT id_client, max(day) AS last_purchase, count(*) AS purchases, {_msum('montant')} AS revenue
+              FROM fact GROUP BY id_client)"""
+)
+
+PRODUCT_CROSS_SELL_SQL = _with_fact(
+    """, bought AS (SELECT DISTINCT id_client, produit FROM fact),
+       buyers AS (SELECT produit, count(*) AS n FROM bought GROUP BY produit)
+       SELECT p.*, p.buyers_both::DOUBLE * (SELECT count(DISTINCT id_client) FROM fact) / (p.buyers_a::DOUBLE * p.buyers_b) AS lift
+       FROM (SELECT a.produit AS product_a, b.produit AS product_b, any_value(x.n) AS buyers_a, any_value(y.n) AS buyers_b,
+                    count(*) AS buyers_both
+             FROM bought a JOIN bought b ON a.id_client = b.id_client AND a.produit < b.produit
+             JOIN buyers x ON x.produit = a.produit JOIN buyers y ON y.produit = b.produit
+             GROUP BY a.produit, b.produit) p"""
+)
+
+_VERSIONS = f"""
+daily AS (
+  SELECT id_client, coalesce(nom, 'Inconnu') AS nom, trim(lower(email), ' ') AS email,
+         CASE WHEN regexp_full_match(date_inscription, '{_DATE}') THEN TRY_CAST(date_inscription AS DATE) END AS date_inscription,
+         pays, CAST(regexp_extract(source_file, '/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1) AS DATE) AS valid_from
+  FROM client_feed WHERE id_client IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id_client, valid_from ORDER BY source_file DESC, line_no DESC) = 1),
+versions AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY id_client ORDER BY valid_from) AS valid_to
+  FROM (SELECT * FROM daily QUALIFY row(nom, email, date_inscription, pays) IS DISTINCT FROM
+          lag(row(nom, email, date_inscription, pays)) OVER (PARTITION BY id_client ORDER BY valid_from)))
+"""
+
+CLIENT_HISTORY_SQL = f"WITH {_VERSIONS} SELECT * FROM versions"
+
+COUNTRY_REVENUE_AT_PURCHASE_SQL = _with_fact(
+    f""", {_VERSIONS}
+    SELECT pays, month, count(*) AS purchases, {_msum('montant')} AS revenue FROM (
+      SELECT f.month, f.montant, (SELECT v.pays FROM versions v WHERE v.id_client = f.id_client
+                                  ORDER BY v.valid_from <= f.day DESC, CASE WHEN v.valid_from <= f.day THEN v.valid_to IS NULL OR v.valid_to > f.day END DESC, v.valid_from LIMIT 1) AS pays
+      FROM fact f)
+    WHERE pays IS NOT NULL AND pays NOT IN ({_WORDS}) GROUP BY pays, month"""
+)

@@ -88,14 +88,20 @@ def read_strict_silver(spark: SparkSession, wh: Warehouse) -> tuple[DataFrame, D
 
 
 def silver_lenient_job(spark: SparkSession, clients: DataFrame, purchases: DataFrame, wh: Warehouse) -> DataFrame:
-    """Lenient silver: clean both bronze tables and write them as Parquet tables."""
+    """Lenient silver: clean both bronze tables and write them as Parquet tables.
+
+    Row counts and the schema of what was loaded are stored in ``load_report``.
+    """
     require_rows_source(clients, "bronze clients")
     require_rows_source(purchases, "bronze purchases")
     wh.write_parquet(cleaning.clean_clients_lenient(clients), SILVER, "clients_clean")
     wh.write_parquet(cleaning.clean_purchases_lenient(purchases), SILVER, "purchases_clean")
     sc = wh.read_parquet(spark, SILVER, "clients_clean")
     sp = wh.read_parquet(spark, SILVER, "purchases_clean")
-    return _silver_report("clients_clean", clients, sc).unionByName(_silver_report("purchases_clean", purchases, sp))
+    loads = (("clients_clean", clients, sc), ("purchases_clean", purchases, sp))
+    reports = [_silver_report(*load).withColumn("loaded_schema", F.lit(load[1].schema.simpleString())) for load in loads]
+    wh.write_parquet(reports[0].unionByName(reports[1]), SILVER, "load_report")
+    return wh.read_parquet(spark, SILVER, "load_report").drop("loaded_schema")
 
 
 GOLD_STRICT_TABLES = (

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import audits, buyers, cleaning, kpis, modeling, stats, validation
+from strata.functions.money import money_sum, to_double
+from strata.operators import audits, buyers, cleaning, history, kpis, modeling, stats, validation
 from strata.plans import jobs, reports
 from strata.session import new_run_dir
 from strata.sources import feeds, landing
@@ -173,6 +174,31 @@ def approx_monthly_distinct_buyers(spark: SparkSession, base: str) -> DataFrame:
     return buyers.approx_monthly_distinct_buyers(strict_fact(spark, base))
 
 
+def monthly_revenue_per_buyer(spark: SparkSession, base: str) -> DataFrame:
+    return buyers.monthly_revenue_per_buyer(strict_fact(spark, base))
+
+
+def client_rfm_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Recency, frequency and revenue scores of every buying client."""
+    per_client = strict_fact(spark, base).groupBy("id_client").agg(
+        F.max("day").alias("last_purchase"), F.count(F.lit(1)).alias("purchases"), to_double(money_sum(F.col("montant"))).alias("revenue")
+    )
+    return buyers.client_rfm_scores(_stored_in_gold(per_client, "client_purchases"))
+
+
+def product_cross_sell(spark: SparkSession, base: str) -> DataFrame:
+    return buyers.product_cross_sell(strict_fact(spark, base))
+
+
+def client_history_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every client, written to the gold layer and read back."""
+    return _stored_in_gold(history.client_versions(feeds.client_feed(spark, base)), "client_history")
+
+
+def country_revenue_at_purchase(spark: SparkSession, base: str) -> DataFrame:
+    return history.country_revenue_at_purchase(strict_fact(spark, base), history.client_versions(feeds.client_feed(spark, base)))
+
+
 def new_vs_returning_buyers(spark: SparkSession, base: str) -> DataFrame:
     return buyers.new_vs_returning_buyers(strict_fact(spark, base))
 
