@@ -9,10 +9,13 @@ projection without Python.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,6 +74,62 @@ class RuleEnsemble:
         return 1 / (1 + F.exp(-reduce(Column.__add__, parts, F.lit(self.intercept))))
 
 
+def lasso_step(weights: np.ndarray, slope: np.ndarray, curve: np.ndarray, penalty: float, sweeps: int = 200) -> np.ndarray:
+    """Weights that minimise the quadratic model of the loss around ``weights`` plus the L1 penalty; the first has none."""
+    new, slope, size = weights.copy(), slope.copy(), curve.diagonal() + 1e-6
+    for _ in range(sweeps):
+        moved = 0.0
+        for k in range(len(new)):
+            aim = new[k] - slope[k] / size[k]
+            value = aim if k == 0 else math.copysign(max(abs(aim) - penalty / size[k], 0.0), aim)
+            if step := value - new[k]:
+                slope += step * curve[k]
+                new[k], moved = value, max(moved, abs(step))
+        if moved < 1e-6:
+            break
+    return new
+
+
+def fit_lasso(rows: DataFrame, size: int, penalty: float, passes: int = 40) -> np.ndarray:
+    """Logistic regression with an L1 penalty on columns x (``size`` doubles) and label; returns the intercept, then the weights.
+
+    Each pass sums the loss, its slope and its curvature in the tasks, so few passes
+    are needed and only a matrix of ``size`` squared comes back from each task. A step
+    that makes the loss larger is halved.
+    """
+
+    def sums(weights: np.ndarray) -> np.ndarray:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((size + 3, size + 1))  # curvature, slope, then loss and number of rows
+            for batch in batches:
+                x = batch.column(0).flatten().to_numpy().reshape(-1, size)
+                x, y = np.hstack([np.ones((len(x), 1)), x]), batch.column(1).to_numpy()
+                z = x @ weights
+                p = 1 / (1 + np.exp(-z))
+                total[: size + 1] += x.T @ (x * (p * (1 - p))[:, None])
+                total[size + 1] += x.T @ (p - y)
+                total[size + 2, :2] += np.logaddexp(0, z).sum() - y @ z, len(y)
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["part"])
+
+        parts = rows.select("x", "label").mapInArrow(add, "part binary").collect()  # one small matrix per task
+        return sum(np.frombuffer(r.part).reshape(-1, size + 1) for r in parts)
+
+    old = weights = np.zeros(size + 1)
+    least = math.inf
+    for _ in range(passes):
+        total = sums(weights)
+        loss, n = total[-1, :2]
+        value = loss / n + penalty * np.abs(weights[1:]).sum()
+        if value > least + 1e-9:
+            weights = (weights + old) / 2
+        elif least - value < 1e-6:
+            break
+        else:
+            old, least = weights, value
+            weights = lasso_step(weights, total[-2] / n, total[:-2] / n, penalty)
+    return old
+
+
 def fit(
     labelled: DataFrame, text_col: str = "text", label_col: str = "label", trees: int = 12, depth: int = 3, penalty: float = 0.002
 ) -> RuleEnsemble:
@@ -89,10 +148,9 @@ def fit(
     rules = sorted(set().union(*(_paths(t._java_obj.rootNode(), names) for t in forest.trees)))
     if not rules:
         return RuleEnsemble(math.log(share / (1 - share)), ())
-    held = table.select("label", array_to_vector(F.array(*(_holds(r).cast("double") for r in rules))).alias("features"))
-    lasso = LogisticRegression(labelCol="label", regParam=penalty, elasticNetParam=1.0, maxIter=60, standardization=False).fit(held)
-    weights = tuple((r, float(w)) for r, w in zip(rules, lasso.coefficients) if w)
-    return RuleEnsemble(float(lasso.intercept), weights)
+    held = stored(table.select(F.array(*(_holds(r).cast("double") for r in rules)).alias("x"), "label"), "rules")
+    intercept, *found = fit_lasso(held, len(rules), penalty).tolist()
+    return RuleEnsemble(intercept, tuple((r, w) for r, w in zip(rules, found) if w))
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble, text_col: str = "text", threshold: float = 0.7) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,3 +76,17 @@ def test_one_label_or_none(labelled):
     assert rule_ensemble.fit(labelled.limit(0)).weights == ()
     model = rule_ensemble.fit(labelled.where("label = 1"))
     assert {r.predicted for r in rule_ensemble.score_quality(labelled, model).collect()} == {1}
+
+
+def test_lasso_weights_are_optimal(spark):
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 2, (400, 6)).astype(float)
+    y = (rng.random(400) < 1 / (1 + np.exp(1 - 3 * x[:, 0] + 2 * x[:, 1]))).astype(float)
+    rows = spark.createDataFrame([(r.tolist(), v) for r, v in zip(x, y.tolist())], "x array<double>, label double")
+    weights = rule_ensemble.fit_lasso(rows, 6, 0.01)
+    error = 1 / (1 + np.exp(-weights[0] - x @ weights[1:])) - y
+    slope = x.T @ error / len(y)
+    assert abs(error.mean()) < 1e-3
+    assert (np.abs(slope) <= 0.01 + 1e-3).all()
+    used = weights[1:] != 0
+    assert used[:2].all() and np.allclose(slope[used], -0.01 * np.sign(weights[1:][used]), atol=1e-3)
