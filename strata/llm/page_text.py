@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from html.parser import HTMLParser
 from urllib.parse import urlsplit
 
@@ -35,12 +35,16 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 FURNITURE = frozenset(
     "head title nav footer aside form button select textarea option dialog menu script style noscript template iframe object svg canvas audio video".split()
 )
-#: Words in a class, id or role that mark furniture.
+#: Names in a class, id or role that mark furniture.
 FURNITURE_WORDS = frozenset(
     "ad ads adbox advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer gdpr "
     "masthead menu modal nav navbar navigation newsletter notice popup promo related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that such a name may have besides: main-menu, social-links. Others make it a name of something else: category-social, right-sidebar.
+BESIDE = frozenset("area block bottom box buttons container icons inner item items links list main posts primary secondary section site top wrap wrapper".split())
 MAIN = frozenset(["article", "main"])
+#: Elements that no class makes furniture.
+WHOLE = frozenset(["html", "body", "main"])
 #: Elements that hold a stretch of text rather than a region of the page.
 TEXT_LEVEL = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption caption".split())
 #: Elements that close an open element of the same kind.
@@ -48,15 +52,46 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 MAX_DEPTH = 48
 
 
+@lru_cache(maxsize=4096)
+def names_in(value: str) -> tuple[str, ...]:
+    """Names in a class, id or role: lower case, with one hyphen for all that is not a letter."""
+    names = (re.sub(r"[\W\d_]+", "-", n).strip("-") for n in value.lower().split())
+    return tuple(n for n in names if n)
+
+
+@lru_cache(maxsize=4096)
+def names_furniture(name: str) -> bool:
+    words = set(name.split("-"))
+    return not FURNITURE_WORDS.isdisjoint(words) and words <= FURNITURE_WORDS | BESIDE
+
+
+@lru_cache(maxsize=4096)
+def read_label(label: str) -> tuple[str, bool, bool]:
+    """Element of a label, whether it is main text by element or name, and whether a name marks furniture."""
+    tag, *names = label.split(".")
+    return tag, tag in MAIN or any("main" in n.split("-") for n in names), any(map(names_furniture, names))
+
+
 class Node:
     """One slot of a page: like siblings share it."""
 
     def __init__(self, label: str, parent: Node | None) -> None:
         self.label, self.parent, self.children = label, parent, {}
-        tag, *names = label.split(".")
-        self.main = tag in MAIN or "main" in names or bool(parent and parent.main)
-        own = tag in FURNITURE or not FURNITURE_WORDS.isdisjoint(names) or (tag == "header" and not self.main)
-        self.furniture = own or bool(parent and parent.furniture)
+        self.tag, main, self.named = read_label(label)
+        self.main = main or bool(parent and parent.main)
+        self.root = parent.root if parent else self
+        self.mains = 0  # article and main elements from here down
+        node = self if self.tag in MAIN else None
+        while node:
+            node.mains += 1
+            node = node.parent
+
+    @cached_property
+    def furniture(self) -> bool:
+        """Known once the page is read, as names do not count on an element that holds all its articles."""
+        if self.parent and self.parent.furniture or self.tag in FURNITURE or (self.tag == "header" and not self.main):
+            return True
+        return self.named and self.tag not in WHOLE and not 0 < self.mains == self.root.mains
 
     def child(self, label: str) -> Node:
         if label not in self.children:
@@ -98,8 +133,8 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
             self.parts.append(" ")
-        words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[\W\d_]+", v.lower()) if w}
-        if tag in VOID or (tag in INLINE and FURNITURE_WORDS.isdisjoint(words)):
+        names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in names_in(v)}
+        if tag in VOID or (tag in INLINE and not any(map(names_furniture, names))):
             self.in_link += tag == "a"
             if tag == "hr":
                 self.end_block()
@@ -116,7 +151,7 @@ class Page(HTMLParser):
                     break
         self.leave(depth)
         parent = self.open[-1][1]
-        label = ".".join([tag, *sorted(words)])
+        label = ".".join([tag, *sorted(names)])
         self.counts[tag] += 1
         self.open.append((tag, parent.child(label) if len(self.open) < MAX_DEPTH else parent))
 

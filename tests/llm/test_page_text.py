@@ -40,6 +40,16 @@ def test_copies_and_single_pages_keep_their_text(spark):
     assert set(texts(spark, rows).values()) == {"One Same text here. Again"}
 
 
+def test_names_of_the_layout_do_not_hide_the_text(spark):
+    post = "<p>The text.</p></{0}><div class='main-menu'>Home</div><div id=comments><article class=comment>Nice</article></div>"
+    tops = ["<body class='single-post right-sidebar'><article>", "<body class=sidebar><article class='post category-social'>"]
+    tops += ["<body><main class=search><article>", "<div class=widget><article class=sponsored>"]
+    pages = [top + post.format("article") for top in tops[:3]] + [tops[3] + "<p>The text.</p></article></div><nav>Home</nav>"]
+    pages.append("<body><div class='post category-social'>" + "<p>The text.</p></div><div class=social-links>Share</div>")
+    rows = [(k, f"http://h{k}.example/", page) for k, page in enumerate(pages)]
+    assert texts(spark, rows) == dict.fromkeys(range(len(pages)), "The text.")
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 3000 + "low" + "</div>" * 3000
     rows = [(1, "http://h.example/", None), (2, None, ""), (None, "http://[bad", "plain text"), (4, "x", "<nav>only</nav>"), (5, "http://h.example/", deep)]
