@@ -10,7 +10,9 @@ stand. That splits the work without splitting a match:
    windows are done with;
 3. the remaining windows meet in buckets by anchor. A bucket keeps a family of
    suffix arrays: each chunk's new suffixes are sorted, equal-sized arrays merge, and
-   every suffix is looked up in all levels for the first document that has it;
+   every suffix is looked up in all levels for the first document that has it. A large
+   bucket, as of a passage that very many documents continue in their own way, is dealt
+   out by the hash of each window, so no task holds all strings of one anchor;
 4. the answers, one bit a window, go back to the chunks, which cut the text.
 
 A chunk sends a repeated string once, so a passage that a third of all documents
@@ -33,6 +35,8 @@ from strata.llm.storage import stored
 
 CHUNK_BYTES = 4 << 20
 BUCKET_BYTES = 8 << 20
+#: Windows that a task writes out in full at a time, and that a part of a large bucket has.
+PART_WINDOWS = 1 << 20
 _NONE = np.uint64(2**64 - 1)
 _LAST = np.iinfo(np.int64).max
 _BASE = 0x9E3779B97F4A7C15
@@ -142,6 +146,14 @@ class Chunk:
         cuts = np.flatnonzero(new)
         return starts, ends, docs, np.cumsum(new) - 1, buckets[cuts], starts[cuts], ends[cuts], np.minimum.reduceat(docs, cuts)
 
+    def distinct(self, starts: np.ndarray, ends: np.ndarray, docs: np.ndarray, parts: int) -> tuple[np.ndarray, ...]:
+        """Distinct windows of some strings: place, first document and part of each; then the number of every window."""
+        at = spans(starts, ends - starts)
+        texts, first, number = np.unique(self.hashes.at(at, self.length), return_index=True, return_inverse=True)
+        least = np.full(len(texts), _LAST)
+        np.minimum.at(least, number, np.repeat(docs, ends - starts))
+        return at[first], least, (texts % np.uint64(parts)).astype(np.int64), number
+
 
 def chunked(docs: DataFrame, id_col: str, text_col: str, carry_col: str | None) -> DataFrame:
     """Documents gathered into rows of about CHUNK_BYTES (one longer document is a row of its own)."""
@@ -215,18 +227,28 @@ def first_documents(batches: list[tuple[bytes, np.ndarray, np.ndarray]], length:
     strings = [*number]
     least = np.full(len(strings), _LAST)
     np.minimum.at(least, np.concatenate(known), np.concatenate(docs))
-    family, parts = SuffixLevels(), []
-    for a, b in pairwise(new):
-        if a < b:
-            sizes = np.fromiter(map(len, strings[a:b]), np.int64, b - a) - length + 1
-            data = np.frombuffer(b"".join(strings[a:b]), np.uint8)
-            starts = spans(np.cumsum(sizes + length - 1) - sizes - length + 1, sizes)
-            suffixes = np.lib.stride_tricks.sliding_window_view(data, length)[starts].view(f"S{length}").ravel()
-            parts.append(suffixes)
-            family.add(suffixes, np.repeat(least[a:b], sizes))
-    found = np.concatenate([family.first(p) for p in parts])
     sizes = np.fromiter(map(len, strings), np.int64, len(strings)) - length + 1
     begins = np.cumsum(sizes) - sizes
+    found = np.empty(int(sizes.sum()), np.int64)
+    turns = 1 + len(found) // PART_WINDOWS  # windows are taken in turns by their hash, as each is written out in full
+    turn_of = np.zeros(len(found), np.uint16)
+    for turn in range(turns):
+        family, parts = SuffixLevels(), []
+        for a, b in pairwise(new):
+            if a == b:
+                continue
+            data = np.frombuffer(b"".join(strings[a:b]), np.uint8)
+            starts = spans(begins[a:b] - begins[a] + np.arange(b - a) * (length - 1), sizes[a:b])
+            own = turn_of[begins[a] : begins[a] + len(starts)]
+            if turns > 1 and not turn:
+                own[:] = Hashes(data).all(length)[starts] % np.uint64(turns)
+            at = np.flatnonzero(own == turn)
+            if len(at):
+                suffixes = np.lib.stride_tricks.sliding_window_view(data, length)[starts[at]].view(f"S{length}").ravel()
+                parts.append((begins[a] + at, suffixes))
+                family.add(suffixes, np.repeat(least[a:b], sizes[a:b])[at])
+        if parts:
+            found[np.concatenate([at for at, _ in parts])] = family.first(np.concatenate([x for _, x in parts]))
     return [found[spans(begins[k], sizes[k])] for k in known]
 
 
@@ -259,12 +281,18 @@ def remove_repeated_strings(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows(batches):
-            keys = Chunk(row, length, buckets).counted()
+            chunk = Chunk(row, length, buckets)
+            keys, windows = chunk.counted(), np.bincount(chunk.buckets.astype(np.int64), chunk.ends - chunk.starts, buckets)
             names, cuts = np.unique(keys >> _HALF, return_index=True)
             parts = np.split(keys.astype(np.uint32), cuts[1:]) if len(names) else []
             yield pa.RecordBatch.from_pydict(
-                {"bucket": names.astype(np.int64), "chunk": np.full(len(names), row["chunk"]), "found": [p.tobytes() for p in parts]},
-                schema=pa.schema({"bucket": pa.int64(), "chunk": pa.int64(), "found": pa.binary()}),
+                {
+                    "bucket": names.astype(np.int64),
+                    "chunk": np.full(len(names), row["chunk"]),
+                    "windows": windows[names.astype(np.int64)].astype(np.int64),
+                    "found": [p.tobytes() for p in parts],
+                },
+                schema=pa.schema({"bucket": pa.int64(), "chunk": pa.int64(), "windows": pa.int64(), "found": pa.binary()}),
             )
 
     def share(group: pa.Table) -> pa.Table:
@@ -275,12 +303,14 @@ def remove_repeated_strings(
         shared = np.empty(len(values), bool)
         shared[order] = np.append(again, False) | np.append(False, again)
         own = [np.unique(p[m]) for p, m in zip(parts, np.split(shared, np.cumsum([len(p) for p in parts])[:-1]))]
-        table = pa.table({"bucket": group["bucket"], "chunk": group["chunk"], "shared": pa.array([p.tobytes() for p in own], pa.binary())})
+        windows = sum(group["windows"].to_pylist())
+        dealt = pa.array([1 + windows // PART_WINDOWS if windows > 2 * BUCKET_BYTES else 1] * len(own), pa.int64())
+        table = pa.table({"bucket": group["bucket"], "chunk": group["chunk"], "parts": dealt, "shared": pa.array([p.tobytes() for p in own], pa.binary())})
         return table.filter(pa.array([len(p) > 0 for p in own]))
 
-    found = chunks.mapInArrow(count, "bucket long, chunk long, found binary")
-    shared = found.groupBy("bucket").applyInArrow(share, "bucket long, chunk long, shared binary")
-    shared = shared.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "shared")).alias("shared"))
+    found = chunks.mapInArrow(count, "bucket long, chunk long, windows long, found binary")
+    shared = found.groupBy("bucket").applyInArrow(share, "bucket long, chunk long, parts long, shared binary")
+    shared = shared.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "parts", "shared")).alias("shared"))
     marked = stored(chunks.join(shared, "chunk", "left"), "chunks")
 
     def fragments(row: dict) -> tuple[Chunk, tuple[np.ndarray, ...]]:
@@ -293,10 +323,17 @@ def remove_repeated_strings(
             chunk, (*_, where, starts, ends, docs) = fragments(row)
             sizes = ends - starts + length - 1
             names, cuts = np.unique(where, return_index=True)
+            parts = {x["bucket"]: x["parts"] for x in row["shared"]}
             for bucket, a, b in zip(names.tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(where)]):
-                out = {"bucket": bucket, "chunk": row["chunk"], "docs": docs[a:b].tobytes(), "sizes": sizes[a:b].astype(np.int32).tobytes()}
-                out["strings"] = zstandard.compress(chunk.data[spans(starts[a:b], sizes[a:b])].tobytes(), 1)
-                yield pa.RecordBatch.from_pylist([out])
+                sent = [(bucket, starts[a:b], sizes[a:b], docs[a:b])]
+                if parts[bucket] > 1:
+                    places, least, part, _ = chunk.distinct(starts[a:b], ends[a:b], docs[a:b], parts[bucket])
+                    picks = [(p, np.flatnonzero(part == p)) for p in np.unique(part).tolist()]
+                    sent = [(bucket + p * buckets, places[at], np.full(len(at), length), least[at]) for p, at in picks]
+                for key, places, lengths, owners in sent:
+                    out = {"bucket": key, "chunk": row["chunk"], "docs": owners.tobytes(), "sizes": lengths.astype(np.int32).tobytes()}
+                    out["strings"] = zstandard.compress(chunk.data[spans(places, lengths)].tobytes(), 1)
+                    yield pa.RecordBatch.from_pylist([out])
 
     def search(group: pa.Table) -> pa.Table:
         batches = []
@@ -316,8 +353,17 @@ def remove_repeated_strings(
         chunk, (starts, ends, docs, number, where, first, last, least) = fragments(row)
         answer, sizes = dict(row["earlier"]), last - first
         names, cuts = np.unique(where, return_index=True)
-        windows = np.add.reduceat(sizes, cuts).tolist()
-        bits = [np.unpackbits(np.frombuffer(answer[k], np.uint8), count=n) for k, n in zip(names.tolist(), windows)]
+        parts, bits = {x["bucket"]: x["parts"] for x in row["shared"]}, []
+        for k, a, b in zip(names.tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(where)]):
+            if parts[k] == 1:
+                bits.append(np.unpackbits(np.frombuffer(answer[k], np.uint8), count=int(sizes[a:b].sum())))
+                continue
+            _, known, part, window = chunk.distinct(first[a:b], last[a:b], least[a:b], parts[k])
+            earlier = np.empty(len(known), np.uint8)
+            for p in np.unique(part).tolist():
+                at = np.flatnonzero(part == p)
+                earlier[at] = np.unpackbits(np.frombuffer(answer[k + p * buckets], np.uint8), count=len(at))
+            bits.append(earlier[window] | (known[window] < np.repeat(least[a:b], sizes[a:b])))
         at = spans((np.cumsum(sizes) - sizes)[number], ends - starts)
         hit = np.zeros(chunk.windows + 2 * length - 1, np.int32)  # window w is at w + length
         hit[spans(starts, ends - starts) + length] = np.concatenate(bits)[at] | np.repeat(docs > least[number], ends - starts)

@@ -47,6 +47,25 @@ def test_matches_brute_force(spark, length, monkeypatch):
     assert sorted(((r.doc_id, r.n_bytes, r.n_spans, bytes(r.kept)) for r in got), key=repr) == plain(rows, length)
 
 
+def test_strings_of_one_anchor_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", 4096)
+    monkeypatch.setattr(suffix_dedup, "PART_WINDOWS", 500, raising=False)
+    monkeypatch.setattr(suffix_dedup, "CHUNK_BYTES", 4096)
+    rng, search = random.Random(8), suffix_dedup.first_documents
+
+    def bounded(batches, length):
+        assert sum(int((sizes - length + 1).sum()) for _, sizes, _ in batches) <= 2 * 4096
+        return search(batches, length)
+
+    monkeypatch.setattr(suffix_dedup, "first_documents", bounded)
+    line = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    passage = line(60)
+    rows = [(k, line(30) + passage + line(30)) for k in rng.sample(range(5000), 1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = suffix_dedup.remove_repeated_strings(docs).collect()
+    assert sorted(((r.doc_id, r.n_bytes, r.n_spans, bytes(r.kept)) for r in got), key=repr) == plain(rows, 50)
+
+
 def test_whole_characters_and_empty_table(spark):
     schema = "doc_id long, text string"
     assert suffix_dedup.remove_repeated_strings(spark.createDataFrame([], schema)).count() == 0
