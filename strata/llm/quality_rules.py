@@ -31,7 +31,7 @@ def keeps_line(line: Column, loose_words: int = 4) -> Column:
         navigation = T.matches(line, r"[|»›→]") * 4 >= count
         noise = T.matches(line, SYMBOLS + r"{2}") * 4 >= count
         shouting = ~line.rlike(r"\p{Ll}") & (T.matches(line, r"\p{Lu}\p{Lu}") * 2 >= count)
-        boilerplate = (count < 12) & F.lower(line).rlike("|".join(BOILERPLATE))
+        boilerplate = (count < 12) & F.lower(line).rlike(rf"(?<![\p{{L}}\p{{N}}])({'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{N}}])")
         sentence = (count > loose_words) | line.rlike(r"[.!?…:;。！？][\"'”’»)\]]*\s*$")
         return sentence & ~(navigation | noise | shouting | boilerplate | (T.stutters(words) * 3 >= count))
 

@@ -41,6 +41,12 @@ def test_measures_match_plain_python(spark):
     assert not any(r.kept and r.base_failed for r in got)
 
 
+def test_boilerplate_phrases_are_whole_words(spark):
+    kept = ["They printed the catalog in three colours.", "She teaches design in a small town."]
+    lines = spark.createDataFrame([(x,) for x in [*kept, "Please log in to see the prices.", "Sign in, or write to our office."]], "line string")
+    assert [r.line for r in lines.where(quality_rules.keeps_line(F.col("line"))).collect()] == kept
+
+
 def test_lines(spark):
     good = "This is a sentence that says something.\nAnd this is another one, with a few more words in it!"
     furniture = "Home | About | Contact | Log in\nAccept cookies\n### $$$ %%% &&&\nBUY NOW CHEAP PILLS"
