@@ -119,13 +119,17 @@ def phrases(texts: list[str], samples: tuple[str, ...]) -> np.ndarray:
 
 
 def training_texts(docs: DataFrame, text_col: str, lang_col: str, max_docs: int, max_chars: int) -> dict[str, str]:
-    """Text of each language: at most ``max_docs`` documents and ``max_chars`` characters of them, chosen by hash."""
+    """Text of each language: at most ``max_docs`` documents and ``max_chars`` characters of them, chosen by hash.
+
+    Copies count once. Of each document the beginning is taken, four times its even share of ``max_chars``.
+    """
     known = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
-        F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")
+        F.col(lang_col).cast("string").alias("lang"), F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text")
     )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
     share = F.substring("text", 1, max(1, max_chars // max_docs * 4))
-    chosen = known.withColumn("rank", rank).where(F.col("rank") <= max_docs).select("lang", "rank", share.alias("text"))
+    first = known.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= max_docs)
+    chosen = known.join(F.broadcast(first), ["lang", "hash"]).groupBy("lang", "rank").agg(F.min(share).alias("text"))
     found: dict[str, str] = {}
     for row in chosen.orderBy("lang", "rank").collect():
         found[row.lang] = (found.get(row.lang, "") + " " + row.text)[:max_chars]

@@ -42,3 +42,9 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert got[500] == got[501] == got[502] == ("und", 0.0) and got[None][0] == "cc"
     assert {r.lang_pred for r in language.identify_language(docs, docs.limit(0)).collect()} == {"und"}
     assert language.identify_language(docs.limit(0), docs).count() == 0
+
+
+def test_copies_are_learnt_from_once(spark):
+    docs = spark.createDataFrame([(f"text {k % 10}", "aa") for k in range(200)], "text string, lang string")
+    found = language.training_texts(docs, "text", "lang", 5, 1000)["aa"].split()
+    assert len(found) == 10 and len(set(found)) == 6
