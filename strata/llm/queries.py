@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import (
     decontamination,
+    jaccard_join,
     language,
     licenses,
     packing,
@@ -90,3 +91,8 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Benchmark items that documents hold."""
     docs, items = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "benchmark"))
     return decontamination.find_leaks(docs, items)
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least four in five of their runs of five words."""
+    return jaccard_join.join_similar_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
