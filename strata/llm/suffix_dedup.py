@@ -22,6 +22,7 @@ share costs one entry per chunk, and a bucket sorts it once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -35,6 +36,8 @@ from strata.llm.storage import stored
 
 CHUNK_BYTES = 4 << 20
 BUCKET_BYTES = 8 << 20
+#: Bytes hashed at a time, which take some fifty times as much memory.
+BLOCK_BYTES = 1 << 18
 #: Windows that a task writes out in full at a time, and that a part of a large bucket has.
 PART_WINDOWS = 1 << 20
 _NONE = np.uint64(2**64 - 1)
@@ -50,14 +53,20 @@ def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
 
 
+@lru_cache(2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Falling and rising powers of the base."""
+    falling, rising = (np.cumprod(np.append(np.uint64(1), np.full(size, b, np.uint64))) for b in (pow(_BASE, -1, 2**64), _BASE))
+    return falling, rising
+
+
 class Hashes:
-    """Hashes of any stretch of some bytes, from running sums."""
+    """Hashes of any stretch of a few bytes, from running sums."""
 
     def __init__(self, data: np.ndarray) -> None:
-        falling = np.cumprod(np.full(len(data), pow(_BASE, -1, 2**64), np.uint64))
+        falling, self.powers = _powers(1 << max(BLOCK_BYTES, len(data)).bit_length())
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data + np.uint64(1)) * falling, out=self.sums[1:])
-        self.powers = np.cumprod(np.full(len(data) + 1, _BASE, np.uint64))
+        np.cumsum((data + np.uint64(1)) * falling[: len(data)], out=self.sums[1:])
 
     def _mixed(self, found: np.ndarray) -> np.ndarray:
         found ^= found >> _HALF
@@ -73,14 +82,28 @@ class Hashes:
         return self._mixed((self.sums[starts + sizes] - self.sums[starts]) * self.powers[starts])
 
 
-def anchors(hashes: np.ndarray, sizes: np.ndarray, length: int, spread: int) -> np.ndarray:
-    """Place of each window's anchor in texts laid end to end, the first of equals; windows across two texts have _NONE."""
+def hashes_at(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    """Hashes of the stretches that begin at ``starts``, with running sums of one block at a time."""
+    out, sizes = np.empty(len(starts), np.uint64), np.broadcast_to(sizes, len(starts))
+    block = starts // BLOCK_BYTES
+    order = np.argsort(block.astype(np.uint16 if len(data) < BLOCK_BYTES << 16 else np.int64), kind="stable")
+    block = block[order]
+    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
+    for a, b in pairwise(cuts):
+        if a < b:
+            own, begin = order[a:b], int(block[a]) * BLOCK_BYTES
+            ends = begin + BLOCK_BYTES + int(sizes[own].max())
+            out[own] = Hashes(data[begin:ends]).at(starts[own] - begin, sizes[own])
+    return out
+
+
+def anchors(hashes: np.ndarray, ends: np.ndarray, length: int, spread: int) -> np.ndarray:
+    """Place of each window's anchor, the first of equals; windows across the end of a text have _NONE."""
     least, size = hashes >> _HALF << _HALF | np.arange(len(hashes), dtype=np.uint64), 1
     while size < spread:
         least = np.minimum(least[:-size], least[size:])
         size *= 2
     least &= _LOW
-    ends = np.cumsum(sizes)[:-1]
     for back in range(1, length):
         at = ends - back
         least[at[(at >= 0) & (at < len(least))]] = _NONE
@@ -102,19 +125,25 @@ class Chunk:
             return
         spread = 1 << (length * 2 // 3).bit_length() - 1
         gram, half = length - spread + 1, spread // 2
-        self.hashes = Hashes(self.data)
-        grams = self.hashes.all(gram)
-        places = anchors(grams, self.sizes, length, spread)
-        left = places >= np.arange(half, half + len(places), dtype=np.uint64)
-        steps = np.flatnonzero((places[1:] != places[:-1]) | (left[1:] != left[:-1])) + 1
-        starts, ends = np.append(0, steps), np.append(steps, len(places))
-        real = places[starts] != _NONE
-        self.starts, self.ends = starts[real], ends[real]
-        self.places = places[self.starts].astype(np.int64)
-        self.docs = ids[np.searchsorted(np.cumsum(self.sizes), self.starts, side="right")]
-        sides = self.hashes.at(self.places - np.where(left[self.starts], half, 0), gram + half)
-        self.buckets = (grams[self.places] >> _HALF) % np.uint64(buckets)
-        self.keys = self.buckets << _HALF | sides >> _HALF
+        limits = np.cumsum(self.sizes)
+        found = []
+        for begin in range(0, self.windows, BLOCK_BYTES):
+            hashes = Hashes(self.data[begin : begin + BLOCK_BYTES + length - 1])
+            grams = hashes.all(gram)
+            last = begin + len(grams) + gram
+            inside = limits[np.searchsorted(limits, begin, "right") : np.searchsorted(limits, last)]
+            places = anchors(grams, inside[inside < len(self.data)] - begin, length, spread)
+            left = places >= np.arange(half, half + len(places), dtype=np.uint64)
+            starts = np.flatnonzero(np.append(True, (places[1:] != places[:-1]) | (left[1:] != left[:-1])))
+            ends = np.append(starts[1:], len(places))
+            real = places[starts] != _NONE
+            starts, ends = starts[real], ends[real]
+            places = places[starts].astype(np.int64)
+            sides = hashes.at(places - np.where(left[starts], half, 0), gram + half)
+            found.append((starts + begin, ends + begin, places + begin, (grams[places] >> _HALF) % np.uint64(buckets), sides >> _HALF))
+        self.starts, self.ends, self.places, self.buckets, sides = (np.concatenate(x) for x in zip(*found))
+        self.docs = ids[np.searchsorted(limits, self.starts, side="right")]
+        self.keys = self.buckets << _HALF | sides
 
     def counted(self) -> np.ndarray:
         """Distinct keys in order: bucket and 32 bits of the hash of the anchor with its side. Those of several documents come twice."""
@@ -139,7 +168,7 @@ class Chunk:
         if not len(at):
             return starts, ends, docs, starts, buckets, starts, ends, docs
         sizes = ends - starts + self.length - 1
-        texts = self.hashes.at(starts, sizes) + sizes.astype(np.uint64)
+        texts = hashes_at(self.data, starts, sizes) + sizes.astype(np.uint64)
         order = np.lexsort((texts, buckets))
         starts, ends, docs, buckets, texts = (x[order] for x in (starts, ends, docs, buckets, texts))
         new = np.append(True, (texts[1:] != texts[:-1]) | (buckets[1:] != buckets[:-1]))
@@ -149,7 +178,7 @@ class Chunk:
     def distinct(self, starts: np.ndarray, ends: np.ndarray, docs: np.ndarray, parts: int) -> tuple[np.ndarray, ...]:
         """Distinct windows of some strings: place, first document and part of each; then the number of every window."""
         at = spans(starts, ends - starts)
-        texts, first, number = np.unique(self.hashes.at(at, self.length), return_index=True, return_inverse=True)
+        texts, first, number = np.unique(hashes_at(self.data, at, self.length), return_index=True, return_inverse=True)
         least = np.full(len(texts), _LAST)
         np.minimum.at(least, number, np.repeat(docs, ends - starts))
         return at[first], least, (texts % np.uint64(parts)).astype(np.int64), number
@@ -241,7 +270,7 @@ def first_documents(batches: list[tuple[bytes, np.ndarray, np.ndarray]], length:
             starts = spans(begins[a:b] - begins[a] + np.arange(b - a) * (length - 1), sizes[a:b])
             own = turn_of[begins[a] : begins[a] + len(starts)]
             if turns > 1 and not turn:
-                own[:] = Hashes(data).all(length)[starts] % np.uint64(turns)
+                own[:] = hashes_at(data, starts, length) % np.uint64(turns)
             at = np.flatnonzero(own == turn)
             if len(at):
                 suffixes = np.lib.stride_tricks.sliding_window_view(data, length)[starts[at]].view(f"S{length}").ravel()
@@ -367,7 +396,7 @@ def remove_repeated_strings(
         at = spans((np.cumsum(sizes) - sizes)[number], ends - starts)
         hit = np.zeros(chunk.windows + 2 * length - 1, np.int32)  # window w is at w + length
         hit[spans(starts, ends - starts) + length] = np.concatenate(bits)[at] | np.repeat(docs > least[number], ends - starts)
-        hit = np.cumsum(hit)
+        np.cumsum(hit, out=hit)
         return hit[length:] > hit[:-length]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

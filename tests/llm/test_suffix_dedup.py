@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
+import zstandard
 
 from strata.llm import suffix_dedup
 
@@ -29,6 +32,7 @@ def plain(rows, length):
 @pytest.mark.parametrize("length", [20, 50])
 def test_matches_brute_force(spark, length, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", 4096)
+    monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 512)
     rng = random.Random(length)
     line = lambda n: "".join(rng.choices("abcdé \n\0", k=n))
     shared = [line(n) for n in (length // 2, length - 1, length, length + 1, 3 * length, 400)]
@@ -66,6 +70,17 @@ def test_strings_of_one_anchor_are_dealt_out(spark, monkeypatch):
     assert sorted(((r.doc_id, r.n_bytes, r.n_spans, bytes(r.kept)) for r in got), key=repr) == plain(rows, 50)
 
 
+def test_memory_per_byte_of_a_long_document():
+    rng = np.random.default_rng(1)
+    text = rng.integers(97, 122, 16 << 20, np.uint8).tobytes()
+    row = {"ids": [1], "sizes": [len(text)], "bytes": len(text), "texts": zstandard.compress(text, 1)}
+    tracemalloc.start()
+    suffix_dedup.Chunk(row, 50, 3).counted()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12 * len(text)
+
+
 def test_whole_characters_and_empty_table(spark):
     schema = "doc_id long, text string"
     assert suffix_dedup.remove_repeated_strings(spark.createDataFrame([], schema)).count() == 0
