@@ -18,6 +18,7 @@ from strata.functions.parse import (
     DATE_RE,
     PLAIN_INTEGER_RE,
     lenient_amount,
+    lenient_date,
     lenient_id,
     lenient_timestamp,
     strict_id,
@@ -63,6 +64,19 @@ def validate_landed_purchases(bronze: DataFrame) -> DataFrame:
     )
 
 
+def validate_landed_clients(bronze: DataFrame) -> DataFrame:
+    """Each landed client line with its typed id and the first check it fails (``reason``, NULL if valid).
+
+    ``bronze`` is the client bronze table with ``n_fields`` and ``n_header``.
+    """
+    v = {c: null_missing_word(F.col(c)) for c in CLIENT_COLUMNS}
+    reason = F.when(F.col("n_fields") != F.col("n_header"), F.lit("field_count")).when(lenient_id(v["id_client"]).isNull(), F.lit("id_client"))
+    for c in ("nom", "email"):
+        reason = reason.when(v[c].isNull(), F.lit(c))
+    reason = reason.when(lenient_date(v["date_inscription"]).isNull(), F.lit("date_inscription")).when(v["pays"].isNull(), F.lit("pays"))
+    return bronze.select("file_path", "line_no", reason.alias("reason"), lenient_id(F.col("id_client")).alias("id_client"), *CLIENT_COLUMNS[1:])
+
+
 def _strict_failures(bronze: DataFrame, entity: str, columns, checks: dict) -> DataFrame:
     df = bronze.select("file_path", "line_no", *[null_missing_word(F.col(c)).alias(c) for c in columns])
     df = df.where(" AND ".join(f"{c} IS NOT NULL" for c in columns))

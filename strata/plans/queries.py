@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.money import money_sum, to_double
-from strata.operators import audits, buyers, cleaning, history, kpis, modeling, stats, validation
+from strata.operators import audits, buyers, cleaning, groups, history, kpis, modeling, stats, validation
 from strata.plans import jobs, reports
 from strata.session import new_run_dir
 from strata.sources import feeds, landing
@@ -287,6 +287,10 @@ def email_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return audits.email_conflicts(feeds.client_feed(spark, base))
 
 
+def client_identity_groups(spark: SparkSession, base: str) -> DataFrame:
+    return groups.client_identity_groups(feeds.client_feed(spark, base))
+
+
 def client_version_changes(spark: SparkSession, base: str) -> DataFrame:
     return audits.client_version_changes(feeds.client_feed(spark, base))
 

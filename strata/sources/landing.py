@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 from strata.sources.feeds import CLIENT_COLUMNS, PURCHASE_COLUMNS
 
 BOM = "\ufeff"
-# A comma followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 KIND_COLUMNS = {
     "clients": CLIENT_COLUMNS,
@@ -37,18 +34,20 @@ def file_kind(path: Column) -> Column:
 
 def clean_line(line: Column) -> Column:
     """The line without a leading byte-order mark or a trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^" + BOM, ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^" + BOM, ""), r"\r\z", "")
 
 
-def split_fields(line: Column) -> Column:
-    """The CSV fields of a line, quoting undone (a doubled quote is one quote)."""
-    return F.transform(
-        F.split(line, _SPLIT, -1),
-        lambda x: F.when(
-            x.startswith('"') & x.endswith('"') & (F.length(x) >= 2),
-            F.regexp_replace(F.regexp_extract(x, r'^"(.*)"$', 1), '""', '"'),
-        ).otherwise(x),
-    )
+def split_fields(line: Column | str) -> Column:
+    """The CSV fields of a line, quoting undone (a doubled quote is one quote).
+
+    A comma with an even number of quotes after it stands outside quotes. Such commas
+    become newlines, which no line holds, and the line is cut there.
+    """
+    from_end = F.reverse(F.split(line, '"', -1))
+    parts = F.reverse(F.transform(from_end, lambda x, i: F.when(i % 2 == 0, F.translate(x, ",", "\n")).otherwise(x)))
+    inner = lambda x: F.replace(F.substr(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
+    quoted = lambda x: x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
+    return F.transform(F.split(F.array_join(parts, '"'), "\n", -1), lambda x: F.when(quoted(x), inner(x)).otherwise(x))
 
 
 def parsed_lines(lines: DataFrame, kind: str | None = None) -> DataFrame:
