@@ -15,11 +15,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from strata.functions.labels import delivery_date
 from strata.operators.dedup import keep_first
 from strata.sources.feeds import ORDER
+from strata.sources.layers import read_or_empty
 
 LEDGER_SCHEMA = "batch string, version bigint"
 
@@ -38,12 +38,7 @@ class Ledger:
         self.spark, self.path = spark, path
 
     def read(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
-        except AnalysisException as problem:
-            if problem.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        return read_or_empty(self.spark, self.path, LEDGER_SCHEMA)
 
     def last_version(self) -> int:
         v = self.read().agg(F.max("version").alias("v")).first().v

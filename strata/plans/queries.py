@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.labels import delivery_date
 from strata.functions.money import money_sum, to_double
 from strata.operators import audits, buyers, cleaning, groups, history, kpis, modeling, stats, validation
-from strata.plans import jobs, reports
+from strata.plans import exports, jobs, reports
 from strata.session import new_run_dir
 from strata.sources import feeds, landing
 from strata.sources.csv import read_csv, write_csv
@@ -482,3 +483,29 @@ def layered_refresh_job(spark: SparkSession, base: str) -> DataFrame:
     return incremental.layered_refresh(
         spark, feeds.client_feed(spark, base), feeds.purchase_feed(spark, base), feeds.landing_lines(spark, base), wh.root
     )
+
+
+def strict_refresh_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every strict KPI after the landed files have joined the feeds in one published version."""
+    from strata.plans import refresh
+
+    root = _fresh_warehouse(spark, "strict-refresh").root
+    wh = refresh.refresh_strict(spark, feeds.client_feed(spark, base), feeds.purchase_feed(spark, base), feeds.landing_lines(spark, base), root)
+    return reports.kpi_bundle(wh.read_parquet(spark, GOLD, "fact_purchases"), wh.read_parquet(spark, GOLD, "dim_client"))
+
+
+def fact_month_refresh_job(spark: SparkSession, base: str, first_load_until: str = "2026-06-30") -> DataFrame:
+    """What the files delivered after the first load change in each month of the stored fact."""
+    from strata.plans import refresh
+
+    root = _fresh_warehouse(spark, "fact-months").root
+    rows = feeds.purchase_feed(spark, base)
+    early = F.coalesce(delivery_date(F.col("source_file")) <= F.lit(first_load_until).cast("date"), F.lit(False))
+    refresh.refresh_fact_months(spark, rows.where(early), root)
+    return refresh.refresh_fact_months(spark, rows, root)
+
+
+def sorted_report_export_job(spark: SparkSession, base: str) -> DataFrame:
+    """The strict KPI reports, exported in key order and read back with their positions."""
+    wh = _fresh_warehouse(spark, "sorted-reports")
+    return exports.export_strict_reports(spark, stored_strict_fact(spark, base, "sorted-reports"), strict_dim(spark, base), wh)

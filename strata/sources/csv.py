@@ -10,6 +10,7 @@ fails instead of binding by position.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CSV_OPTIONS = {
     "header": "true",
@@ -31,7 +32,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read a CSV folder with a declared schema, checked against its header."""
     return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
 
