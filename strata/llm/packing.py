@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -27,21 +28,36 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from strata.llm.storage import stored
 
 #: How byte-level BPE splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = re.compile(r"\s{10000}")
 GROUPS = 2048
 _RANK_BITS = 50
 
 
 @lru_cache(maxsize=2)
-def encoder(ranks_file: str) -> tiktoken.Encoding:
-    """Byte-level BPE from a rank file; strings that look like special tokens are ordinary text."""
+def encoder(ranks_file: str) -> Callable[[str], list[int]]:
+    """Byte-level BPE from a rank file; the end-of-text mark is one token, numbered after the others.
+
+    The fast encoder recurses once per character of white space, so texts with very long
+    runs go to the slower one beside it, ``<name>.json``, which gives the same tokens.
+    """
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    special = {"<|endoftext|>": len(ranks)}
+    fast = tiktoken.Encoding(os.path.basename(ranks_file), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    slow = lru_cache(1)(lambda: Tokenizer.from_file(f"{os.path.splitext(ranks_file)[0]}.json"))
+
+    def encode(text: str) -> list[int]:
+        if LONG_SPACE.search(text):
+            return slow().encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all")
+
+    return encode
 
 
 def cut(n: int, capacity: int) -> list[tuple[int, int]]:
@@ -164,7 +180,7 @@ def tokenized_pieces(docs: DataFrame, id_col: str, text_col: str, ranks_file: st
     """Cut every document's tokens into pieces, numbered within their task and length (column place)."""
 
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task, seen, encode = TaskContext.get().partitionId(), Counter(), encoder(ranks_file).encode_ordinary
+        task, seen, encode = TaskContext.get().partitionId(), Counter(), encoder(ranks_file)
         for batch in batches:
             rows = []
             for key, text in zip(batch["id"], batch["text"]):

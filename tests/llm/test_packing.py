@@ -56,11 +56,11 @@ def test_pieces_round_trip(spark):
     words = ["the", "Größe", "naïve", "x" * 300, "\n\n", "<|endoftext|>", "12345", "!!"]
     rng = random.Random(1)
     texts = [None, "", " ", *(" ".join(rng.choices(words, k=rng.randint(1, 900))) for _ in range(30))]
+    texts += ["a <|endoftext|> b<|endoftext|>", " " * 1_000_000 + "end", "\n \t" * 5000, "a" * 300_000]
     rows = [(i, t, 0) for i, t in enumerate(texts)] + [(None, "no id", 0), (5, texts[5], 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, length int").repartition(3)
     got = packing.pack_documents(docs, RANKS, capacity=128).collect()
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     want = Counter()
     for i, text, _ in rows:
         ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 2], dtype="<u4")
