@@ -41,7 +41,10 @@ FURNITURE_WORDS = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice popup promo related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 #: Words that such a name may have besides: main-menu, social-links. Others make it a name of something else: category-social, right-sidebar.
-BESIDE = frozenset("area block bottom box buttons container icons inner item items links list main posts primary secondary section site top wrap wrapper".split())
+BESIDE = frozenset(
+    "area articles block bottom box buttons container form icons inner item items links list main posts primary reader readers "
+    "secondary section site slot stories thread top unit user users wrap wrapper".split()
+)
 MAIN = frozenset(["article", "main"])
 #: Elements that no class makes furniture.
 WHOLE = frozenset(["html", "body", "main"])
@@ -49,6 +52,7 @@ WHOLE = frozenset(["html", "body", "main"])
 TEXT_LEVEL = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption caption".split())
 #: Elements that close an open element of the same kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Deeper elements count as part of the one above, but for furniture.
 MAX_DEPTH = 48
 
 
@@ -80,6 +84,7 @@ class Node:
         self.tag, main, self.named = read_label(label)
         self.main = main or bool(parent and parent.main)
         self.root = parent.root if parent else self
+        self.plain = self.tag in FURNITURE or (self.tag == "header" and not self.main)
         self.mains = 0  # article and main elements from here down
         node = self if self.tag in MAIN else None
         while node:
@@ -89,7 +94,7 @@ class Node:
     @cached_property
     def furniture(self) -> bool:
         """Known once the page is read, as names do not count on an element that holds all its articles."""
-        if self.parent and self.parent.furniture or self.tag in FURNITURE or (self.tag == "header" and not self.main):
+        if self.parent and self.parent.furniture or self.plain:
             return True
         return self.named and self.tag not in WHOLE and not 0 < self.mains == self.root.mains
 
@@ -153,7 +158,12 @@ class Page(HTMLParser):
         parent = self.open[-1][1]
         label = ".".join([tag, *sorted(names)])
         self.counts[tag] += 1
-        self.open.append((tag, parent.child(label) if len(self.open) < MAX_DEPTH else parent))
+        if len(self.open) >= MAX_DEPTH:
+            known = parent.plain or parent.named
+            if known or not (tag in FURNITURE or (tag == "header" and not parent.main) or any(map(names_furniture, names))):
+                self.open.append((tag, parent))
+                return
+        self.open.append((tag, parent.child(label)))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a" and self.in_link:
@@ -321,7 +331,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     Returns one row per input row: the id, url and text. White space within a block
     is one space and blocks are joined by one. NULL and empty pages, and pages of
     nothing but furniture, have an empty text. Pages without a host share a wrapper.
-    Nodes deeper than MAX_DEPTH count as part of the one above.
+    Elements deeper than MAX_DEPTH count as part of the one above, but for furniture.
     """
     own = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
 

@@ -50,6 +50,15 @@ def test_names_of_the_layout_do_not_hide_the_text(spark):
     assert texts(spark, rows) == dict.fromkeys(range(len(pages)), "The text.")
 
 
+def test_furniture_goes_at_any_depth_and_under_compound_names(spark):
+    inner = "<p>Text</p><script>var x</script><nav>Menu <div>more</div></nav><div class='menu'><div>Home</div></div><p>and more</p>"
+    pages = ["<div>" * n + inner + "</div>" * n for n in (3, 46, 47, 48, 50, 400)]
+    extras = ["class='ad-slot'", "class='related-articles'", "id='user-comments'", "class='comment-form'"]
+    pages += [f"<article><p>Text and more</p></article><div {e}><p>Else</p></div>" for e in extras]
+    rows = [(k, f"http://h{k}.example/", page) for k, page in enumerate(pages)]
+    assert texts(spark, rows) == dict.fromkeys(range(len(pages)), "Text and more")
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 3000 + "low" + "</div>" * 3000
     rows = [(1, "http://h.example/", None), (2, None, ""), (None, "http://[bad", "plain text"), (4, "x", "<nav>only</nav>"), (5, "http://h.example/", deep)]
