@@ -15,7 +15,7 @@ DECIMAL_RE = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # An integer id as a data line may write it: blanks, sign, digits, '.0'.
 INTEGER_ID_RE = r"^\s*[+-]?[0-9]+(\.0)?\s*$"
 # An integer with an optional fraction that truncates (strict profile).
-TRUNCATING_ID_RE = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+TRUNCATING_ID_RE = r"^\s*[+-]?[0-9]+(\.[0-9]*)?\s*$"
 # A plain integer: optional minus and digits, nothing else.
 PLAIN_INTEGER_RE = r"^-?[0-9]+$"
 DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.labels import delivery_date
 from strata.functions.missing import null_missing_word
 from strata.functions.money import money, to_double
 from strata.operators.cleaning import normalize_client_rows
@@ -17,10 +18,9 @@ def client_versions(clients: DataFrame) -> DataFrame:
     """One row per version of a client: its values, valid_from and valid_to (NULL while current).
 
     The last line of a delivery day counts. Successive days with equal values are
-    one version, so lines sent again change nothing.
+    one version, so lines sent again change nothing. A file without a date in its path comes first.
     """
-    delivery = F.to_date(F.regexp_extract("source_file", r"/(\d{4}-\d{2}-\d{2})/", 1))
-    rows = normalize_client_rows(clients).where(F.col("id_client").isNotNull()).withColumn("valid_from", delivery)
+    rows = normalize_client_rows(clients).where(F.col("id_client").isNotNull()).withColumn("valid_from", delivery_date(F.col("source_file")))
     daily = keep_first(rows, ["id_client", "valid_from"], last=True).withColumn("_state", F.struct(*STATE))
     days = Window.partitionBy("id_client").orderBy("valid_from")
     starts = daily.withColumn("_before", F.lag("_state").over(days)).where(

@@ -13,7 +13,9 @@ them see the same partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.money import money, to_double
@@ -95,14 +97,16 @@ def amount_histogram(fact: DataFrame, bins: int = 20) -> DataFrame:
     vals = fact.select(money(F.col("montant")).alias("x")).where(F.col("x").isNotNull())
     bounds = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
     span = F.col("hi") - F.col("lo")
-    scaled = (F.col("x") - F.col("lo")) * bins  # exact: compare against k * span
-    approx = F.floor(F.try_divide(scaled, span)).cast("int")
-    fixed = (
-        F.when(span == 0, F.lit(0))
-        .when(approx * span > scaled, approx - 1)
-        .when((approx + 1) * span <= scaled, approx + 1)
-        .otherwise(approx)
-    )
+
+    def place(x: Column, span: Column, factor: str) -> Column:
+        scaled = x * F.lit(bins).cast(factor)  # compared against k * span
+        k = F.floor(F.try_divide(scaled, span)).cast(factor)
+        return F.when(span == 0, 0).when(k * span > scaled, k - 1).when((k + 1) * span <= scaled, k + 1).otherwise(k).cast("int")
+
+    # Products keep all eight decimals below 10^22; larger spans are compared to six.
+    x, lo, hi = (F.col(c).try_cast("decimal(30,8)") for c in ("x", "lo", "hi"))
+    exact = place(x - lo, hi - lo, "decimal(3,0)")
+    fixed = F.when(span < F.lit(Decimal(10**21)), exact).otherwise(place(F.col("x") - F.col("lo"), span, "int"))
     b = F.least(F.lit(bins), fixed + 1)
     counted = vals.crossJoin(F.broadcast(bounds)).groupBy(b.alias("bin"), "lo", "hi").agg(F.count(F.lit(1)).alias("n"))
     width = (F.col("hi") - F.col("lo")) / bins

@@ -120,26 +120,22 @@ def append_first_seen(
     granularity: str = "day",
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Append the cleaned rows of the run's new files whose key no committed chunk holds.
+    """Clean the run's new files into a chunk, and keep the first row per key over all chunks.
 
-    ``clean`` keeps the first row per key in file order within the new
-    files; the anti-join drops keys that earlier chunks already hold.
-    Returns the rows of all committed chunks.
+    ``clean`` keeps the first row per key in file order within the new files. Chunks
+    are not thinned against each other, so a file that comes late but stands earlier
+    in file order still wins. Returns None when no chunk is committed.
     """
     ledger = Ledger(spark, f"{table_dir}/_ledger")
     pending = new_files(rows, ledger, lambda f: batch_label(f, granularity), stop_after)
     if not pending.isEmpty():
-        cleaned = clean(rows_of(rows, pending))
-        earlier = ledger.chunks()
-        if earlier:
-            cleaned = cleaned.join(_read_chunks(spark, table_dir, earlier).select(*key), list(key), "left_anti")
         chunk = ledger.last_version() + 1
-        cleaned.write.mode("overwrite").parquet(_chunk_dir(table_dir, chunk))
+        clean(rows_of(rows, pending)).write.mode("overwrite").parquet(_chunk_dir(table_dir, chunk))
         ledger.commit(pending, chunk)
     chunks = ledger.chunks()
     if not chunks:
         return None
-    return _read_chunks(spark, table_dir, chunks)
+    return keep_first(_read_chunks(spark, table_dir, chunks), key)
 
 
 def _chunk_dir(table_dir: str, chunk: int) -> str:

@@ -357,7 +357,7 @@ def landing_header_check(spark: SparkSession, base: str) -> DataFrame:
 def source_manifest(spark: SparkSession, base: str) -> DataFrame:
     lines = feeds.landing_lines(spark, base)
     landing.require_csv_files(lines)
-    return landing.manifest(lines.where(F.col("file_path").endswith(".csv")))
+    return landing.manifest(lines)
 
 
 def landing_validation_quarantine(spark: SparkSession, base: str) -> DataFrame:

@@ -10,7 +10,7 @@ import math
 
 import pytest
 
-from strata.operators import cleaning
+from strata.operators import cleaning, stats
 from strata.plans import incremental
 from strata.sources.feeds import CLIENT_FEED_SCHEMA, PURCHASE_FEED_SCHEMA
 from strata.streaming import jobs as streams
@@ -190,3 +190,20 @@ def test_stream_client_upsert_matches_brute_force(spark, tmp_path):
     _deliver(spark, CLIENTS, CLIENT_FEED_SCHEMA, f"{source}/d=2", files[1:])
     dim = streams.client_upsert(spark, source, root, ckpt)
     assert sorted(tuple(r) for r in dim.collect()) == expected_client_upsert()
+
+
+def test_an_earlier_file_that_comes_late_keeps_its_row(spark, tmp_path):
+    late = [(1, 1, "2026-01-05", "5", "A", "sources/purchases/2026-02-01/p.csv", 2)]  # made up
+    rows = [(1, 1, "2026-01-05", "5", "B", "sources/purchases/2026-02-02/p.csv", 2)]
+    key = ["id_achat", "id_client", "date_achat", "montant"]
+    for part in (rows, rows + late):
+        feed = spark.createDataFrame(part, PURCHASE_FEED_SCHEMA)
+        out = incremental.append_first_seen(spark, str(tmp_path / "t"), feed, key, cleaning.clean_purchases_strict)
+    assert [r.produit for r in out.collect()] == ["A"]
+
+
+def test_histogram_bins_are_exact_to_eight_decimals(spark):
+    amounts = spark.createDataFrame([(0.0,), (0.00000019,), (0.000002,)], "montant double")
+    assert {r.bin: r.n for r in stats.amount_histogram(amounts).collect()} == {1: 1, 2: 1, 20: 1}
+    huge = spark.createDataFrame([(0.0,), (6e24,), (1e25,)], "montant double")
+    assert {r.bin: r.n for r in stats.amount_histogram(huge).collect()} == {1: 1, 13: 1, 20: 1}
