@@ -39,5 +39,26 @@ def test_notices_allow_changed_words_but_not_in_the_key_phrase(spark):
     assert got[1].n_base == 0 and got[1].score == 1.0 and 0.8 < got[2].score < 1 and got[5].base_labels == "cc-by"
 
 
+def test_every_notice_within_the_share_is_found():
+    """Any two words of a 17-word notice may be replaced, left out or have a word added before them."""
+    known = licenses.templates(licenses.PHRASES, licenses.NOTICES, 0.8)
+    rng = random.Random(5)
+    for template in (t for t in known if not t.named and len(t.words) >= 10):
+        index = licenses.Index(known, {w: rng.random() for t in known for w in t.words})
+        free = [k for k in range(len(template.words)) if not template.key <= k < template.key_end]
+        for _ in range(40):
+            words = [[w] for w in template.words]
+            for k in rng.sample(free, min(len(free), 2)):
+                words[k] = rng.choice([[b"other"], [], [b"added", *words[k]]])
+            file = [b"before"] * rng.randint(0, 3) + [w for part in words for w in part] + [b"after"] * rng.randint(0, 3)
+            assert template.label in {t.label for t, _, _ in index.places(file)}
+
+
+def test_very_long_text(spark):
+    text = "word " * 1_000_000 + "mit license " + "word " * 1_000_000
+    (row,) = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert (row.n_words, row.n_base, row.first_word, row.labels) == (2_000_002, 1, 1_000_000, "mit")
+
+
 def test_empty_table(spark):
     assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
