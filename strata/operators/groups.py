@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.missing import is_missing_word
+from strata.functions.missing import is_missing_word, null_missing_word
+from strata.functions.money import money_sum, to_double
 from strata.operators.cleaning import normalize_email
 from strata.session import stored
 
@@ -50,3 +51,29 @@ def client_identity_groups(clients: DataFrame) -> DataFrame:
     named = ids.join(groups, ids.id_client == groups.node, "left").select("id_client", F.coalesce("component", "id_client").alias("group_id"))
     sizes = named.groupBy("group_id").agg(F.count("*").alias("clients"))
     return named.join(sizes, "group_id").select("id_client", "group_id", "clients")
+
+
+def client_keys(groups: DataFrame, fact: DataFrame) -> DataFrame:
+    """Which person every client id belongs to: (id_client, client_key), ids known only from purchases included."""
+    grouped = groups.select("id_client", F.col("group_id").alias("client_key"))
+    bought = fact.select("id_client").distinct().join(grouped, "id_client", "left_anti")
+    return grouped.union(bought.select("id_client", "id_client"))
+
+
+def unified_clients(clients: DataFrame, fact: DataFrame, keys: DataFrame) -> DataFrame:
+    """One record per person: number of ids, newest known name, address and country, purchases and revenue.
+
+    Each detail is taken from the last line in file order that has it. Lines and purchases
+    are reduced to one row per id before they meet the keys, so heavy clients join as one row.
+    """
+    columns = {"nom": F.col("nom"), "email": normalize_email(F.col("email")), "pays": F.col("pays")}
+    known = {c: F.when(null_missing_word(F.col(c)).isNotNull(), F.struct("source_file", "line_no", v.alias("v"))) for c, v in columns.items()}
+    newest = clients.groupBy("id_client").agg(*(F.max(v).alias(c) for c, v in known.items()))
+    bought = fact.groupBy("id_client").agg(F.count(F.lit(1)).alias("n"), money_sum(F.col("montant")).alias("rev"))
+    people = keys.join(newest, "id_client", "left").join(bought, "id_client", "left").groupBy("client_key")
+    return people.agg(
+        F.count(F.lit(1)).alias("ids"),
+        *(F.max(c)["v"].alias(c) for c in columns),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("purchases"),
+        F.coalesce(to_double(F.sum("rev")), F.lit(0.0)).alias("revenue"),
+    )

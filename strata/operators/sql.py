@@ -509,3 +509,32 @@ COUNTRY_REVENUE_AT_PURCHASE_SQL = _with_fact(
       FROM fact f)
     WHERE pays IS NOT NULL AND pays NOT IN ({_WORDS}) GROUP BY pays, month"""
 )
+
+REVENUE_CUBE_SQL = f"""
+WITH {STRICT_FACT_CTES}, {STRICT_DIM_CTES}
+SELECT pays, produit, month, grouping(pays) = 1 AS all_countries, grouping(produit) = 1 AS all_products,
+       grouping(month) = 1 AS all_months, count(*) AS purchases,
+       CAST(sum(CAST(montant AS {_MONEY})) AS DOUBLE) AS revenue, count(DISTINCT id_client) AS buyers
+FROM (SELECT f.id_client, d.pays, f.produit, f.month, f.montant FROM fact f LEFT JOIN dim d USING (id_client))
+GROUP BY CUBE (pays, produit, month)
+HAVING count(*) > 0
+"""
+
+REVENUE_CHANGE_DRIVERS_SQL = f"""
+WITH {STRICT_FACT_CTES},
+months AS (SELECT month, lag(month) OVER (ORDER BY month) AS before FROM (SELECT DISTINCT month FROM fact)),
+active AS (SELECT id_client, month, sum(CAST(montant AS {_MONEY})) AS rev FROM fact GROUP BY ALL),
+pairs AS (
+  SELECT m.month, c.id_client, a.rev AS now, b.rev AS past,
+         EXISTS (SELECT 1 FROM active e WHERE e.id_client = c.id_client AND e.month < m.month) AS known
+  FROM months m JOIN active c ON c.month IN (m.month, m.before)
+  LEFT JOIN active a ON a.id_client = c.id_client AND a.month = m.month
+  LEFT JOIN active b ON b.id_client = c.id_client AND b.month = m.before
+  GROUP BY ALL)
+SELECT month, CAST(sum(coalesce(now, 0) - coalesce(past, 0)) AS DOUBLE) AS revenue_change,
+       CAST(coalesce(sum(now) FILTER (NOT known), 0) AS DOUBLE) AS new_revenue,
+       CAST(coalesce(sum(now) FILTER (known AND past IS NULL), 0) AS DOUBLE) AS returning_revenue,
+       CAST(coalesce(sum(now - past), 0) AS DOUBLE) AS continuing_change,
+       CAST(coalesce(-sum(past) FILTER (now IS NULL), 0) AS DOUBLE) AS lost_revenue
+FROM pairs GROUP BY month
+"""

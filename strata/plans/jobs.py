@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import cleaning, kpis, modeling, stats
+from strata.operators import cleaning, groups, kpis, modeling, stats
 from strata.sources import landing
 from strata.sources.csv import read_csv, write_csv
 from strata.sources.layers import BRONZE, GOLD, SILVER, Warehouse
@@ -140,3 +140,13 @@ def gold_lenient_job(spark: SparkSession, wh: Warehouse) -> DataFrame:
     purchases = wh.read_parquet(spark, SILVER, "purchases_clean")
     wh.write_parquet(kpis.country_month_kpi(purchases, clients), GOLD, "kpi_ca_pays_mensuel")
     return wh.read_parquet(spark, GOLD, "kpi_ca_pays_mensuel")
+
+
+def unify_clients(clients: DataFrame, fact: DataFrame, wh: Warehouse) -> DataFrame:
+    """One client record per person in gold, with the key of every client id and the fact carrying that key."""
+    spark = clients.sparkSession
+    wh.write_parquet(groups.client_keys(groups.client_identity_groups(clients), fact), GOLD, "client_keys")
+    keys = wh.read_parquet(spark, GOLD, "client_keys")
+    wh.write_parquet(fact.join(keys, "id_client", "left"), GOLD, "fact_purchases")
+    wh.write_parquet(groups.unified_clients(clients, fact, keys), GOLD, "unified_clients")
+    return wh.read_parquet(spark, GOLD, "unified_clients")

@@ -191,6 +191,15 @@ def product_cross_sell(spark: SparkSession, base: str) -> DataFrame:
     return buyers.product_cross_sell(strict_fact(spark, base))
 
 
+def revenue_cube_job(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue for every combination of country, product and month, written to the gold layer and read back."""
+    return _stored_in_gold(buyers.revenue_cube(strict_fact(spark, base), strict_dim(spark, base)), "revenue_cube")
+
+
+def revenue_change_drivers(spark: SparkSession, base: str) -> DataFrame:
+    return buyers.revenue_change_drivers(strict_fact(spark, base))
+
+
 def client_history_job(spark: SparkSession, base: str) -> DataFrame:
     """Every version of every client, written to the gold layer and read back."""
     return _stored_in_gold(history.client_versions(feeds.client_feed(spark, base)), "client_history")
@@ -292,6 +301,11 @@ def client_identity_groups(spark: SparkSession, base: str) -> DataFrame:
     return groups.client_identity_groups(feeds.client_feed(spark, base))
 
 
+def unified_client_job(spark: SparkSession, base: str) -> DataFrame:
+    """One client record per person; also stores which id belongs to whom and the fact with that key."""
+    return jobs.unify_clients(feeds.client_feed(spark, base), stored_strict_fact(spark, base, "unified-fact"), _fresh_warehouse(spark, "unified-clients"))
+
+
 def client_version_changes(spark: SparkSession, base: str) -> DataFrame:
     return audits.client_version_changes(feeds.client_feed(spark, base))
 
