@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from strata.functions.money import money, to_double
-from strata.operators import audits, cleaning, kpis, modeling
+from strata.operators import audits, buyers, cleaning, kpis, modeling
 from strata.sources.feeds import CLIENT_FEED_SCHEMA
 from tests import fixtures
 
@@ -99,3 +99,21 @@ def test_reach_counts_each_buyer_once_per_product_and_month(spark):
     ]
     got = {(r.produit, r.month): (r.buyers, r.purchases, r.revenue, r.purchases_per_buyer) for r in kpis.product_client_reach(_strict_fact(spark, rows)).collect()}
     assert got == {("Mouse", "2025-01"): (2, 3, 25.0, 1.5), ("Mouse", "2025-02"): (1, 1, 10.0, 1.0)}
+
+
+def test_cube_sums_rows_before_it_forms_subtotals(spark):
+    """Clients are not repeated for every subtotal; buyers of several products and months count once in each total."""
+    rows = [(k, k % 3, f"2025-0{1 + k % 4}-06", f"{k}.25", ("Mouse", "Desk")[k % 2]) for k in range(24)]
+    fact = _strict_fact(spark, rows)
+    cube = buyers.revenue_cube(fact, _strict_dim(spark))
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("id_client" in line for line in plan.splitlines() if "Expand" in line)
+    got = {(r.produit, r.month): (r.purchases, r.buyers) for r in cube.where("all_countries").collect()}
+    facts = [(r.produit, r.month, r.id_client) for r in fact.collect()]
+    want = {}
+    for produit in ("Mouse", "Desk", None):
+        for month in {m for _, m, _ in facts} | {None}:
+            some = [c for p, m, c in facts if produit in (p, None) and month in (m, None)]
+            if some:
+                want[produit, month] = len(some), len(set(some))
+    assert got == want
