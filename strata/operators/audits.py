@@ -118,21 +118,27 @@ def duplicate_purchase_audit(feed: DataFrame) -> DataFrame:
     )
 
 
-def file_quality_report(purchases: DataFrame, clients: DataFrame) -> DataFrame:
-    """Per purchase source file: rows, lines, missing and negative amounts, late and orphan rows."""
+def file_quality_report(purchases: DataFrame, clients: DataFrame, rows_per_task: int = 500_000) -> DataFrame:
+    """Per purchase source file: rows, lines, missing and negative amounts, late and orphan rows.
+
+    Copies of a line are counted together first. Nearly every line is a group of its own, so
+    rows are dealt out by line, ``rows_per_task`` to a task, instead of being combined where they are read.
+    """
     flagged = with_delivery_lag(purchases).join(
         orphan_client_ids(purchases, clients).withColumn("_orphan", F.lit(True)), "id_client", "left"
     )
     amt = lenient_amount(F.col("montant"))
-    return flagged.groupBy("source_file").agg(
-        F.first("delivery_date").alias("delivery_date"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("line_no").alias("lines"),
-        F.count_if(F.col("montant").isNull() | is_missing_word(F.col("montant"))).alias("missing_amounts"),
-        F.count_if(amt < 0).alias("negative_amounts"),
-        F.count_if(F.col("lag_days") > LATE_AFTER_DAYS).alias("late_rows"),
-        F.count_if(F.col("_orphan").isNotNull()).alias("orphan_rows"),
-    )
+    counted = {
+        "missing_amounts": F.col("montant").isNull() | is_missing_word(F.col("montant")),
+        "negative_amounts": amt < 0,
+        "late_rows": F.col("lag_days") > LATE_AFTER_DAYS,
+        "orphan_rows": F.col("_orphan").isNotNull(),
+    }
+    rows = flagged.select(*ORDER, *(F.coalesce(flag, F.lit(False)).alias(c) for c, flag in counted.items()))
+    tasks = 1 + purchases.count() // rows_per_task
+    lines = rows.repartition(tasks, *ORDER).groupBy(*ORDER).agg(F.count(F.lit(1)).alias("rows"), *(F.count_if(c).alias(c) for c in counted))
+    files = lines.groupBy("source_file").agg(F.sum("rows").alias("rows"), F.count("line_no").alias("lines"), *(F.sum(c).alias(c) for c in counted))
+    return files.select("source_file", delivery_date(F.col("source_file")).alias("delivery_date"), "rows", "lines", *counted)
 
 
 def email_conflicts(clients: DataFrame) -> DataFrame:

@@ -117,3 +117,13 @@ def test_cube_sums_rows_before_it_forms_subtotals(spark):
             if some:
                 want[produit, month] = len(some), len(set(some))
     assert got == want
+
+
+def test_file_report_deals_lines_out_to_tasks(spark):
+    """A line loaded twice counts twice among the rows and once among the lines."""
+    purchases = fixtures.purchase_feed(spark, [(k, 1, "2025-01-06", "-1.00", "Mouse") for k in range(20)])
+    twice = purchases.union(purchases)
+    for rows_per_task in (3, 500_000):
+        got = audits.file_quality_report(twice, fixtures.client_feed(spark), rows_per_task).collect()
+        assert sum(r.rows for r in got) == sum(r.negative_amounts for r in got) == 40
+        assert sum(r.lines for r in got) == 20
