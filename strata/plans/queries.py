@@ -505,7 +505,8 @@ def strict_refresh_job(spark: SparkSession, base: str) -> DataFrame:
 
     root = _fresh_warehouse(spark, "strict-refresh").root
     wh = refresh.refresh_strict(spark, feeds.client_feed(spark, base), feeds.purchase_feed(spark, base), feeds.landing_lines(spark, base), root)
-    return reports.kpi_bundle(wh.read_parquet(spark, GOLD, "fact_purchases"), wh.read_parquet(spark, GOLD, "dim_client"))
+    tables = ("kpi_volume_revenue", "kpi_revenue_country", "kpi_monthly_growth", "kpi_stats")
+    return reports.bundle(*(wh.read_parquet(spark, GOLD, t) for t in tables))
 
 
 def fact_month_refresh_job(spark: SparkSession, base: str, first_load_until: str = "2026-06-30") -> DataFrame:

@@ -36,17 +36,19 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def kpi_bundle(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """All strict gold KPIs and statistics as (kpi, key, metric, value)."""
+    return bundle(
+        kpis.daily_volume_revenue(fact), kpis.revenue_by_country(fact, dim), kpis.monthly_revenue_growth(fact), stats.amount_summary_stats(fact)
+    )
+
+
+def bundle(volume: DataFrame, countries: DataFrame, growth: DataFrame, amounts: DataFrame) -> DataFrame:
+    """The three KPI tables and the amount statistics as (kpi, key, metric, value)."""
     return _union(
         [
-            long_form(kpis.daily_volume_revenue(fact), {"kpi": "volume_revenue"}, F.date_format("day", "yyyy-MM-dd"), ["total_purchases", "total_revenue"]),
-            long_form(kpis.revenue_by_country(fact, dim), {"kpi": "revenue_country"}, F.col("pays"), ["total_revenue"]),
-            long_form(kpis.monthly_revenue_growth(fact), {"kpi": "monthly_growth"}, F.col("month"), ["total_revenue", "growth_rate"]),
-            long_form(
-                stats.amount_summary_stats(fact),
-                {"kpi": "stats"},
-                F.lit("all"),
-                ["avg_purchase_value", "median_purchase_value", "std_purchase_value"],
-            ),
+            long_form(volume, {"kpi": "volume_revenue"}, F.date_format("day", "yyyy-MM-dd"), ["total_purchases", "total_revenue"]),
+            long_form(countries, {"kpi": "revenue_country"}, F.col("pays"), ["total_revenue"]),
+            long_form(growth, {"kpi": "monthly_growth"}, F.col("month"), ["total_revenue", "growth_rate"]),
+            long_form(amounts, {"kpi": "stats"}, F.lit("all"), ["avg_purchase_value", "median_purchase_value", "std_purchase_value"]),
         ]
     )
 

@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from strata.plans import incremental, jobs, refresh, reports
+from strata.operators import stats
+from strata.plans import incremental, jobs, queries, refresh, reports
 from strata.sources import feeds
 from strata.sources.layers import Warehouse
 
@@ -125,3 +126,12 @@ def test_an_earlier_file_that_comes_late_wins_its_month(spark, tmp_path):
     got = refresh.refresh_fact_months(spark, spark.createDataFrame(rows, feeds.PURCHASE_FEED_SCHEMA), str(tmp_path)).collect()
     assert {r.month: r.rewritten for r in got} == {"2026-01": True, "2026-03": False}
     assert [r.produit for r in spark.read.parquet(f"{tmp_path}/fact").orderBy("id_achat").collect()] == ["A", "C"]
+
+
+def test_strict_refresh_reports_the_stored_kpis(spark, sf0001, monkeypatch):
+    """Every KPI is computed once, when it is stored."""
+    runs, own = [], stats.amount_summary_stats
+    monkeypatch.setattr(stats, "amount_summary_stats", lambda fact: runs.append(1) or own(fact))
+    report = queries.strict_refresh_job(spark, sf0001)
+    assert {r.kpi for r in report.select("kpi").distinct().collect()} == {"volume_revenue", "revenue_country", "monthly_growth", "stats"}
+    assert len(runs) == 1
