@@ -1,7 +1,7 @@
 """Benchmark items that documents hold, word for word or reworded.
 
 Passages and items are compared in a latent space, a randomised singular value
-decomposition of TF-IDF passages, where a passage's vector is the sum of its words' vectors.
+decomposition of the TF-IDF rows of all texts, where a passage's vector is the sum of its words' vectors.
 Passages with a high cosine are candidates for paraphrases. Some exact copies are far from
 their item there, so passages that hold enough of an item's rarest words, or of its answer,
 are candidates too, whatever their cosine. The longest common subsequence of words decides:
@@ -26,6 +26,7 @@ from strata.llm.storage import stored
 from strata.llm.suffix_dedup import spans
 
 TERMS = 1 << 14
+SLICE = 1 << 10  # rows of a matrix that are summed together
 SEGMENT = 1 << 15
 BUCKETS = 1 << 12  # of terms, for counting the words that a passage and an item share
 CELL = 4  # words whose latent vectors are summed once for all passages
@@ -46,69 +47,97 @@ class Terms(dict):
         return number
 
 
-def term_weights(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency of every term over all documents (column text)."""
+def term_sets(docs: DataFrame) -> DataFrame:
+    """The distinct terms of every document (column text) in full, with a hash of its text: (h, terms)."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = Terms()
+        for batch in batches:
+            for k in range(0, batch.num_rows, 1024):
+                some = batch.slice(k, 1024)
+                found = [[*{terms[w] for w in set(plain_words(text.as_py()))}] for text in some["text"]]
+                yield pa.RecordBatch.from_arrays([some["h"], pa.array(found, pa.list_(pa.int16()))], ["h", "terms"])
+
+    return stored(docs.select(F.xxhash64("text").alias("h"), "text").mapInArrow(find, "h long, terms array<short>"), "terms")
+
+
+def summed(parts: DataFrame, rows: int, columns: int) -> np.ndarray:
+    """Sum of the matrices that tasks return as slices of SLICE rows (slice, part). Only the sum reaches the driver."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for name, part in zip(*(c.to_pylist() for c in batch.columns)):
+                total[name] = total.get(name, 0) + np.frombuffer(part, np.float32).astype(np.float64)
+        for name, part in total.items():
+            yield pa.RecordBatch.from_pydict({"slice": [name], "part": [part.tobytes()]})
+
+    out = np.zeros((rows, columns))
+    for row in parts.repartition("slice").mapInArrow(add, "slice long, part binary").collect():
+        out[row["slice"] * SLICE : (row["slice"] + 1) * SLICE] = np.frombuffer(row["part"]).reshape(-1, columns)
+    return out
+
+
+def slices(matrix: np.ndarray) -> pa.RecordBatch:
+    """A task's matrix for :func:`summed`."""
+    parts = [matrix[k : k + SLICE].astype(np.float32).tobytes() for k in range(0, len(matrix), SLICE)]
+    return pa.RecordBatch.from_pydict({"slice": [*range(len(parts))], "part": parts})
+
+
+def term_weights(sets: DataFrame) -> np.ndarray:
+    """Inverse document frequency of every term over all documents (column terms)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, terms = np.zeros(TERMS + 1, np.int64), Terms()
+        seen = np.zeros(TERMS + 1, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                found = set(map(terms.__getitem__, set(plain_words(text.as_py()))))
-                seen[[*found, TERMS]] += 1
+            seen[:TERMS] += np.bincount(batch.column(0).flatten().to_numpy(), minlength=TERMS)
+            seen[TERMS] += batch.num_rows
         used = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], ["term", "docs"])
 
-    rows = docs.select("text").mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
+    rows = sets.select("terms").mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
     seen = np.zeros(TERMS + 1)
     for row in rows.collect():  # TERMS + 1 rows at most
         seen[row.term] = row.docs
     return np.log((1 + seen[TERMS]) / (1 + seen[:TERMS])).astype(np.float32) + np.float32(0.01)
 
 
-def latent_space(docs: DataFrame, weights: np.ndarray, rank: int, max_passages: int, common: int = 0, words: int = 48) -> np.ndarray:
-    """Latent vector of every term, weighted: a randomised SVD of one passage per distinct text, of at most ``max_passages``.
+def latent_space(sets: DataFrame, weights: np.ndarray, rank: int, common: int = 0) -> np.ndarray:
+    """Latent vector of every term, weighted: a randomised SVD of the TF-IDF rows of all distinct texts (h, terms).
 
     The first ``common`` directions are left out: they tell languages and everyday words apart,
     which makes all passages of one language look alike.
-    Tasks multiply their passages with the current basis and return a matrix of
-    terms by rank, so the passages themselves never leave Spark.
+    Tasks multiply their texts with the current basis and return a matrix of
+    terms by rank, so the texts themselves never leave Spark.
     """
-
-    @F.pandas_udf("array<int>")
-    def passage(texts):
-        out, terms = [], Terms()
-        for tokens in map(plain_words, texts):
-            start = zlib.crc32(b" ".join(tokens[:9])) % max(1, len(tokens) - words + 1)
-            out.append([terms[w] for w in tokens[start : start + words]])
-        return texts.__class__(out)
-
-    some = docs.withColumn("h", F.xxhash64("text")).where(F.pmod("h", F.lit(max(1, docs.count()))) < 2 * max_passages)  # copies go together
-    chosen = some.select("h", passage("text").alias("terms")).where(F.size("terms") > 0).dropDuplicates(["h"])
-    chosen = stored(chosen.orderBy("h").limit(max_passages).repartition(8, "h").select("terms"), "passages")
+    texts = stored(sets.where(F.size("terms") > 0).dropDuplicates(["h"]).select("terms"), "texts")
+    width = rank + common + 8
 
     def product(basis: np.ndarray, small: bool) -> np.ndarray:
         """A'(A basis), or (A basis)'(A basis) if ``small``."""
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((basis.shape[1] if small else TERMS, basis.shape[1]), np.float32)
+            total = np.zeros((width if small else TERMS, width), np.float32)
             for batch in batches:
-                for row in batch.column(0):
-                    terms = row.values.to_numpy()
-                    w = weights[terms]
-                    image = w @ basis[terms] / (np.linalg.norm(w) + 1e-9)
+                for k in range(0, batch.num_rows, 256):
+                    lists = batch.column(0).slice(k, 256)
+                    used, at = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+                    rows = np.zeros((len(lists), len(used)), np.float32)
+                    rows[np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), at] = weights[used][at]
+                    rows /= np.linalg.norm(rows, axis=1, keepdims=True) + 1e-9
+                    image = rows @ basis[used]
                     if small:
-                        total += np.outer(image, image)
+                        total += image.T @ image
                     else:
-                        np.add.at(total, terms, np.outer(w / (np.linalg.norm(w) + 1e-9), image).astype(np.float32))
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["part"])
+                        total[used] += rows.T @ image
+            yield slices(total)
 
-        parts = chosen.mapInArrow(multiply, "part binary").toLocalIterator()
-        return sum((np.frombuffer(p.part, np.float32).reshape(-1, basis.shape[1]) for p in parts), np.zeros((1, 1)))
+        return summed(texts.mapInArrow(multiply, "slice long, part binary"), width if small else TERMS, width)
 
-    basis = np.random.default_rng(1).standard_normal((TERMS, rank + common + 8)).astype(np.float32)
+    basis = np.random.default_rng(1).standard_normal((TERMS, width)).astype(np.float32)
     for _ in range(2):
         basis = np.linalg.qr(product(basis, False) + 1e-6 * basis)[0].astype(np.float32)
-    _, turn = np.linalg.eigh(product(basis, True) + np.zeros((rank + common + 8, rank + common + 8)))
+    _, turn = np.linalg.eigh(product(basis, True))
     return (weights[:, None] * (basis @ turn[:, ::-1][:, common : common + rank])).astype(np.float32)
 
 
@@ -303,7 +332,6 @@ def find_leaks(
     close_cosine: float = 0.65,
     close_overlap: float = 0.6,
     min_answer: float = 0.5,
-    fit_passages: int = 20_000,
     block_items: int = 5_000,
 ) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
@@ -311,8 +339,8 @@ def find_leaks(
     Returns one row per pair: both ids, cosine (in the latent space) and overlap (share
     of the item's words found in order). A pair needs ``min_overlap``, or ``close_overlap``
     where a passage reaches ``close_cosine``, as paraphrases do. ``min_cosine`` can narrow
-    the search further, which can lose copies. Word counts cover all documents; the latent
-    space of ``rank`` directions after the ``common`` ones is fitted on at most ``fit_passages`` passages. Items are searched in
+    the search further, which can lose copies. Word counts and the latent
+    space, of ``rank`` directions after the ``common`` ones, cover all documents in full. Items are searched in
     blocks of ``block_items``, each in one pass over the documents, so what a task
     holds does not grow with the benchmark. ``min_answer`` is the share of the
     answer's words, one at least, that must be near; items without an answer are judged by
@@ -325,8 +353,9 @@ def find_leaks(
     asked = items.select(F.col(item_id_col).alias("id"), F.col(item_text_col).alias("text"), answer.cast("string").alias("answer"))
     asked = stored(asked.distinct(), "items")
     blocks = 1 + asked.count() // block_items
-    weights = term_weights(own)
-    space = latent_space(own, weights, rank, fit_passages, common)
+    sets = term_sets(own)
+    weights = term_weights(sets)
+    space = latent_space(sets, weights, rank, common)
     kinds = own.schema["id"].dataType.simpleString(), asked.schema["id"].dataType.simpleString()
     schema = f"id {kinds[0]}, item {kinds[1]}, cosine double, overlap double"
 

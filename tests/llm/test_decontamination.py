@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from strata.llm import decontamination
 
 
@@ -74,7 +76,7 @@ def test_copies_far_from_the_fitted_passages_are_found(spark):
     rows = [(k, " ".join(words("abcdefgh", 60) + item)) for k, item in items.items()]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     bench = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string")
-    found = decontamination.find_leaks(docs, bench, rank=4, fit_passages=5).collect()
+    found = decontamination.find_leaks(docs, bench, rank=4).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in items}
 
 
@@ -96,6 +98,19 @@ def test_paraphrases_that_only_the_latent_space_finds(spark):
     assert not pairs(close_cosine=2.0)
 
 
+def test_latent_space_covers_the_whole_of_every_text(spark):
+    """Two made-up words that only the ends of long texts hold get vectors that tell the texts apart."""
+    rows = [(" ".join([*(f"start{k}x{j}" for j in range(200)), *[("left", "right")[k % 2]] * 2]),) for k in range(40)]
+    docs = spark.createDataFrame(rows * 2, "text string").repartition(3)
+    sets = decontamination.term_sets(docs)
+    weights = decontamination.term_weights(sets)
+    terms, space = decontamination.Terms(), decontamination.latent_space(sets, weights, 39)
+    a, b = (space[terms[w]] / np.linalg.norm(space[terms[w]]) for w in (b"left", b"right"))
+    assert sets.count() == 80
+    assert np.isclose(weights[terms[b"left"]], np.log(81 / 41) + 0.01)
+    assert abs(a @ b) < 0.5
+
+
 def test_case_of_accented_letters_does_not_hide_a_copy(spark):
     item = "éléa était à la forêt où l été naît après la rosée"
     docs = spark.createDataFrame([(1, f"SOME WORDS {item.upper()} AND MORE"), (2, "à la forêt")], "doc_id long, text string")
