@@ -3,7 +3,10 @@
 Shingles are hashed into groups, and a document is a point: how many of its shingles
 fall into each. Two documents share no more shingles than the smaller counts of each
 group add up to. An R-tree keeps the largest counts below each node, so a whole
-branch is ruled out where even they are too small. What is left is compared exactly.
+branch is ruled out where even they are too small. The sets also differ in at least as
+many shingles as there are small classes that hold an odd number of one's shingles and an
+even number of the other's, which rules out nearly all other pairs before their texts are
+read. What is left is compared exactly.
 
 One tree over everything would not fit a task. Two documents that are alike enough also
 share one of their rarest shingles, so there is a tree for each such shingle:
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
@@ -31,6 +34,8 @@ GROUPS = 128
 FANOUT = 16
 #: Points of a tree, and queries that it gets at once.
 TREE_POINTS = 4096
+#: Most classes whose parity is kept for a set; a power of two.
+PARITIES = 1 << 12
 #: Counters of shingles; a power of two.
 BINS = 1 << 20
 #: Ids that are broadcast at most.
@@ -59,6 +64,33 @@ def needed(a, b, percent: int):
     return -(-percent * (a + b) // (100 + percent))
 
 
+def parities(own: np.ndarray) -> bytes:
+    """One bit per class of a set's shingles: whether it holds an odd number. There are two to four classes a shingle, PARITIES at most."""
+    bits = min(max(64, 2 << len(own).bit_length()), PARITIES)
+    return np.packbits(np.bincount((own % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def few_differences(left: tuple, right: tuple, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the parities of sets ``i`` and ``j`` allow them to be alike enough. A side is (sizes, list of parities)."""
+
+    def rows(parts: list[bytes], which: np.ndarray, width: int) -> np.ndarray:
+        used, at = np.unique(which, return_inverse=True)  # halves of a wider row add up to a narrower one
+        return np.stack([np.bitwise_xor.reduce(np.frombuffer(parts[k], np.uint64).reshape(-1, width)) for k in used])[at]
+
+    a, b = left[0][i], right[0][j]
+    shared = needed(a, b, percent)
+    allowed, possible = a + b - 2 * shared, np.minimum(a, b) >= shared
+    widths = np.minimum(*(np.array([len(x) // 8 for x in parts])[k] for (_, parts), k in ((left, i), (right, j))))
+    out = np.zeros(len(i), bool)
+    for width in np.unique(widths):
+        same = np.flatnonzero(possible & (widths == width))
+        step = max(1, (1 << 19) // width)
+        for some in (same[k : k + step] for k in range(0, len(same), step)):
+            unlike = rows(left[1], i[some], width) ^ rows(right[1], j[some], width)
+            out[some] = np.bitwise_count(unlike).sum(axis=1, dtype=np.int64) <= allowed[some]
+    return out
+
+
 def commonness(texts: DataFrame, words: int) -> np.ndarray:
     """How common the shingles of each of BINS classes are, as the number of binary digits of their count."""
 
@@ -95,7 +127,7 @@ def commonness(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def described(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document (id, text): n, two checksums of its set, its counts by group, and its rarest shingles.
+    """Per document (id, text): n, two checksums of its set, its counts by group, its parities and its rarest shingles.
 
     The rarest are so many that a set without any of them shares too few of the others.
     """
@@ -112,13 +144,13 @@ def described(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     others = -(-percent * len(own) // 100)  # so many any set alike enough shares
                     rare = own[order[: len(own) - others + 1]]
                     marks = (f.reduce(own, initial=0, dtype=np.uint64).view(np.int64) for f in (np.add, np.bitwise_xor))
-                    rows.append((len(own), *map(int, marks), counts.astype(np.int32), rare.view(np.int64)))
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays(
-                    [some["id"], *(pa.array(list(c), t) for c, t in zip(zip(*rows), kinds))], ["id", "n", "total", "mix", "counts", "rare"]
-                )
+                    rows.append((len(own), *map(int, marks), counts.astype(np.min_scalar_type(counts.max())).tobytes(), parities(own), rare.view(np.int64)))
+                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
+                names = ["id", "n", "total", "mix", "counts", "parities", "rare"]
+                yield pa.RecordBatch.from_arrays([some["id"], *(pa.array(list(c), t) for c, t in zip(zip(*rows), kinds))], names)
 
-    return docs.select("id", "text").mapInArrow(describe, "id long, n long, total long, mix long, counts array<int>, rare array<long>")
+    kinds = "id long, n long, total long, mix long, counts binary, parities binary, rare array<long>"
+    return docs.select("id", "text").mapInArrow(describe, kinds)
 
 
 class CountTree:
@@ -153,19 +185,31 @@ class CountTree:
         return query, self.order[node]
 
 
-def alike(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets are alike enough. The bound is checked first; only what is left needs texts.
+def side(of: DataFrame, name: str) -> DataFrame:
+    """Columns of one side of a pair: its id is called ``name``, the others end in it."""
+    return of.select(*(F.col(c).alias(name if c == "id" else f"{c}_{name}") for c in of.columns))
 
-    Up to FEW_IDS documents are picked by a broadcast of their ids, more by a shuffle.
-    """
 
-    def side(of: DataFrame, name: str) -> DataFrame:
-        return of.select(*(F.col(c).alias(name if c == "id" else f"{c}_{name}") for c in of.columns))
+def promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose parities allow them to be alike enough."""
 
-    known = sets.select("id", "n", "counts")
-    shared = F.aggregate(F.zip_with("counts_a", "counts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
-    enough = shared * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))
-    left = stored(pairs.join(side(known, "a"), "a").join(side(known, "b"), "b").where(enough).select("a", "b").distinct(), "pairs")
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = [(batch[f"n_{x}"].to_numpy(), batch[f"parities_{x}"].to_pylist()) for x in "ab"]
+            own = np.arange(batch.num_rows)
+            yield batch.select(["a", "b"]).filter(pa.array(few_differences(*sides, own, own, percent)))
+
+    known = sets.select("id", "n", "parities")
+    both = pairs.join(side(known, "a"), "a").join(side(known, "b"), "b")
+    return both.select("a", "b", "n_a", "n_b", "parities_a", "parities_b").mapInArrow(check, "a long, b long")
+
+
+def alike(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sets are alike enough, compared in full.
+
+    Up to FEW_IDS documents are picked by a broadcast of their ids, more by a shuffle.
+    """
+    left = stored(pairs.distinct(), "pairs")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,12 +245,12 @@ def still_apart(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     mixed = shared.join(middle.where("low < high").select("key", "main"), "key")
     parts = lambda x: F.greatest(F.lit(1), F.ceil(x / TREE_POINTS)).cast("int")
     tiles = mixed.groupBy("key").agg(parts(F.count("*")).alias("trees"), parts(F.count(F.when(asks, 1))).alias("turns"))
-    known = mixed.join(tiles, "key").join(sets.select("id", "n", "counts"), "id")
+    known = mixed.join(tiles, "key").join(sets.select("id", "n", "counts", "parities"), "id")
 
     def dealt(own: str, others: str) -> tuple[Column, Column]:
         return F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias("own"), F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias("other")
 
-    point = F.struct("id", "label", "n", "counts")
+    point = F.struct("id", "label", "n", "counts", "parities")
     trees = known.select("key", *dealt("trees", "turns"), point.alias("point"), F.lit(None).alias("query"))
     turns = known.where(asks).select("key", *dealt("turns", "trees"), F.lit(None).alias("point"), point.alias("query"))
     tiles = trees.union(turns.select("key", "other", "own", "point", "query")).toDF("key", "tree", "turn", "point", "query")
@@ -216,15 +260,18 @@ def still_apart(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             for row in zip(batch["points"], batch["queries"]):
                 if not all(len(x or ()) for x in row):
                     continue
-                ids, labels, sizes, counts = zip(*([x.values.field(k) for k in range(4)] for x in row))
+                ids, labels, sizes, counts, marks = zip(*([x.values.field(k) for k in range(5)] for x in row))
                 labels, sizes = ([x.to_numpy() for x in column] for column in (labels, sizes))
-                counts = [x.flatten().to_numpy().reshape(-1, GROUPS) for x in counts]
+                counts = [np.stack([np.frombuffer(c, f"u{len(c) // GROUPS}").astype(np.int32) for c in x.to_pylist()]) for x in counts]
                 query, point = CountTree(counts[0], sizes[0], labels[0]).search(counts[1], sizes[1], labels[1], percent)
+                points, queries = ((n, x.to_pylist()) for n, x in zip(sizes, marks))
+                near = few_differences(queries, points, query, point, percent)
+                query, point = query[near], point[near]
                 a, b = ids[1].to_numpy()[query], ids[0].to_numpy()[point]
                 yield pa.RecordBatch.from_arrays([pa.array(f(a, b)) for f in (np.minimum, np.maximum)], ["a", "b"])
 
     grouped = tiles.groupBy("key", "tree", "turn").agg(F.collect_list("point").alias("points"), F.collect_list("query").alias("queries"))
-    return grouped.select("points", "queries").mapInArrow(search, "a long, b long").distinct()
+    return grouped.select("points", "queries").mapInArrow(search, "a long, b long")
 
 
 def join_similar_documents(
@@ -245,8 +292,8 @@ def join_similar_documents(
     copies = copies.select(F.col("least").alias("a"), F.col("id").alias("b"))
 
     rare = sets.select("id", F.explode("rare").alias("key"))
-    several = rare.groupBy("key").agg(F.count("*").alias("m")).where("m > 1").select("key")
-    shared = rare.join(several, "key").join(same.select(F.col("least").alias("id")).distinct(), "id", "left_semi")
+    several = rare.withColumn("m", F.count("*").over(Window.partitionBy("key"))).where("m > 1").select("key", "id")
+    shared = several.join(same.select(F.col("least").alias("id")).distinct(), "id", "left_semi")
     shared = stored(shared, "shared")
     members = F.xxhash64("id")
     keys = shared.groupBy("key").agg(
@@ -257,12 +304,13 @@ def join_similar_documents(
 
     led = shared.where("id <> leader").groupBy("id", "leader").agg(F.sum("times").alias("times"))
     led = led.groupBy("id").agg(F.max_by("leader", "times").alias("leader"))
-    links = stored(alike(led.select(F.col("leader").alias("a"), F.col("id").alias("b")), own, sets, shingle_words, min_percent), "links")
+    led = promising(led.select(F.col("leader").alias("a"), F.col("id").alias("b")), sets, min_percent)
+    links = stored(alike(led, own, shingle_words, min_percent), "links")
 
     labels = components(links)
     labelled = shared.join(labels, shared.id == labels.node, "left").select("key", "id", F.coalesce("component", "id").alias("label"))
     labelled = stored(labelled, "labelled")
-    more = alike(still_apart(labelled, sets, min_percent), own, sets, shingle_words, min_percent)
+    more = alike(still_apart(labelled, sets, min_percent), own, shingle_words, min_percent)
     groups = components(links.union(more).union(copies))
     return sets.join(groups, sets.id == groups.node, "left").select(
         F.nullif("id", F.lit(_LAST)).alias(id_col),

@@ -74,5 +74,19 @@ def test_tree_finds_all_that_the_bound_allows():
     assert set(zip(*(x.tolist() for x in found))) == set(zip(*(x.tolist() for x in np.nonzero(near))))
 
 
+def test_parities_keep_all_that_are_alike_and_little_else():
+    rng = np.random.default_rng(5)
+    sets = []
+    for size in (3, 40, 700, 6000):
+        base = rng.integers(0, 2**64, 2 * size, np.uint64)
+        sets += [np.unique(base[k : k + size]) for k in range(0, size, max(1, size // 25))]
+    sides = np.array([len(s) for s in sets]), [jaccard_join.parities(s) for s in sets]
+    i, j = (x.ravel() for x in np.indices((len(sets), len(sets))))
+    shares = np.array([len(np.intersect1d(sets[a], sets[b])) / len(np.union1d(sets[a], sets[b])) for a, b in zip(i, j)])
+    kept = jaccard_join.few_differences(sides, sides, i, j, 80)
+    assert kept[shares >= 0.8].all()
+    assert not kept[(shares < 0.65) & (sides[0][i] >= 40)].any()
+
+
 def test_empty_table(spark):
     assert jaccard_join.join_similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
