@@ -65,15 +65,24 @@ def unified_clients(clients: DataFrame, fact: DataFrame, keys: DataFrame) -> Dat
 
     Each detail is taken from the last line in file order that has it. Lines and purchases
     are reduced to one row per id before they meet the keys, so heavy clients join as one row.
+    That row is final for a person with one id; only the rows of the others are grouped again.
     """
     columns = {"nom": F.col("nom"), "email": normalize_email(F.col("email")), "pays": F.col("pays")}
     known = {c: F.when(null_missing_word(F.col(c)).isNotNull(), F.struct("source_file", "line_no", v.alias("v"))) for c, v in columns.items()}
     newest = clients.groupBy("id_client").agg(*(F.max(v).alias(c) for c, v in known.items()))
     bought = fact.groupBy("id_client").agg(F.count(F.lit(1)).alias("n"), money_sum(F.col("montant")).alias("rev"))
-    people = keys.join(newest, "id_client", "left").join(bought, "id_client", "left").groupBy("client_key")
-    return people.agg(
-        F.count(F.lit(1)).alias("ids"),
-        *(F.max(c)["v"].alias(c) for c in columns),
-        F.coalesce(F.sum("n"), F.lit(0)).alias("purchases"),
-        F.coalesce(to_double(F.sum("rev")), F.lit(0.0)).alias("revenue"),
+    merged = keys.where("id_client <> client_key").select("client_key").distinct()
+
+    def details(some: DataFrame) -> DataFrame:
+        return some.join(newest, "id_client", "left").join(bought, "id_client", "left")
+
+    several = details(keys.join(merged, "client_key", "left_semi")).groupBy("client_key")
+    several = several.agg(F.count(F.lit(1)).alias("ids"), *(F.max(c).alias(c) for c in columns), F.sum("n").alias("n"), F.sum("rev").alias("rev"))
+    alone = details(keys.join(merged, "client_key", "left_anti")).select("client_key", F.lit(1).cast("bigint").alias("ids"), *columns, "n", "rev")
+    return several.union(alone).select(
+        "client_key",
+        "ids",
+        *(F.col(c)["v"].alias(c) for c in columns),
+        F.coalesce("n", F.lit(0)).alias("purchases"),
+        F.coalesce(to_double(F.col("rev")), F.lit(0.0)).alias("revenue"),
     )
