@@ -5,17 +5,18 @@ Sources are folders where delivery files land (Parquet files holding feed
 rows with their ``source_file`` and ``line_no``). Each job keeps its progress
 in a checkpoint folder, so a restarted job resumes where it stopped.
 
-* Ingest drops copies of a line whenever they arrive, applies the lenient cleaning
-  and appends to a Parquet file sink, whose commit log makes the output
-  exactly-once. Files may come in any order, so there is no watermark; the state
-  keeps the file and number of every line, spread over the shuffle partitions.
-* Daily revenue reads that sink as a stream and keeps a complete-mode
-  aggregate, one row per day.
-* The other jobs merge each micro-batch into a ``VersionedTable``.
+* Ingest applies the lenient cleaning, drops copies of a line whenever they arrive and
+  adds the rest to a ``GrowingTable``, which makes the output exactly-once. Files may
+  come in any order. There is no state per line: a file that comes again, or in parts,
+  is compared with its own stored lines.
+* The other jobs are told which chunks that table gained, and merge their totals into
+  a ``VersionedTable``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +25,9 @@ from strata.functions.money import MONEY_TYPE, money, to_double
 from strata.operators import cleaning, kpis
 from strata.operators.audits import LATE_AFTER_DAYS
 from strata.operators.dedup import keep_first
+from strata.session import stored
 from strata.sources.feeds import CLIENT_FEED_SCHEMA, ORDER, PURCHASE_FEED_SCHEMA
-from strata.streaming.state import VersionedTable
+from strata.streaming.state import GrowingTable, VersionedTable
 
 SILVER_STREAM_SCHEMA = (
     "source_file string, line_no bigint, id_achat bigint, id_client bigint, "
@@ -50,32 +52,71 @@ def _run(writer, checkpoint: str) -> None:
         raise q.exception()
 
 
+def _silver(spark: SparkSession, silver_dir: str) -> GrowingTable:
+    return GrowingTable(spark, silver_dir, SILVER_STREAM_SCHEMA)
+
+
+def _new_lines(rows: DataFrame, silver: GrowingTable, files: DataFrame) -> DataFrame:
+    """One row per line of ``rows`` that silver lacks; only chunks that hold one of ``files`` are read."""
+    values = F.struct(*cleaning.PURCHASE_SILVER_COLUMNS)
+    lines = rows.select(*ORDER, values.alias("new"), F.lit(False).alias("known"))
+    same_file = F.col("f.batch").eqNullSafe(F.col("l.batch"))
+    again = silver.ledger.read().alias("l").join(F.broadcast(files.alias("f")), same_file, "left_semi")
+    if chunks := [r.version for r in again.select("version").distinct().collect()]:
+        same_file = F.col("batch").eqNullSafe(F.col("source_file"))
+        before = silver.read(chunks).join(F.broadcast(files), same_file, "left_semi")
+        nothing = F.lit(None).cast(lines.schema["new"].dataType)
+        lines = lines.unionByName(before.select(*ORDER, nothing.alias("new"), F.lit(True).alias("known")))
+    # Copies are rare, so combining them before the shuffle would only add a sort.
+    once = lines.repartition(*ORDER).groupBy(*ORDER).agg(F.min("new").alias("new"), F.bool_or("known").alias("known"))
+    return once.where(~F.col("known")).select(*ORDER, "new.*")
+
+
 def ingest_purchases(spark: SparkSession, source_dir: str, silver_dir: str, checkpoint: str) -> DataFrame:
     """Stream purchase files through the lenient cleaning into silver, once per line."""
-    s = file_stream(spark, source_dir, PURCHASE_FEED_SCHEMA)
-    cleaned = cleaning.clean_purchases_lenient(s.dropDuplicates(list(ORDER))).select(*ORDER, *cleaning.PURCHASE_SILVER_COLUMNS)
-    _run(cleaned.writeStream.format("parquet").option("path", silver_dir).outputMode("append"), checkpoint)
-    return spark.read.schema(SILVER_STREAM_SCHEMA).parquet(silver_dir)
+    silver = _silver(spark, silver_dir)
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        if silver.holds(batch_id):
+            return
+        files = stored(batch.select(F.col("source_file").alias("batch")).distinct(), "files")
+        silver.append(_new_lines(cleaning.clean_purchases_lenient(batch), silver, files), batch_id, files)
+
+    _run(file_stream(spark, source_dir, PURCHASE_FEED_SCHEMA).writeStream.foreachBatch(take), checkpoint)
+    return silver.read()
 
 
-def silver_stream(spark: SparkSession, silver_dir: str) -> DataFrame:
-    """The ingest sink read as a stream (only committed files, via its log)."""
-    return spark.readStream.schema(SILVER_STREAM_SCHEMA).parquet(silver_dir)
+def _follow(spark: SparkSession, silver_dir: str, merge: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Call ``merge`` with the rows that silver gained since the checkpoint."""
+    silver = _silver(spark, silver_dir)
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        merge(silver.read([r.version for r in batch.select("version").distinct().collect()]), batch_id)
+
+    _run(silver.additions().writeStream.foreachBatch(take), checkpoint)
 
 
 def daily_revenue(spark: SparkSession, silver_dir: str, gold_dir: str, checkpoint: str) -> DataFrame:
     """Running purchases and exact revenue per purchase day; late rows update their day."""
-    s = silver_stream(spark, silver_dir).where(F.col("date_achat").isNotNull())
-    agg = s.groupBy(F.to_date("date_achat").alias("day")).agg(
-        F.count(F.lit(1)).alias("purchases"), F.sum(money(F.col("montant"))).alias("revenue_dec")
-    )
+    totals = VersionedTable(spark, f"{gold_dir}_totals")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select("day", "purchases", to_double(F.col("revenue_dec")).alias("revenue")).write.mode(
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        days = (
+            batch.where(F.col("date_achat").isNotNull())
+            .groupBy(F.to_date("date_achat").alias("day"))
+            .agg(F.count(F.lit(1)).alias("purchases"), F.sum(money(F.col("montant"))).alias("revenue_dec"))
+        )
+        prev = totals.before(batch_id)
+        if prev is not None:
+            days = prev.unionByName(days).groupBy("day").agg(
+                F.sum("purchases").alias("purchases"), F.sum("revenue_dec").alias("revenue_dec")
+            )
+        totals.commit(days, batch_id)
+        totals.latest().select("day", "purchases", to_double(F.col("revenue_dec")).alias("revenue")).write.mode(
             "overwrite"
         ).parquet(gold_dir)
 
-    _run(agg.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _follow(spark, silver_dir, merge, checkpoint)
     return spark.read.parquet(gold_dir)
 
 
@@ -89,10 +130,9 @@ def daily_revenue_watermarked(spark: SparkSession, silver_dir: str, root: str, c
     """
     state = VersionedTable(spark, f"{root}/daily_state")
     emitted_dir, late_dir = f"{root}/daily_closed", f"{root}/late_rows"
-    s = silver_stream(spark, silver_dir).where(F.col("date_achat").isNotNull())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumns(
+        rows = batch.where(F.col("date_achat").isNotNull()).withColumns(
             {"day": F.to_date("date_achat"), "delivery": delivery_date(F.col("source_file"))}
         ).withColumn("late", F.coalesce(F.date_diff("delivery", "day") > LATE_AFTER_DAYS, F.lit(False)))
         rows.where("late").write.mode("overwrite").parquet(f"{late_dir}/batch={batch_id}")
@@ -124,7 +164,7 @@ def daily_revenue_watermarked(spark: SparkSession, silver_dir: str, root: str, c
             newly = newly.join(prev.where("closed").select("day"), "day", "left_anti")
         newly.write.mode("overwrite").parquet(f"{emitted_dir}/batch={batch_id}")
 
-    _run(s.writeStream.foreachBatch(merge), checkpoint)
+    _follow(spark, silver_dir, merge, checkpoint)
     final = state.latest()
     return final.select(
         "day",
@@ -185,5 +225,5 @@ def country_month_kpi_stream(
         publish()
 
     _run(file_stream(spark, client_dir, CLIENT_FEED_SCHEMA).writeStream.foreachBatch(on_clients), f"{checkpoints}/clients")
-    _run(silver_stream(spark, silver_dir).writeStream.foreachBatch(on_purchases), f"{checkpoints}/purchases")
+    _follow(spark, silver_dir, on_purchases, f"{checkpoints}/purchases")
     return spark.read.parquet(gold_dir)

@@ -1,10 +1,12 @@
-"""Versioned tables kept by ``foreachBatch`` sinks.
+"""Tables kept by ``foreachBatch`` sinks: versioned and growing ones.
 
-A micro-batch ``n`` reads the newest version committed before ``n``, writes
+A ``VersionedTable`` is small and rewritten by every batch. A micro-batch ``n`` reads the newest version committed before ``n``, writes
 version ``n`` (replacing whatever a failed attempt of ``n`` left) and then
 records it in a ledger. When Spark replays a batch after a failure, the batch
 recomputes the same version from the same predecessor, so every batch takes
 effect exactly once.
+
+A ``GrowingTable`` is large: every batch only adds its own rows.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.incremental import Ledger
+from strata.plans.incremental import LEDGER_SCHEMA, Ledger
 
 
 class VersionedTable:
@@ -38,3 +40,36 @@ class VersionedTable:
     def latest(self) -> DataFrame | None:
         v = self.ledger.last_version()
         return None if v < 0 else self.spark.read.parquet(f"{self.path}/v={v}")
+
+
+class GrowingTable:
+    """A table to which micro-batch ``n`` adds the folder ``chunk=n``.
+
+    A folder counts once the ledger names it, so readers never see half a batch,
+    and a replayed batch whose folder counts has nothing left to do.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.ledger = Ledger(spark, f"{path}/_ledger")
+
+    def holds(self, batch_id: int) -> bool:
+        return not self.ledger.read().where(F.col("version") == batch_id).isEmpty()
+
+    def append(self, rows: DataFrame, batch_id: int, batches: str | DataFrame) -> None:
+        """Add the rows of a batch; ``batches`` is what the ledger records for them."""
+        rows.write.mode("overwrite").parquet(f"{self.path}/chunk={batch_id}")
+        self.ledger.commit(batches, batch_id)
+
+    def read(self, chunks: list[int] | None = None) -> DataFrame:
+        """The rows of the given chunks, or of all that count."""
+        chunks = self.ledger.chunks() if chunks is None else chunks
+        if not chunks:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/chunk={c}" for c in chunks])
+
+    def additions(self) -> DataFrame:
+        """The ledger as a stream; column ``version`` names the chunks that were added."""
+        if self.ledger.last_version() < 0:  # a stream needs a folder to read
+            self.ledger.commit(self.spark.createDataFrame([], "batch string"), 0)
+        return self.spark.readStream.schema(LEDGER_SCHEMA).parquet(self.ledger.path)

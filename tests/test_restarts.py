@@ -14,6 +14,7 @@ from strata.operators import cleaning, stats
 from strata.plans import incremental
 from strata.sources.feeds import CLIENT_FEED_SCHEMA, PURCHASE_FEED_SCHEMA
 from strata.streaming import jobs as streams
+from strata.streaming.state import GrowingTable
 
 # Made-up deliveries over three months: corrections of earlier purchases, a copy
 # of a line, NULL ids, unusable amounts and a purchase with no date.
@@ -207,3 +208,36 @@ def test_histogram_bins_are_exact_to_eight_decimals(spark):
     assert {r.bin: r.n for r in stats.amount_histogram(amounts).collect()} == {1: 1, 2: 1, 20: 1}
     huge = spark.createDataFrame([(0.0,), (6e24,), (1e25,)], "montant double")
     assert {r.bin: r.n for r in stats.amount_histogram(huge).collect()} == {1: 1, 13: 1, 20: 1}
+
+
+def test_stream_ingest_takes_a_file_in_parts_and_keeps_no_state_per_line(spark, tmp_path):
+    source, silver, ckpt = (str(tmp_path / p) for p in ("arriving", "silver", "ckpt"))
+    # Made up: three lines of one file, which arrive as lines 2 and 3, then 3 and 4; one line has no number.
+    lines = [(k, 1, "2026-01-05", "5", "A", "sources/purchases/2026-02-01/p.csv", n) for k, n in enumerate((2, 3, 4, None))]
+    for k, part in enumerate(([0, 1, 3], [1, 2, 3])):
+        spark.createDataFrame([lines[n] for n in part], PURCHASE_FEED_SCHEMA).coalesce(1).write.parquet(f"{source}/d={k}")
+        out = streams.ingest_purchases(spark, source, silver, ckpt)
+    assert sorted(r.id_achat for r in out.collect()) == [0, 1, 2, 3]
+    assert not (tmp_path / "ckpt" / "state").exists()
+
+
+def test_a_batch_that_is_replayed_after_it_counted_adds_nothing(spark, tmp_path):
+    table = GrowingTable(spark, str(tmp_path / "t"), "k long")
+    table.append(spark.range(3).withColumnRenamed("id", "k"), 0, "0")
+    assert table.holds(0) and not table.holds(1)
+    spark.range(5).write.parquet(str(tmp_path / "t" / "chunk=1"))  # a batch that stopped before it counted
+    assert table.read().count() == 3
+
+
+def test_daily_revenue_stream_adds_late_files_to_their_day_once(spark, tmp_path):
+    source, silver, gold = (str(tmp_path / p) for p in ("arriving", "silver", "gold"))
+    files = sorted({r[5] for r in PURCHASES})
+    for k, some in enumerate((files[2:], files[:2], files[:1])):
+        _deliver(spark, PURCHASES, PURCHASE_FEED_SCHEMA, f"{source}/d={k}", some)
+        streams.ingest_purchases(spark, source, silver, str(tmp_path / "ingest"))
+        out = streams.daily_revenue(spark, silver, gold, str(tmp_path / "daily"))
+    expected = {}
+    for r in {(r[5], r[6]): r for r in PURCHASES if r[2] and _amount(r[3]) is not None}.values():
+        n, total = expected.get(r[2], (0, 0.0))
+        expected[r[2]] = n + 1, total + _amount(r[3])
+    assert {str(r.day): (r.purchases, r.revenue) for r in out.collect()} == expected
