@@ -144,6 +144,7 @@ def daily_revenue_watermarked(spark: SparkSession, silver_dir: str, root: str, c
             F.coalesce(F.sum(F.when(F.col("late"), m)), F.lit(0).cast(MONEY_TYPE)).alias("late_revenue_dec"),
             F.max("delivery").alias("seen_delivery"),
         )
+        part = stored(part, "daily-part")  # used twice below
         prev = state.before(batch_id)
         merged = part if prev is None else prev.unionByName(part)
         merged = merged.groupBy("day").agg(
