@@ -11,6 +11,7 @@ in a checkpoint folder, so a restarted job resumes where it stopped.
   is compared with its own stored lines.
 * The other jobs are told which chunks that table gained, and merge their totals into
   a ``VersionedTable``.
+* Clients are kept in a ``MergedTable``.
 """
 
 from __future__ import annotations
@@ -27,12 +28,16 @@ from strata.operators.audits import LATE_AFTER_DAYS
 from strata.operators.dedup import keep_first
 from strata.session import stored
 from strata.sources.feeds import CLIENT_FEED_SCHEMA, ORDER, PURCHASE_FEED_SCHEMA
-from strata.streaming.state import GrowingTable, VersionedTable
+from strata.streaming.state import GrowingTable, MergedTable, VersionedTable
 
 SILVER_STREAM_SCHEMA = (
     "source_file string, line_no bigint, id_achat bigint, id_client bigint, "
     "date_achat timestamp_ntz, montant double, produit string"
 )
+CLIENT_STREAM_SCHEMA = (
+    "id_client bigint, nom string, email string, date_inscription date, pays string, "
+    "source_file string, line_no bigint"
+)
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: str, files_per_trigger: int = 128) -> DataFrame:
@@ -189,9 +194,13 @@ def _client_merge(state: VersionedTable, last: bool):
 
 def client_upsert(spark: SparkSession, source_dir: str, root: str, checkpoint: str) -> DataFrame:
     """Keep the client dimension current: per id, the last line in file order wins."""
-    state = VersionedTable(spark, f"{root}/dim_client_current")
-    _run(file_stream(spark, source_dir, CLIENT_FEED_SCHEMA).writeStream.foreachBatch(_client_merge(state, True)), checkpoint)
-    return state.latest().select(*cleaning.CLIENT_SILVER_COLUMNS, "source_file")
+    clients = MergedTable(spark, f"{root}/dim_client_current", CLIENT_STREAM_SCHEMA, "id_client", last=True)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        clients.add(cleaning.normalize_client_rows(batch.where(F.col("id_client").isNotNull())), batch_id)
+
+    _run(file_stream(spark, source_dir, CLIENT_FEED_SCHEMA).writeStream.foreachBatch(merge), checkpoint)
+    return clients.current().select(*cleaning.CLIENT_SILVER_COLUMNS, "source_file")
 
 
 def country_month_kpi_stream(

@@ -1,4 +1,4 @@
-"""Tables kept by ``foreachBatch`` sinks: versioned and growing ones.
+"""Tables kept by ``foreachBatch`` sinks: versioned, growing and merged ones.
 
 A ``VersionedTable`` is small and rewritten by every batch. A micro-batch ``n`` reads the newest version committed before ``n``, writes
 version ``n`` (replacing whatever a failed attempt of ``n`` left) and then
@@ -6,7 +6,8 @@ records it in a ledger. When Spark replays a batch after a failure, the batch
 recomputes the same version from the same predecessor, so every batch takes
 effect exactly once.
 
-A ``GrowingTable`` is large: every batch only adds its own rows.
+A ``GrowingTable`` is large: every batch only adds its own rows. A ``MergedTable``
+is a growing one of which readers want one row per key.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.dedup import keep_first
 from strata.plans.incremental import LEDGER_SCHEMA, Ledger
 
 
@@ -73,3 +75,33 @@ class GrowingTable:
         if self.ledger.last_version() < 0:  # a stream needs a folder to read
             self.ledger.commit(self.spark.createDataFrame([], "batch string"), 0)
         return self.spark.readStream.schema(LEDGER_SCHEMA).parquet(self.ledger.path)
+
+
+class MergedTable:
+    """One row per key, the first or last in file order, of rows that arrive in micro-batches.
+
+    A batch adds one row for each of its keys. ``current`` merges what was added since
+    it was last asked into the stored table, so the table is not rewritten for every batch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, last: bool):
+        self.key, self.last = key, last
+        self.added = GrowingTable(spark, f"{path}/added", schema)
+        self.merged = VersionedTable(spark, f"{path}/merged")
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        if not self.added.holds(batch_id):
+            self.added.append(keep_first(rows, [self.key], last=self.last), batch_id, str(batch_id))
+
+    def current(self) -> DataFrame | None:
+        """The stored table with every batch merged, or None before the first batch."""
+        done = self.merged.ledger.last_version()
+        new = [c for c in self.added.ledger.chunks() if c > done]
+        if new:
+            rows, before = self.added.read(new), self.merged.latest()
+            if before is not None:
+                rows = before.unionByName(rows)
+            if before is not None or len(new) > 1:
+                rows = keep_first(rows, [self.key], last=self.last)
+            self.merged.commit(rows, new[-1])
+        return self.merged.latest()

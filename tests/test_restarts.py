@@ -14,7 +14,7 @@ from strata.operators import cleaning, stats
 from strata.plans import incremental
 from strata.sources.feeds import CLIENT_FEED_SCHEMA, PURCHASE_FEED_SCHEMA
 from strata.streaming import jobs as streams
-from strata.streaming.state import GrowingTable
+from strata.streaming.state import GrowingTable, MergedTable
 
 # Made-up deliveries over three months: corrections of earlier purchases, a copy
 # of a line, NULL ids, unusable amounts and a purchase with no date.
@@ -241,3 +241,14 @@ def test_daily_revenue_stream_adds_late_files_to_their_day_once(spark, tmp_path)
         n, total = expected.get(r[2], (0, 0.0))
         expected[r[2]] = n + 1, total + _amount(r[3])
     assert {str(r.day): (r.purchases, r.revenue) for r in out.collect()} == expected
+
+
+def test_streamed_clients_are_merged_once_for_all_batches_that_arrived(spark, tmp_path):
+    schema = "id_client long, source_file string, line_no long"
+    table = MergedTable(spark, str(tmp_path / "t"), schema, "id_client", last=True)
+    for k, file in enumerate("bac"):
+        table.add(spark.createDataFrame([(1, file, 2), (k + 2, file, 3)], schema), k)
+    rows = [(1, "c", 2), (2, "b", 3), (3, "a", 3), (4, "c", 3)]
+    assert sorted(tuple(r) for r in table.current().collect()) == rows
+    assert sorted(tuple(r) for r in table.current().collect()) == rows
+    assert table.merged.ledger.chunks() == [2]
