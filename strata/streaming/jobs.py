@@ -25,7 +25,6 @@ from strata.functions.labels import delivery_date
 from strata.functions.money import MONEY_TYPE, money, to_double
 from strata.operators import cleaning, kpis
 from strata.operators.audits import LATE_AFTER_DAYS
-from strata.operators.dedup import keep_first
 from strata.session import stored
 from strata.sources.feeds import CLIENT_FEED_SCHEMA, ORDER, PURCHASE_FEED_SCHEMA
 from strata.streaming.state import GrowingTable, MergedTable, VersionedTable
@@ -181,17 +180,6 @@ def daily_revenue_watermarked(spark: SparkSession, silver_dir: str, root: str, c
     )
 
 
-def _client_merge(state: VersionedTable, last: bool):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("id_client").isNotNull()) if last else batch
-        rows = cleaning.normalize_client_rows(rows)
-        prev = state.before(batch_id)
-        union = rows if prev is None else prev.unionByName(rows)
-        state.commit(keep_first(union, ["id_client"], last=last), batch_id)
-
-    return merge
-
-
 def client_upsert(spark: SparkSession, source_dir: str, root: str, checkpoint: str) -> DataFrame:
     """Keep the client dimension current: per id, the last line in file order wins."""
     clients = MergedTable(spark, f"{root}/dim_client_current", CLIENT_STREAM_SCHEMA, "id_client", last=True)
@@ -213,19 +201,18 @@ def country_month_kpi_stream(
     gold table is rebuilt from those two small states, so a purchase whose
     client arrives later counts as soon as the client does.
     """
-    clients = VersionedTable(spark, f"{root}/clients_first")
+    clients = MergedTable(spark, f"{root}/clients_first", CLIENT_STREAM_SCHEMA, "id_client", last=False)
     totals = VersionedTable(spark, f"{root}/client_month_totals")
     gold_dir = f"{root}/kpi_ca_pays_mensuel"
 
     def publish() -> None:
-        c, t = clients.latest(), totals.latest()
-        if c is not None and t is not None:
+        t = totals.latest()
+        c = None if t is None else clients.current()
+        if c is not None:
             kpis.country_month_from_totals(t, c).write.mode("overwrite").parquet(gold_dir)
 
-    client_merge = _client_merge(clients, False)
-
     def on_clients(batch: DataFrame, batch_id: int) -> None:
-        client_merge(batch, batch_id)
+        clients.add(cleaning.normalize_client_rows(batch), batch_id)
         publish()
 
     def on_purchases(batch: DataFrame, batch_id: int) -> None:
