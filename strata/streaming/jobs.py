@@ -39,6 +39,9 @@ CLIENT_STREAM_SCHEMA = (
 )
 
 
+LINES_A_TASK = 200_000  # that are compared with each other
+
+
 def file_stream(spark: SparkSession, source_dir: str, schema: str, files_per_trigger: int = 128) -> DataFrame:
     """Delivery files under ``source_dir`` as a stream, oldest files first."""
     return (
@@ -60,19 +63,22 @@ def _silver(spark: SparkSession, silver_dir: str) -> GrowingTable:
     return GrowingTable(spark, silver_dir, SILVER_STREAM_SCHEMA)
 
 
-def _new_lines(rows: DataFrame, silver: GrowingTable, files: DataFrame) -> DataFrame:
-    """One row per line of ``rows`` that silver lacks; only chunks that hold one of ``files`` are read."""
+def _new_lines(rows: DataFrame, n_rows: int, silver: GrowingTable, files: DataFrame) -> DataFrame:
+    """One row per line of ``rows``, about ``n_rows``, that silver lacks; only chunks that hold one of ``files`` are read."""
     values = F.struct(*cleaning.PURCHASE_SILVER_COLUMNS)
-    lines = rows.select(*ORDER, values.alias("new"), F.lit(False).alias("known"))
+    lines, n_lines = rows.select(*ORDER, values.alias("new"), F.lit(False).alias("known")), n_rows
     same_file = F.col("f.batch").eqNullSafe(F.col("l.batch"))
     again = silver.ledger.read().alias("l").join(F.broadcast(files.alias("f")), same_file, "left_semi")
     if chunks := [r.version for r in again.select("version").distinct().collect()]:
         same_file = F.col("batch").eqNullSafe(F.col("source_file"))
         before = silver.read(chunks).join(F.broadcast(files), same_file, "left_semi")
+        n_lines += before.count()
         nothing = F.lit(None).cast(lines.schema["new"].dataType)
         lines = lines.unionByName(before.select(*ORDER, nothing.alias("new"), F.lit(True).alias("known")))
-    # Copies are rare, so combining them before the shuffle would only add a sort.
-    once = lines.repartition(*ORDER).groupBy(*ORDER).agg(F.min("new").alias("new"), F.bool_or("known").alias("known"))
+    # Copies are rare, so combining them before the shuffle would only add a sort. A task sorts
+    # its lines, so the number of tasks follows theirs.
+    dealt = lines.repartition(1 + n_lines // LINES_A_TASK, *ORDER)
+    once = dealt.groupBy(*ORDER).agg(F.min("new").alias("new"), F.bool_or("known").alias("known"))
     return once.where(~F.col("known")).select(*ORDER, "new.*")
 
 
@@ -84,7 +90,7 @@ def ingest_purchases(spark: SparkSession, source_dir: str, silver_dir: str, chec
         if silver.holds(batch_id):
             return
         files = stored(batch.select(F.col("source_file").alias("batch")).distinct(), "files")
-        silver.append(_new_lines(cleaning.clean_purchases_lenient(batch), silver, files), batch_id, files)
+        silver.append(_new_lines(cleaning.clean_purchases_lenient(batch), batch.count(), silver, files), batch_id, files)
 
     _run(file_stream(spark, source_dir, PURCHASE_FEED_SCHEMA).writeStream.foreachBatch(take), checkpoint)
     return silver.read()

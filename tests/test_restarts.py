@@ -252,3 +252,13 @@ def test_streamed_clients_are_merged_once_for_all_batches_that_arrived(spark, tm
     assert sorted(tuple(r) for r in table.current().collect()) == rows
     assert sorted(tuple(r) for r in table.current().collect()) == rows
     assert table.merged.ledger.chunks() == [2]
+
+
+def test_purchase_ingest_compares_few_lines_in_a_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "LINES_A_TASK", 50)
+    lines = [(k, k, "2025-01-03", "12.50", "Mouse", "sources/purchases/2025-01-05/purchases_000.csv", k) for k in range(1000)]
+    spark.createDataFrame(lines, PURCHASE_FEED_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "arriving"))
+    silver = streams.ingest_purchases(spark, str(tmp_path / "arriving"), str(tmp_path / "silver"), str(tmp_path / "progress"))
+    by_task = silver.selectExpr("input_file_name() AS file").groupBy("file").count().collect()
+    assert max(r["count"] for r in by_task) <= 100
+    assert sorted(r.id_achat for r in silver.collect()) == list(range(1000))
