Check landed lines once and sum months from days in strict_refresh_job

Symptom: strict_refresh_job parsed every landed line twice, joined rejected lines back to their text, and read the whole stored fact once more for the monthly KPI.
Evidence: over ten times the sf0.1 feeds it read 42.0 million rows, shuffled 293 MB, took 1202 CPU seconds a GB and planned 31 exchanges.
Fix: checked lines are stored once with the text of rejected ones, and accepted and rejected lines are read from there; exact revenue per day is stored once, and months are summed from days.
Effect: at 1 GB of input CPU 2030 -> 1464 s, shuffle 3.14 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 8.74 -> 8.43 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 9479 -> 6632 s, shuffle 18.98 -> 18.26 GB, spill 0.00 -> 0.00 GB, read 51.98 -> 50.24 GB, longest task 209 -> 54 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 2009 -> 1558 s, shuffle 3.08 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 8.71 -> 8.40 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -22,11 +22,12 @@ def _dbl(name: str) -> F.Column:
     return to_double(F.col(name))
 
 
-def daily_volume_revenue(fact: DataFrame) -> DataFrame:
+def daily_volume_revenue(fact: DataFrame, exact: bool = False) -> DataFrame:
     """Purchases (non-NULL id_achat) and revenue per day, labelled with month and week.
 
     Grouping by the date alone keeps the shuffle key fixed-width; the two text
     labels are derived after aggregation, once per day instead of per row.
+    With ``exact`` revenue stays a decimal, so that days can be summed further.
     """
     daily = fact.groupBy("day").agg(
         F.count("id_achat").alias("total_purchases"),
@@ -37,7 +38,7 @@ def daily_volume_revenue(fact: DataFrame) -> DataFrame:
         week_label(F.col("day")).alias("week"),
         "day",
         "total_purchases",
-        _dbl("total_revenue_dec").alias("total_revenue"),
+        (F.col("total_revenue_dec") if exact else _dbl("total_revenue_dec")).alias("total_revenue"),
     )
 
 

@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,10 +37,10 @@ def _finite_amount(c: Column) -> Column:
     return a.isNotNull() & (F.abs(a) < F.lit(float("inf")))
 
 
-def validate_landed_purchases(bronze: DataFrame) -> DataFrame:
+def validate_landed_purchases(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Status, first failing check and typed values of each landed purchase line.
 
-    ``bronze`` is the purchase bronze table with ``n_fields`` and ``n_header``.
+    ``bronze`` is the purchase bronze table with ``n_fields`` and ``n_header``; its columns ``keep`` are passed on.
     """
     v = {c: null_missing_word(F.col(c)) for c in PURCHASE_COLUMNS}
     reason = (
@@ -61,20 +63,21 @@ def validate_landed_purchases(bronze: DataFrame) -> DataFrame:
         F.when(ok, lenient_timestamp(F.col("date_achat"))).alias("date_achat"),
         F.when(ok, lenient_amount(F.col("montant"))).alias("montant"),
         F.when(ok, F.col("produit")).alias("produit"),
+        *keep,
     )
 
 
-def validate_landed_clients(bronze: DataFrame) -> DataFrame:
+def validate_landed_clients(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each landed client line with its typed id and the first check it fails (``reason``, NULL if valid).
 
-    ``bronze`` is the client bronze table with ``n_fields`` and ``n_header``.
+    ``bronze`` is the client bronze table with ``n_fields`` and ``n_header``; its columns ``keep`` are passed on.
     """
     v = {c: null_missing_word(F.col(c)) for c in CLIENT_COLUMNS}
     reason = F.when(F.col("n_fields") != F.col("n_header"), F.lit("field_count")).when(lenient_id(v["id_client"]).isNull(), F.lit("id_client"))
     for c in ("nom", "email"):
         reason = reason.when(v[c].isNull(), F.lit(c))
     reason = reason.when(lenient_date(v["date_inscription"]).isNull(), F.lit("date_inscription")).when(v["pays"].isNull(), F.lit("pays"))
-    return bronze.select("file_path", "line_no", reason.alias("reason"), lenient_id(F.col("id_client")).alias("id_client"), *CLIENT_COLUMNS[1:])
+    return bronze.select("file_path", "line_no", reason.alias("reason"), lenient_id(F.col("id_client")).alias("id_client"), *CLIENT_COLUMNS[1:], *keep)
 
 
 def _strict_failures(bronze: DataFrame, entity: str, columns, checks: dict) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata import session
+from strata.functions.money import to_double
 from strata.operators import cleaning, groups, kpis, modeling, stats
 from strata.sources import landing
 from strata.sources.csv import read_csv, write_csv
@@ -121,9 +123,12 @@ def gold_strict_job(spark: SparkSession, wh: Warehouse) -> DataFrame:
     wh.write_parquet(modeling.fact_purchases(purchases), GOLD, "fact_purchases")
     dim = wh.read_parquet(spark, GOLD, "dim_client")
     fact = wh.read_parquet(spark, GOLD, "fact_purchases")
-    wh.write_parquet(kpis.daily_volume_revenue(fact), GOLD, "kpi_volume_revenue")
+    days = session.stored(kpis.daily_volume_revenue(fact, exact=True), "days")
+    wh.write_parquet(days.withColumn("total_revenue", to_double(F.col("total_revenue"))), GOLD, "kpi_volume_revenue")
     wh.write_parquet(kpis.revenue_by_country(fact, dim), GOLD, "kpi_revenue_country")
-    wh.write_parquet(kpis.monthly_revenue_growth(fact).select("month", "total_revenue", "growth_rate"), GOLD, "kpi_monthly_growth")
+    # Exact revenue adds up, so months are summed from their days instead of the whole fact.
+    growth = kpis.monthly_revenue_growth(days.select("month", F.col("total_revenue").alias("montant")))
+    wh.write_parquet(growth.select("month", "total_revenue", "growth_rate"), GOLD, "kpi_monthly_growth")
     wh.write_parquet(stats.amount_summary_stats(fact), GOLD, "kpi_stats")
     reports = [
         _count(wh.read_parquet(spark, GOLD, t)).select(F.lit(t).alias("table_name"), "rows") for t in GOLD_STRICT_TABLES

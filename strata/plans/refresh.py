@@ -26,18 +26,21 @@ FACT_KEY = ["id_achat", "id_client", "date_achat", "montant"]
 
 
 def accepted_lines(lines: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Landed lines that the strict rules can type, by kind and shaped like the feeds, and the others with their reason."""
-    tables = {kind: landing.bronze_table(lines, kind, keep_shape=True) for kind in ("clients", "purchases")}
-    checked = {
-        "clients": validation.validate_landed_clients(tables["clients"]),
-        "purchases": validation.validate_landed_purchases(tables["purchases"]),
-    }
-    good = {}
-    for kind, columns in (("clients", cleaning.CLIENT_SILVER_COLUMNS), ("purchases", cleaning.PURCHASE_SILVER_COLUMNS)):
+    """Landed lines that the strict rules can type, by kind and shaped like the feeds, and the others with their reason.
+
+    Checked lines are stored, so that both results come from one pass over ``lines``.
+    """
+    good, bad = {}, []
+    for kind, check, columns in (
+        ("clients", validation.validate_landed_clients, cleaning.CLIENT_SILVER_COLUMNS),
+        ("purchases", validation.validate_landed_purchases, cleaning.PURCHASE_SILVER_COLUMNS),
+    ):
+        checked = check(landing.bronze_table(lines, kind, keep_shape=True), keep=["line"])
+        checked = stored(checked.withColumn("line", F.expr("if(reason is null, null, line)")), f"checked-{kind}")
         values = [F.col(c) if c.startswith("id_") else F.col(c).cast("string").alias(c) for c in columns]
-        good[kind] = checked[kind].where("reason is null").select(*values, F.col("file_path").alias("source_file"), "line_no")
-    bad = [checked[kind].where("reason is not null").select(F.lit(kind).alias("kind"), "file_path", "line_no", "reason") for kind in checked]
-    return good, bad[0].unionByName(bad[1]).join(lines, ["file_path", "line_no"])
+        good[kind] = checked.where("reason is null").select(*values, F.col("file_path").alias("source_file"), "line_no")
+        bad.append(checked.where("reason is not null").select("file_path", "line_no", F.lit(kind).alias("kind"), "reason", "line"))
+    return good, bad[0].unionByName(bad[1])
 
 
 def published(spark: SparkSession, root: str) -> Warehouse | None:

@@ -83,13 +83,13 @@ def field_by_name(name: str) -> Column:
 def bronze_table(lines: DataFrame, kind: str, columns: Sequence[str] | None = None, keep_shape: bool = False) -> DataFrame:
     """All-text bronze rows of one kind: file_path, line_no and the entity columns.
 
-    With ``keep_shape`` the field and header counts are kept for validation.
+    With ``keep_shape`` the field and header counts and the line itself are kept for validation.
     """
     columns = tuple(columns or KIND_COLUMNS[kind])
     d = data_lines(parsed_lines(lines, kind))
     cols = [F.col("file_path"), F.col("line_no")] + [field_by_name(c).alias(c) for c in columns]
     if keep_shape:
-        cols += [F.size("fields").alias("n_fields"), F.size("header").alias("n_header")]
+        cols += [F.size("fields").alias("n_fields"), F.size("header").alias("n_header"), F.col("line")]
     return d.select(*cols)
 
 

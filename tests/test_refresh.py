@@ -135,3 +135,27 @@ def test_strict_refresh_reports_the_stored_kpis(spark, sf0001, monkeypatch):
     report = queries.strict_refresh_job(spark, sf0001)
     assert {r.kpi for r in report.select("kpi").distinct().collect()} == {"volume_revenue", "revenue_country", "monthly_growth", "stats"}
     assert len(runs) == 1
+
+
+def test_landed_lines_are_parsed_once(spark):
+    good, bad = refresh.accepted_lines(tables(spark)[2])
+    for result in (*good.values(), bad):  # matching fields with their header takes a join
+        assert "Join" not in result._jdf.queryExecution().executedPlan().toString()
+    assert bad.columns == ["file_path", "line_no", "kind", "reason", "line"]
+    text = {(f, k): line for f, rows in LANDED.items() for k, line in enumerate(rows, 1)}
+    rejected = {(r.file_path, r.line_no): r.line for r in bad.collect()}
+    assert len(rejected) == 5 and rejected.items() <= text.items()
+    assert [(r.id_achat, r.montant) for r in good["purchases"].orderBy("id_achat").collect()] == [(0, "0.5"), (900, "100.0")]
+
+
+def test_months_are_summed_from_exact_days(spark, tmp_path, monkeypatch):
+    read, own = [], jobs.kpis.monthly_revenue_growth
+    monkeypatch.setattr(jobs.kpis, "monthly_revenue_growth", lambda rows: read.append(rows.count()) or own(rows))
+    odd = [(50 + k, 1, f"2026-01-{1 + k % 2}1", amount, "x", "sources/purchases/2026-06-09/p.csv", k) for k, amount in enumerate(["0.1", "-0.3", "0.00000001", "123456789012345", "NA", "0.1"])]
+    purchases = spark.createDataFrame([*PURCHASES, *odd, (90, 1, None, "1", "x", "sources/purchases/2026-06-09/p.csv", 9)], feeds.PURCHASE_FEED_SCHEMA)
+    wh = refresh.refresh_strict(spark, tables(spark)[0], purchases, tables(spark, landed=False)[2], str(tmp_path))
+    assert read == [7]  # days
+    fact = wh.read_parquet(spark, "gold", "fact_purchases")
+    stored = wh.read_parquet(spark, "gold", "kpi_monthly_growth")
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, own(fact).collect()))
+    assert stored.schema == own(fact).schema
