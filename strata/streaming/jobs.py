@@ -63,10 +63,11 @@ def _silver(spark: SparkSession, silver_dir: str) -> GrowingTable:
     return GrowingTable(spark, silver_dir, SILVER_STREAM_SCHEMA)
 
 
-def _new_lines(rows: DataFrame, n_rows: int, silver: GrowingTable, files: DataFrame) -> DataFrame:
-    """One row per line of ``rows``, about ``n_rows``, that silver lacks; only chunks that hold one of ``files`` are read."""
+def _new_lines(rows: DataFrame, silver: GrowingTable, files: DataFrame) -> DataFrame:
+    """One row per line of ``rows`` that silver lacks; only chunks that hold one of their ``files`` are read."""
     values = F.struct(*cleaning.PURCHASE_SILVER_COLUMNS)
-    lines, n_lines = rows.select(*ORDER, values.alias("new"), F.lit(False).alias("known")), n_rows
+    lines = rows.select(*ORDER, values.alias("new"), F.lit(False).alias("known"))
+    n_lines = files.agg(F.sum("lines").alias("n")).first().n or 0
     same_file = F.col("f.batch").eqNullSafe(F.col("l.batch"))
     again = silver.ledger.read().alias("l").join(F.broadcast(files.alias("f")), same_file, "left_semi")
     if chunks := [r.version for r in again.select("version").distinct().collect()]:
@@ -89,8 +90,8 @@ def ingest_purchases(spark: SparkSession, source_dir: str, silver_dir: str, chec
     def take(batch: DataFrame, batch_id: int) -> None:
         if silver.holds(batch_id):
             return
-        files = stored(batch.select(F.col("source_file").alias("batch")).distinct(), "files")
-        silver.append(_new_lines(cleaning.clean_purchases_lenient(batch), batch.count(), silver, files), batch_id, files)
+        files = stored(batch.groupBy(F.col("source_file").alias("batch")).agg(F.count(F.lit(1)).alias("lines")), "files")
+        silver.append(_new_lines(cleaning.clean_purchases_lenient(batch), silver, files), batch_id, files)
 
     _run(file_stream(spark, source_dir, PURCHASE_FEED_SCHEMA).writeStream.foreachBatch(take), checkpoint)
     return silver.read()

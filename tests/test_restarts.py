@@ -262,3 +262,14 @@ def test_purchase_ingest_compares_few_lines_in_a_task(spark, tmp_path, monkeypat
     by_task = silver.selectExpr("input_file_name() AS file").groupBy("file").count().collect()
     assert max(r["count"] for r in by_task) <= 100
     assert sorted(r.id_achat for r in silver.collect()) == list(range(1000))
+
+
+def test_lines_of_a_micro_batch_are_counted_while_its_files_are_listed(spark, tmp_path, monkeypatch):
+    kept, own = [], streams.stored
+    monkeypatch.setattr(streams, "stored", lambda df, label: kept.append(own(df, label)) or kept[-1])
+    file = "sources/purchases/2026-02-01/p.csv"  # made up, with a copy, an unusable amount and a line without number
+    lines = [(1, 1, "2026-01-05", "5", "A", file, 2), (1, 1, "2026-01-05", "5", "A", file, 2), (2, None, None, "NA", None, file, 3), (3, None, None, "7", None, file, None)]
+    spark.createDataFrame(lines, PURCHASE_FEED_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "arriving"))
+    out = streams.ingest_purchases(spark, str(tmp_path / "arriving"), str(tmp_path / "silver"), str(tmp_path / "progress"))
+    assert [tuple(r) for files in kept for r in files.select("batch", "lines").collect()] == [(file, 4)]
+    assert sorted(r.id_achat for r in out.collect()) == [1, 3]
