@@ -37,7 +37,7 @@ CLIENT_STREAM_SCHEMA = (
     "id_client bigint, nom string, email string, date_inscription date, pays string, "
     "source_file string, line_no bigint"
 )
-
+CLIENT_COUNTRY_SCHEMA = "id_client bigint, pays string, source_file string, line_no bigint"
 
 LINES_A_TASK = 200_000  # that are compared with each other
 
@@ -204,11 +204,11 @@ def country_month_kpi_stream(
     """The country-month KPI maintained as client files and ingested purchases arrive.
 
     Purchases are kept as client-month totals (they add up across batches);
-    clients as the first row per id. After every batch of either stream the
+    clients as the country in the first row per id. After every batch of either stream the
     gold table is rebuilt from those two small states, so a purchase whose
     client arrives later counts as soon as the client does.
     """
-    clients = MergedTable(spark, f"{root}/clients_first", CLIENT_STREAM_SCHEMA, "id_client", last=False)
+    clients = MergedTable(spark, f"{root}/clients_first", CLIENT_COUNTRY_SCHEMA, "id_client", last=False)
     totals = VersionedTable(spark, f"{root}/client_month_totals")
     gold_dir = f"{root}/kpi_ca_pays_mensuel"
 
@@ -219,7 +219,7 @@ def country_month_kpi_stream(
             kpis.country_month_from_totals(t, c).write.mode("overwrite").parquet(gold_dir)
 
     def on_clients(batch: DataFrame, batch_id: int) -> None:
-        clients.add(cleaning.normalize_client_rows(batch), batch_id)
+        clients.add(cleaning.normalize_client_rows(batch).select("id_client", "pays", *ORDER), batch_id)
         publish()
 
     def on_purchases(batch: DataFrame, batch_id: int) -> None:

@@ -100,7 +100,7 @@ class MergedTable:
         if new:
             rows, before = self.added.read(new), self.merged.latest()
             if before is not None:
-                rows = before.unionByName(rows)
+                rows = before.select(rows.columns).unionByName(rows)  # a table stored earlier may have more columns
             if before is not None or len(new) > 1:
                 rows = keep_first(rows, [self.key], last=self.last)
             self.merged.commit(rows, new[-1])

@@ -10,7 +10,7 @@ import math
 
 import pytest
 
-from strata.operators import cleaning, stats
+from strata.operators import cleaning, kpis, stats
 from strata.plans import incremental
 from strata.sources.feeds import CLIENT_FEED_SCHEMA, PURCHASE_FEED_SCHEMA
 from strata.streaming import jobs as streams
@@ -273,3 +273,22 @@ def test_lines_of_a_micro_batch_are_counted_while_its_files_are_listed(spark, tm
     out = streams.ingest_purchases(spark, str(tmp_path / "arriving"), str(tmp_path / "silver"), str(tmp_path / "progress"))
     assert [tuple(r) for files in kept for r in files.select("batch", "lines").collect()] == [(file, 4)]
     assert sorted(r.id_achat for r in out.collect()) == [1, 3]
+
+
+def test_streamed_country_month_kpi_keeps_only_the_country_of_a_client(spark, tmp_path):
+    arriving, silver, gold = (str(tmp_path / p) for p in ("clients", "silver", "gold"))
+    files = sorted({r[5] for r in CLIENTS})
+    _deliver(spark, PURCHASES, PURCHASE_FEED_SCHEMA, str(tmp_path / "purchases"), {r[5] for r in PURCHASES})
+    streams.ingest_purchases(spark, str(tmp_path / "purchases"), silver, str(tmp_path / "ingest"))
+    for k, some in enumerate((files[1:], files[:1])):  # the first file comes last, and its rows still win
+        _deliver(spark, CLIENTS, CLIENT_FEED_SCHEMA, f"{arriving}/d={k}", some)
+        out = streams.country_month_kpi_stream(spark, arriving, silver, gold, str(tmp_path / "progress"))
+        merged = f"{gold}/clients_first/merged/v={k}"
+        assert spark.read.parquet(merged).columns == ["id_client", "pays", "source_file", "line_no"]
+        if k == 0:  # as a table that was stored with all columns of a client
+            rows = spark.read.parquet(merged).selectExpr("'x' AS nom", "*").collect()
+            spark.createDataFrame(rows, f"nom string, {streams.CLIENT_COUNTRY_SCHEMA}").write.mode("overwrite").parquet(merged)
+    clients = cleaning.clean_clients_lenient(spark.createDataFrame(CLIENTS, CLIENT_FEED_SCHEMA))
+    lines = spark.createDataFrame(PURCHASES, PURCHASE_FEED_SCHEMA).dropDuplicates(["source_file", "line_no"])
+    expected = kpis.country_month_kpi(cleaning.clean_purchases_lenient(lines), clients)
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
